@@ -118,3 +118,31 @@ def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = warehouse.read_dimensions(spark, root)
     areas = read_input(spark, data_dir, COMMUNITY_AREAS)
     return company_side_report(fact, dims, areas)
+
+
+def catch_up_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the fact by replaying landings one load day at a time with the
+    strict high-water-mark rule; one row per day with what it appended."""
+    from cabstar.plans.backfill import replay_daily_loads
+
+    root = new_run_folder(spark, "catch_up_daily_loads")
+    rows = replay_daily_loads(_trips(spark, data_dir), root)
+    return spark.createDataFrame(
+        rows, "load_day date, rows_offered bigint, rows_appended bigint, mark_after string")
+
+
+# What the backfill reports, in SQL: a day appends its rows past the greatest
+# start appended before it, and the mark after a day is the greatest start
+# offered so far (any row above the mark is appended, so the two agree).
+CATCH_UP_DAILY_LOADS_SQL = """
+WITH d AS (SELECT CAST(to_timestamp(floor(extracted_ts)) AT TIME ZONE 'UTC' AS DATE) AS load_day,
+                  trip_start_timestamp AS ts FROM trips_landed),
+m AS (SELECT load_day,
+             max(day_max) OVER (ORDER BY load_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_before,
+             max(day_max) OVER (ORDER BY load_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mark_after
+      FROM (SELECT load_day, max(ts) AS day_max FROM d GROUP BY 1))
+SELECT d.load_day, count(*) AS rows_offered,
+       count(*) FILTER (WHERE m.mark_before IS NULL OR d.ts > m.mark_before) AS rows_appended,
+       m.mark_after
+FROM d JOIN m USING (load_day) GROUP BY d.load_day, m.mark_after
+"""

@@ -112,30 +112,38 @@ def lookup_side_bytes(dim: DataFrame, key: str) -> int:
     return int(row["n"] or 0) * ROW_OVERHEAD_BYTES + int(row["b"] or 0)
 
 
+def fits_broadcast(dim: DataFrame, key: str,
+                   budget_bytes: int = BROADCAST_BUDGET_BYTES) -> bool:
+    """Whether a lookup side measured by :func:`lookup_side_bytes` fits the budget."""
+    return lookup_side_bytes(dim, key) <= budget_bytes
+
+
 def lookup_keys(df: DataFrame, dim: DataFrame, on: str, key: str, sk: str,
-                alias: str | None = None,
-                budget_bytes: int | None = BROADCAST_BUDGET_BYTES) -> DataFrame:
+                alias: str | None = None, broadcast: bool | None = None) -> DataFrame:
     """Left equi-join adding the dimension's surrogate key for ``df[on]``.
 
     Rows without a match keep a NULL key; the row count never changes because
-    a dimension holds each key once.  The dimension is broadcast when its
-    measured size fits ``budget_bytes`` (pass ``None`` to let the planner
-    decide); otherwise both sides shuffle on the key.
+    a dimension holds each key once.  With ``broadcast`` None the dimension is
+    measured and broadcast when it fits the byte budget; otherwise both sides
+    shuffle on the key and adaptive execution splits skewed partitions.
     """
     out = alias or sk
     side = dim.select(F.col(key).alias("__k"), F.col(sk).alias(out))
-    if budget_bytes is not None and lookup_side_bytes(dim, key) <= budget_bytes:
+    if broadcast is None:
+        broadcast = fits_broadcast(dim, key)
+    if broadcast:
         side = F.broadcast(side)
     return df.join(side, df[on] == side["__k"], "left").drop("__k")
 
 
 def lookup_roles(df: DataFrame, dim: DataFrame, roles: dict[str, str], key: str, sk: str,
-                 budget_bytes: int | None = BROADCAST_BUDGET_BYTES) -> DataFrame:
+                 broadcast: bool | None = None) -> DataFrame:
     """Join one dimension once per role column; ``roles`` maps column -> output name.
 
     The size check runs once; a broadcast side is reused by every role.
     """
-    broadcast = budget_bytes is not None and lookup_side_bytes(dim, key) <= budget_bytes
+    if broadcast is None:
+        broadcast = fits_broadcast(dim, key)
     for col, out in roles.items():
         side = dim.select(F.col(key).alias("__k"), F.col(sk).alias(out))
         if broadcast:

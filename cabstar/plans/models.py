@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.operators.dimensional import (BROADCAST_BUDGET_BYTES, DimensionSpec,
-                                           build_dimensions, lookup_keys, lookup_roles)
+                                           build_dimensions, lookup_keys, lookup_roles,
+                                           lookup_side_bytes)
 
 # Placeholder descriptive attributes of the dimensions.  The pipeline has no
 # source for names yet, so every member carries these fixed texts.
@@ -65,35 +66,50 @@ def build_dimension_tables(trips: DataFrame, specs=None) -> dict[str, DataFrame]
     return build_dimensions(trips, list(specs or DIMENSIONS))
 
 
+def broadcastable(dims: dict[str, DataFrame],
+                  budget_bytes: int = BROADCAST_BUDGET_BYTES) -> dict[str, bool]:
+    """Which dimensions fit the broadcast budget, measured once per load."""
+    return {spec.name: lookup_side_bytes(dims[spec.name], spec.key) <= budget_bytes
+            for spec in DIMENSIONS}
+
+
 def build_fact(trips: DataFrame, dims: dict[str, DataFrame],
                inserted_at: dt.datetime | None = None,
-               budget_bytes: int | None = BROADCAST_BUDGET_BYTES) -> DataFrame:
+               broadcast: dict[str, bool] | None = None,
+               carry: list[str] | tuple = ()) -> DataFrame:
     """The trip fact: one row per trip row, measures plus seven surrogate keys.
 
     Keys are looked up in the dimensions (left joins, so a trip whose member is
     missing keeps a NULL key); the two role-playing dimensions are joined once
-    per role.  ``_insert_ts`` is one value for the whole load.
+    per role.  Dimensions within the broadcast budget are broadcast (pass
+    ``broadcast`` to reuse an earlier measurement); larger ones shuffle.
+    ``_insert_ts`` is one value for the whole load; ``carry`` columns of
+    ``trips`` follow it.
     """
     at = inserted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    fits = broadcast if broadcast is not None else broadcastable(dims)
+
     df = trips.select(*FACT_MEASURES, "taxi_id", "company", "payment_type",
                       "pickup_census_tract", "dropoff_census_tract",
-                      "pickup_community_area", "dropoff_community_area")
+                      "pickup_community_area", "dropoff_community_area", *carry)
     df = lookup_keys(df, dims["dim_taxi"], "taxi_id", "taxi_id", "taxi_sk",
-                     budget_bytes=budget_bytes)
+                     broadcast=fits.get("dim_taxi", False))
     df = lookup_roles(df, dims["dim_census_tracts"],
                       {"pickup_census_tract": "pickup_census_tract_sk",
                        "dropoff_census_tract": "dropoff_census_tract_sk"},
-                      "census_tract_id", "census_tract_sk", budget_bytes=budget_bytes)
+                      "census_tract_id", "census_tract_sk",
+                      broadcast=fits.get("dim_census_tracts", False))
     df = lookup_roles(df, dims["dim_community_area"],
                       {"pickup_community_area": "pickup_community_area_sk",
                        "dropoff_community_area": "dropoff_community_area_sk"},
-                      "community_area_id", "community_area_sk", budget_bytes=budget_bytes)
+                      "community_area_id", "community_area_sk",
+                      broadcast=fits.get("dim_community_area", False))
     df = lookup_keys(df, dims["dim_company"], "company", "company", "company_sk",
-                     budget_bytes=budget_bytes)
+                     broadcast=fits.get("dim_company", False))
     df = lookup_keys(df, dims["dim_payment_types"], "payment_type", "payment_type",
-                     "payment_type_sk", budget_bytes=budget_bytes)
+                     "payment_type_sk", broadcast=fits.get("dim_payment_types", False))
     return df.select(*FACT_MEASURES, *FACT_KEYS,
-                     F.lit(at).cast("timestamp").alias("_insert_ts"))
+                     F.lit(at).cast("timestamp").alias("_insert_ts"), *carry)
 
 
 def trip_record(columns: list[str]):

@@ -9,9 +9,10 @@ see a half-written table and a failed replacement leaves the old version
 current.  Plain Parquet has no MERGE or DELETE, which is why upserts replace.
 
 Each write can record a high-water mark (the greatest value of a text time
-column it holds, compared as text) in ``_marks``.  Incremental loads read the mark from there in
-constant time instead of scanning the whole target; a table written without
-marks falls back to one aggregation over its rows.
+column it holds, compared as text) as the next numbered file in ``_marks``.
+Incremental loads read the mark from there in constant time instead of
+scanning the whole target; a table written without marks falls back to one
+aggregation over its rows.
 
 Paths go through Hadoop's FileSystem API, so local folders and cluster
 storage work alike.
@@ -88,14 +89,34 @@ def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
     return obs.get
 
 
-def _record_mark(spark: SparkSession, table: str, version: int, mark, keep_previous: bool) -> None:
+def _mark_files(spark: SparkSession, table: str) -> list[tuple[int, object]]:
+    fs, p = _fs(spark, f"{table}/{MARKS}")
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("mark-") and name.endswith(".txt") and name[5:-4].isdigit():
+            found.append((int(name[5:-4]), status.getPath()))
+    return sorted(found, key=lambda t: t[0])
+
+
+def _record_mark(spark: SparkSession, table: str, mark, keep_previous: bool) -> None:
+    """Record a new mark as the next numbered file; files are never rewritten."""
     previous = read_mark(spark, table) if keep_previous else None
-    values = [m for m in (previous, mark) if m is not None]
-    if not values:
+    values = [str(m) for m in (previous, mark) if m is not None]
+    files = _mark_files(spark, table)
+    if not values and not files:
         return
-    new = max(values)
-    (spark.createDataFrame([(version, str(new))], "version int, mark string")
-     .write.mode("append").parquet(f"{table}/{MARKS}"))
+    # "=" prefixes a mark; an empty file records that the table has none.
+    text = ("=" + max(values)) if values else ""
+    seq = files[-1][0] + 1 if files else 1
+    fs, p = _fs(spark, f"{table}/{MARKS}/mark-{seq:020d}.txt")
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def append_table(df: DataFrame, table: str, mark_col: str | None = None,
@@ -111,7 +132,7 @@ def append_table(df: DataFrame, table: str, mark_col: str | None = None,
     version = versions[-1] if versions else 1
     stats = _write(df, _version_path(table, version), "append", mark_col, partition_by)
     if mark_col:
-        _record_mark(spark, table, version, stats.get("mark"), keep_previous=True)
+        _record_mark(spark, table, stats.get("mark"), keep_previous=True)
     return stats
 
 
@@ -127,14 +148,29 @@ def replace_table(df: DataFrame, table: str, mark_col: str | None = None,
     version = (versions[-1] + 1) if versions else 1
     stats = _write(df, _version_path(table, version), "overwrite", mark_col, partition_by)
     if mark_col:
-        _record_mark(spark, table, version, stats.get("mark"), keep_previous=keep_mark)
+        _record_mark(spark, table, stats.get("mark"), keep_previous=keep_mark)
     return stats
 
 
 def read_mark(spark: SparkSession, table: str):
-    """The table's recorded high-water mark, or None when none is recorded."""
-    marks = f"{table}/{MARKS}"
-    if not path_exists(spark, marks):
+    """The table's recorded high-water mark (text), or None when none is recorded.
+
+    Reads one small file through the FileSystem API; no Spark job runs.
+    """
+    files = _mark_files(spark, table)
+    if not files:
         return None
-    row = spark.read.parquet(marks).agg(F.max("mark").alias("m")).first()
-    return row["m"] if row else None
+    fs, _ = _fs(spark, table)
+    stream = fs.open(files[-1][1])
+    try:
+        reader = spark._jvm.java.io.BufferedReader(
+            spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        text = "\n".join(lines)
+        return text[1:] if text.startswith("=") else None
+    finally:
+        stream.close()
