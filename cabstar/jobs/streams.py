@@ -206,3 +206,28 @@ n AS (SELECT taxi_id, t, sum(opens) OVER (PARTITION BY taxi_id ORDER BY t
 SELECT taxi_id, min(t) AS shift_start, max(t) + INTERVAL 60 MINUTE AS shift_end, count(*) AS trips
 FROM n GROUP BY taxi_id, shift
 """
+
+
+# Mark left by the previous sync: extracted_ts of 2024-04-15T00:00:00Z.
+PREVIOUS_SYNC_MARK = 1713139200.0
+
+
+def sync_warehouse_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed trips changed since the last sync back to the source system in
+    micro-batches; returns the current row per changed trip that was sent."""
+    from cabstar.plans.sync import sent_changes, sync_changes
+
+    root = new_run_folder(spark, "sync_warehouse_changes")
+    sink = f"{root}/source_feed"
+    sync_changes(landed_stream(spark, data_dir), sink, f"{root}/_sync_state",
+                 f"{root}/_checkpoints/sync", PREVIOUS_SYNC_MARK)
+    return sent_changes(spark, sink)
+
+
+SYNC_WAREHOUSE_CHANGES_SQL = """
+SELECT trip_id, payment_type, company, fare, tips, trip_total, extracted_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY extracted_ts DESC, trip_total DESC,
+         tips DESC, fare DESC, trip_end_timestamp DESC, payment_type DESC, company DESC) AS rn
+  FROM trips_landed WHERE extracted_ts > 1713139200)
+WHERE rn = 1
+"""

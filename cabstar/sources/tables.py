@@ -67,12 +67,17 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return current_path(spark, table) is not None
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of a table."""
+def read_table(spark: SparkSession, table: str, merge_schema: bool = False) -> DataFrame:
+    """The current version of a table.
+
+    ``merge_schema`` reads a table whose columns evolved: files written before
+    a column existed read NULL for it.
+    """
     path = current_path(spark, table)
     if path is None:
         raise FileNotFoundError(f"no committed table at {table}")
-    return spark.read.parquet(path)
+    reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
+    return reader.parquet(path)
 
 
 def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
@@ -136,6 +141,26 @@ def append_table(df: DataFrame, table: str, mark_col: str | None = None,
     return stats
 
 
+def append_evolving(df: DataFrame, table: str, mark_col: str | None = None) -> dict:
+    """Append rows whose schema may have gained columns.
+
+    Columns new in ``df`` are added to the table; existing columns are never
+    dropped or retyped: rows lacking one get NULL, and values are cast to the
+    column's stored type.  Older files read NULL for the new columns (read the
+    table with ``merge_schema=True``).
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, table):
+        return append_table(df, table, mark_col)
+    stored = read_table(spark, table, merge_schema=True).schema
+    incoming = {f.name: f.dataType for f in df.schema.fields}
+    cols = [(F.col(f.name).cast(f.dataType) if f.name in incoming
+             else F.lit(None).cast(f.dataType)).alias(f.name) for f in stored.fields]
+    known = {f.name for f in stored.fields}
+    cols += [F.col(f.name) for f in df.schema.fields if f.name not in known]
+    return append_table(df.select(*cols), table, mark_col)
+
+
 def replace_table(df: DataFrame, table: str, mark_col: str | None = None,
                   partition_by: list[str] | None = None, keep_mark: bool = False) -> dict:
     """Write ``df`` as the table's next version in one job, then make it current.
@@ -152,6 +177,11 @@ def replace_table(df: DataFrame, table: str, mark_col: str | None = None,
     return stats
 
 
+def record_mark(spark: SparkSession, table: str, mark: str) -> None:
+    """Record ``mark`` as the table's mark, replacing the previous one."""
+    _record_mark(spark, table, mark, keep_previous=False)
+
+
 def read_mark(spark: SparkSession, table: str):
     """The table's recorded high-water mark (text), or None when none is recorded.
 
