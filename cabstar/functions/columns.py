@@ -22,6 +22,27 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# The canonical trip-time text: fixed width, so text order is time order.
+CANONICAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+
+
+def time_code(col: str | Column) -> Column:
+    """A canonical trip time as the number formed by its 17 digits; NULL for any
+    other text.  Order-preserving, and fixed width, so ``max`` of it runs as a
+    hash aggregation where ``max`` of text needs a sort."""
+    c = _c(col)
+    return F.when(c.rlike(CANONICAL_TIME), F.regexp_replace(c, "[^0-9]", "").cast("bigint"))
+
+
+def time_code_text(col: str | Column) -> Column:
+    """The canonical trip-time text of a :func:`time_code`."""
+    s = F.lpad(_c(col).cast("string"), 17, "0")
+    return F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"),
+                    F.substring(s, 7, 2), F.lit("T"), F.substring(s, 9, 2), F.lit(":"),
+                    F.substring(s, 11, 2), F.lit(":"), F.substring(s, 13, 2), F.lit("."),
+                    F.substring(s, 15, 3))
+
+
 def float_key_text(col: str | Column) -> Column:
     """Print a float key as text: whole values without a fraction (56.0 -> '56').
 

@@ -124,24 +124,18 @@ def load_contract(contract_fields: DataFrame, version: int) -> Contract:
     return Contract(version, fields)
 
 
-def is_json_object(raw: Column) -> Column:
-    """True when the text is one JSON object; NULL text is not an object."""
-    keys = F.json_object_keys(raw)
-    return F.coalesce(keys.isNotNull() & F.rtrim(raw).endswith("}"), F.lit(False))
-
-
-def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
-    """Return (reason, record) columns for raw JSON text.
+def is_json_object(raw: Column, keys: Column | None = None) -> Column:
+    """True when the text is one JSON object; NULL text is not an object.
 
-    ``reason`` is NULL for a valid record.  ``record`` is the typed struct of
-    contract fields with defaults applied; it is meaningful only when the
-    reason is NULL.  The text is parsed once for its members and once for its
-    keys; both are JVM expressions.
+    Pass ``keys`` (``json_object_keys(raw)`` already computed) to avoid a
+    second parse.
     """
-    keys = F.json_object_keys(raw)
-    parsed = F.from_json(raw, contract.text_schema)
-    obj = is_json_object(raw)
+    keys = F.json_object_keys(raw) if keys is None else keys
+    return F.coalesce(keys.isNotNull() & F.rtrim(raw).endswith("}"), F.lit(False))
+
 
+def _judge_parsed(raw: Column, keys: Column, parsed: Column,
+                  contract: Contract) -> tuple[Column, Column]:
     present = {f.name: F.array_contains(keys, f.name) for f in contract.fields}
     missing = F.lit(False)
     for f in contract.fields:
@@ -158,7 +152,7 @@ def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
                                       | text.try_cast(f.spark_type).isNull())
             not_number = not_number | bad
 
-    reason = (F.when(~obj, F.lit(REASON_MALFORMED))
+    reason = (F.when(~is_json_object(raw, keys), F.lit(REASON_MALFORMED))
               .when(missing, F.lit(REASON_MISSING))
               .when(explicit_null, F.lit(REASON_NULL))
               .when(not_number, F.lit(REASON_NOT_FLOAT)))
@@ -168,8 +162,32 @@ def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
         text = parsed[f.name]
         typed = text.try_cast(f.spark_type) if f.numeric else text
         values.append(F.coalesce(typed, f.default_column()).alias(f.name))
-    record = F.struct(*values)
-    return reason, record
+    return reason, F.struct(*values)
+
+
+def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
+    """Return (reason, record) columns for raw JSON text, as plain expressions.
+
+    ``reason`` is NULL for a valid record; ``record`` is the typed struct of
+    contract fields with defaults applied, meaningful only when valid.  Prefer
+    :func:`judge_frame` on DataFrames: it parses each text once.
+    """
+    return _judge_parsed(raw, F.json_object_keys(raw),
+                         F.from_json(raw, contract.text_schema), contract)
+
+
+def judge_frame(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
+    """``df`` with ``reason`` and ``record`` columns added (see :func:`judge`).
+
+    The text is parsed once for its keys and once for its members, in one
+    projection; the judgement then reads those columns, so the many field
+    checks share one parse instead of re-parsing per reference.
+    """
+    raw = F.col(raw_col)
+    parsed = df.withColumns({"__keys": F.json_object_keys(raw),
+                             "__parsed": F.from_json(raw, contract.text_schema)})
+    reason, record = _judge_parsed(raw, F.col("__keys"), F.col("__parsed"), contract)
+    return parsed.withColumns({"reason": reason, "record": record}).drop("__keys", "__parsed")
 
 
 def split_records(df: DataFrame, raw_col: str, contract: Contract,
@@ -181,13 +199,10 @@ def split_records(df: DataFrame, raw_col: str, contract: Contract,
     Both come from one judged plan, so valid plus rejected equals the input.
     """
     keep = keep or []
-    reason, record = judge(F.col(raw_col), contract)
-    judged = df.select(*keep, F.col(raw_col).alias("_raw"),
-                       reason.alias("_reason"), record.alias("_record"))
-    valid = judged.where(F.col("_reason").isNull()).select(
-        *keep, *[F.col("_record")[n].alias(n) for n in contract.names])
-    rejects = judged.where(F.col("_reason").isNotNull()).select(
-        *keep, F.col("_reason").alias("reason"), F.col("_raw").alias(raw_col))
+    judged = judge_frame(df.select(*keep, raw_col), raw_col, contract)
+    valid = judged.where(F.col("reason").isNull()).select(
+        *keep, *[F.col("record")[n].alias(n) for n in contract.names])
+    rejects = judged.where(F.col("reason").isNotNull()).select(*keep, "reason", raw_col)
     return valid, rejects
 
 

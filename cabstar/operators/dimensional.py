@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from cabstar.functions.columns import key_text, surrogate_key
+from cabstar.functions.columns import key_text, surrogate_key, time_code, time_code_text
 
 # Default budget for a broadcast lookup side, in bytes of key and surrogate text.
 BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
@@ -71,12 +71,48 @@ def unroll_roles(df: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
 
 
 def member_times(df: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
-    """(dim, key_text, ts): the greatest time per member of every dimension."""
+    """(dim, key_text, ts): the greatest time per member of every dimension,
+    compared as text.  Sort-based, as ``max`` of text is; see
+    :func:`coded_member_times` for the hash-based form."""
     return (unroll_roles(df, specs)
             .groupBy("dim", "key_text")
             .agg(F.max("ts").alias("ts")))
 
 
+def coded_member_times(df: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
+    """Per member: the greatest canonical time as a number (``code``), whether
+    ``''`` occurs (``has_empty``) and how many other texts occur (``odd``).
+
+    Every buffer is fixed width, so the aggregation hashes and is partial
+    before the shuffle; :func:`decode_member_times` turns it back into text.
+    """
+    u = unroll_roles(df, specs)
+    code = time_code(F.col("ts"))
+    odd = F.col("ts").isNotNull() & (F.col("ts") != "") & code.isNull()
+    return (u.groupBy("dim", "key_text")
+            .agg(F.max(code).alias("code"),
+                 F.max(F.when(F.col("ts") == "", F.lit(1))).alias("has_empty"),
+                 F.count_if(odd).alias("odd")))
+
+
+def odd_member_times(df: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
+    """Text maximum over the rows whose time is neither canonical nor ''."""
+    u = unroll_roles(df, specs)
+    odd = F.col("ts").isNotNull() & (F.col("ts") != "") & time_code(F.col("ts")).isNull()
+    return u.where(odd).groupBy("dim", "key_text").agg(F.max("ts").alias("odd_ts"))
+
+
+def decode_member_times(coded: DataFrame, odd: DataFrame | None = None) -> DataFrame:
+    """(dim, key_text, ts) from :func:`coded_member_times`, merging the exact
+    text maximum of odd times when there are any."""
+    ts = (F.when(F.col("code").isNotNull(), time_code_text(F.col("code")))
+          .when(F.col("has_empty") == 1, F.lit("")))
+    if odd is None:
+        return coded.select("dim", "key_text", ts.alias("ts"))
+    joined = coded.join(odd, ["dim", "key_text"], "left")
+    return joined.select("dim", "key_text", F.greatest(ts, F.col("odd_ts")).alias("ts"))
+
+
 def shape_dimension(members: DataFrame, spec: DimensionSpec, source_types: dict) -> DataFrame:
     """Turn (dim, key_text, ts) rows of one dimension into its table layout."""
     key_type = source_types[spec.roles[0]]

@@ -84,7 +84,8 @@ def run_checks(spark: SparkSession, checks: list[Check],
 
     With ``failures_folder`` each check's failing rows are written to
     ``<folder>/<check name>`` and counted in the same job, so they stay
-    available for inspection.  Without it one job counts every check.
+    available for inspection; the checks run as concurrent jobs.  Without it
+    one job counts every check.
     """
     if failures_folder is None:
         counts = [c.failing.agg(F.count(F.lit(1)).alias("failures"))
@@ -99,11 +100,15 @@ def run_checks(spark: SparkSession, checks: list[Check],
         results = [(r.check_name, int(r.failures),
                     grade(int(r.failures), r.warn_above, r.error_above)) for r in rows]
     else:
-        results = []
-        for c in checks:
+        from cabstar.session import run_concurrently
+
+        def keep_failures(c: Check) -> int:
             obs = Observation()
             (c.failing.observe(obs, F.count(F.lit(1)).alias("n"))
              .write.mode("overwrite").parquet(f"{failures_folder}/{c.name}"))
-            n = int(obs.get["n"])
-            results.append((c.name, n, grade(n, c.warn_above, c.error_above)))
+            return int(obs.get["n"])
+
+        counts = run_concurrently([(lambda c=c: keep_failures(c)) for c in checks])
+        results = [(c.name, n, grade(n, c.warn_above, c.error_above))
+                   for c, n in zip(checks, counts)]
     return spark.createDataFrame(results, "check_name string, failures bigint, status string")

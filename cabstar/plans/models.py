@@ -68,9 +68,13 @@ def build_dimension_tables(trips: DataFrame, specs=None) -> dict[str, DataFrame]
 
 def broadcastable(dims: dict[str, DataFrame],
                   budget_bytes: int = BROADCAST_BUDGET_BYTES) -> dict[str, bool]:
-    """Which dimensions fit the broadcast budget, measured once per load."""
-    return {spec.name: lookup_side_bytes(dims[spec.name], spec.key) <= budget_bytes
-            for spec in DIMENSIONS}
+    """Which dimensions fit the broadcast budget, measured once per load by
+    concurrent jobs over the (small) dimension tables."""
+    from cabstar.session import run_concurrently
+
+    sizes = run_concurrently([(lambda s=spec: lookup_side_bytes(dims[s.name], s.key))
+                              for spec in DIMENSIONS])
+    return {spec.name: size <= budget_bytes for spec, size in zip(DIMENSIONS, sizes)}
 
 
 def build_fact(trips: DataFrame, dims: dict[str, DataFrame],
@@ -122,3 +126,37 @@ def build_documents(trips: DataFrame) -> DataFrame:
     """Trip documents: each trip row packed whole into one JSON object."""
     return trips.select("trip_id", "trip_start_timestamp",
                         trip_record(trips.columns).alias("trip_record"))
+
+
+# The dimensions in SQL, for DuckDB over the landing table by name.
+_AREA_TEXT = ("CASE WHEN a = floor(a) THEN CAST(CAST(a AS BIGINT) AS VARCHAR) "
+              "ELSE CAST(a AS VARCHAR) END")
+DIM_TAXI_SQL = """
+SELECT md5(taxi_id) AS taxi_sk, taxi_id, 'dummy_taxi_name' AS taxi_name,
+       'dummy_driver_name' AS driver_name, max(trip_start_timestamp) AS last_trip_ts
+FROM trips_landed GROUP BY taxi_id
+"""
+DIM_COMPANY_SQL = """
+SELECT md5(company) AS company_sk, company, 'dummy description' AS description,
+       max(trip_start_timestamp) AS last_trip_ts
+FROM trips_landed GROUP BY company
+"""
+DIM_PAYMENT_TYPES_SQL = """
+SELECT md5(payment_type) AS payment_type_sk, payment_type, 'dummy description' AS description,
+       max(trip_start_timestamp) AS last_trip_ts
+FROM trips_landed GROUP BY payment_type
+"""
+DIM_CENSUS_TRACTS_SQL = """
+SELECT md5(t) AS census_tract_sk, t AS census_tract_id, 'dummy tract name' AS tract_name,
+       'dummy county' AS county, 'dummy state' AS state, max(ts) AS last_trip_ts
+FROM (SELECT pickup_census_tract AS t, trip_start_timestamp AS ts FROM trips_landed
+      UNION ALL SELECT dropoff_census_tract, trip_start_timestamp FROM trips_landed)
+GROUP BY t
+"""
+DIM_COMMUNITY_AREA_SQL = f"""
+SELECT md5({_AREA_TEXT}) AS community_area_sk, a AS community_area_id,
+       'dummy community name' AS community_name, max(ts) AS last_trip_ts
+FROM (SELECT pickup_community_area AS a, trip_start_timestamp AS ts FROM trips_landed
+      UNION ALL SELECT dropoff_community_area, trip_start_timestamp FROM trips_landed)
+GROUP BY a
+"""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstar.functions.contract import REASON_MALFORMED_PAGE, Contract, judge
+from cabstar.functions.contract import REASON_MALFORMED_PAGE, Contract, judge_frame
+from cabstar.operators.partitioning import spread
 
 # The reference extraction stops each run after this many records.
 EXTRACT_CAP = 100000
@@ -50,7 +51,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     Columns: fetch_id, run_id, page_no, position (0-based), record (JSON text).
     Retries and reruns give separate rows; empty and unusable bodies give none.
     """
-    return (pages.where(F.col("http_status") == 200)
+    return (spread(pages.where(F.col("http_status") == 200))
             .select("fetch_id", "run_id", "page_no", array_elements(F.col("body")).alias("a"))
             .select("fetch_id", "run_id", "page_no",
                     F.posexplode("a").alias("position", "record"))
@@ -59,20 +60,24 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def ingest_counts(pages: DataFrame, contract: Contract) -> DataFrame:
     """Per status-200 fetch: records, valid, rejected and whether the body was
-    unusable.  Counting happens inside each row, so no shuffle is needed."""
-    elements = array_elements(F.col("body"))
+    unusable.
 
-    def rejected(record: Column) -> Column:
-        reason, _ = judge(record, contract)
-        return reason.isNotNull()
-
-    return (pages.where(F.col("http_status") == 200)
-            .select("fetch_id", "run_id", "page_no", elements.alias("a"))
+    Records are judged once each (one row per record); the per-fetch reject
+    counts are a partial aggregation joined back to one row per fetch.
+    """
+    ok = pages.where(F.col("http_status") == 200)
+    fetches = ok.select("fetch_id", "run_id", "page_no",
+                        F.coalesce(F.json_array_length(F.col("body")), F.lit(0)).alias("n"),
+                        is_json_array(F.col("body")).alias("is_array"))
+    judged = judge_frame(page_records(ok).select("fetch_id", "record"), "record", contract)
+    rejected = (judged.groupBy("fetch_id")
+                .agg(F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+                     F.count(F.lit(1)).alias("records")))
+    return (fetches.join(rejected, "fetch_id", "left")
             .select("fetch_id", "run_id", "page_no",
-                    F.coalesce(F.size("a"), F.lit(0)).cast("bigint").alias("records"),
-                    F.coalesce(F.size(F.filter("a", rejected)), F.lit(0)).cast("bigint")
-                    .alias("rejected"),
-                    F.col("a").isNull().alias("malformed_page"))
+                    F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                    F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+                    (~F.col("is_array")).alias("malformed_page"))
             .select("fetch_id", "run_id", "page_no", "records",
                     (F.col("records") - F.col("rejected")).alias("valid"),
                     "rejected", "malformed_page"))

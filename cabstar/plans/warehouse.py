@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.operators import incremental
-from cabstar.operators.dimensional import (build_dimensions_from_members, member_times)
+from cabstar.operators.partitioning import spread
+from cabstar.operators.dimensional import (build_dimensions_from_members, coded_member_times,
+                                           decode_member_times, odd_member_times)
 from cabstar.operators.quality import (Check, check_accepted_values, check_not_null,
                                        check_relationships, check_unique, run_checks)
 from cabstar.plans.models import (DIMENSIONS, build_documents, build_fact)
 from cabstar.plans.reports import ACCEPTED_PAYMENT_TYPES
+from cabstar.session import run_concurrently
 from cabstar.sources import tables
 
 FACT = "fact_taxi_rides"
@@ -40,24 +43,35 @@ def table(root: str, name: str) -> str:
 def _stage_members(trips: DataFrame, root: str, specs) -> DataFrame:
     """Aggregate all dimension members in one pass and write them once.
 
-    The written table cuts the lineage: the dimensions, their size checks and
-    the fact's lookups all read this small table instead of re-aggregating.
+    The aggregation hashes (times are encoded as numbers); only when some
+    time is not in the canonical text form does a second, sort-based pass over
+    just those rows supply the exact text maximum.  The written table cuts
+    the lineage: the dimensions, their size checks and the fact's lookups all
+    read it instead of re-aggregating.
     """
+    spark = trips.sparkSession
     path = table(root, "_staging/members")
-    tables.replace_table(member_times(trips, specs), path)
-    return tables.read_table(trips.sparkSession, path)
+    stats = tables.replace_table(coded_member_times(spread(trips), specs), path,
+                                 observe_sum="odd")
+    coded = tables.read_table(spark, path)
+    odd = odd_member_times(trips, specs) if stats.get("sum_odd") else None
+    return decode_member_times(coded, odd)
 
 
 def write_dimensions(trips: DataFrame, root: str, specs=None) -> dict[str, int]:
-    """Full build of the dimensions (all, or the chosen specs)."""
+    """Full build of the dimensions (all, or the chosen specs).
+
+    The dimension tables are written by concurrent jobs from one staged
+    member table.
+    """
     specs = list(specs or DIMENSIONS)
     types = {f.name: f.dataType for f in trips.schema.fields}
     members = _stage_members(trips, root, specs)
-    counts = {}
-    for name, dim in build_dimensions_from_members(members, specs, types).items():
-        stats = tables.replace_table(dim, table(root, name), mark_col="last_trip_ts")
-        counts[name] = int(stats["rows"])
-    return counts
+    dims = build_dimensions_from_members(members, specs, types)
+    stats = run_concurrently([
+        (lambda n=name, d=dim: tables.replace_table(d, table(root, n), mark_col="last_trip_ts"))
+        for name, dim in dims.items()])
+    return {name: int(s["rows"]) for name, s in zip(dims, stats)}
 
 
 def read_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -76,7 +90,8 @@ def write_fact(trips: DataFrame, root: str, inserted_at: dt.datetime | None = No
 
 
 def write_documents(trips: DataFrame, root: str) -> int:
-    stats = tables.replace_table(build_documents(trips), table(root, DOCUMENTS), mark_col=TS)
+    stats = tables.replace_table(build_documents(spread(trips)), table(root, DOCUMENTS),
+                                 mark_col=TS)
     return int(stats["rows"])
 
 
@@ -94,7 +109,9 @@ def refresh(trips: DataFrame, root: str, inserted_at: dt.datetime | None = None)
     The mark is read from the fact before loading.  Rows strictly after it form
     the delta: the dimensions upsert their members seen in the delta, the fact
     appends the delta, the documents upsert it by trip id.  Each table is
-    written in one job.  Returns the mark used and the delta size.
+    written in one job; the dimension and document upserts run concurrently,
+    and the fact follows the dimensions.  Returns the mark used and the delta
+    size.
     """
     spark = trips.sparkSession
     mark = incremental.high_water_mark(spark, table(root, FACT), TS)
@@ -103,14 +120,17 @@ def refresh(trips: DataFrame, root: str, inserted_at: dt.datetime | None = None)
     delta = tables.read_table(spark, delta_path)
 
     types = {f.name: f.dataType for f in trips.schema.fields}
-    members = member_times(delta, DIMENSIONS)
-    for spec in DIMENSIONS:
-        dim_delta = build_dimensions_from_members(members, [spec], types)[spec.name]
-        incremental.incremental_upsert(dim_delta, table(root, spec.name), spec.key, "last_trip_ts")
+    members = _stage_members(delta, table(root, "_staging/delta_members"), DIMENSIONS)
+    dim_deltas = build_dimensions_from_members(members, DIMENSIONS, types)
+    jobs = [(lambda s=spec: incremental.incremental_upsert(
+                dim_deltas[s.name], table(root, s.name), s.key, "last_trip_ts"))
+            for spec in DIMENSIONS]
+    jobs.append(lambda: incremental.incremental_upsert(
+        build_documents(spread(delta)), table(root, DOCUMENTS), "trip_id", TS))
+    run_concurrently(jobs)
     dims = read_dimensions(spark, root)
     appended = tables.append_table(build_fact(delta, dims, inserted_at), table(root, FACT),
                                    mark_col=TS)
-    incremental.incremental_upsert(build_documents(delta), table(root, DOCUMENTS), "trip_id", TS)
     return {"mark": mark, "delta_rows": int(appended["rows"])}
 
 

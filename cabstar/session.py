@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +70,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/cabstar-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def run_concurrently(jobs: list[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent Spark actions from driver threads, so their jobs share
+    the cluster instead of queueing; results come back in order."""
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use a local path."""
     if path.startswith("file:"):

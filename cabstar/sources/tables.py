@@ -81,11 +81,13 @@ def read_table(spark: SparkSession, table: str, merge_schema: bool = False) -> D
 
 
 def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
-           partition_by: list[str] | None) -> dict:
+           partition_by: list[str] | None, observe_sum: str | None = None) -> dict:
     obs = Observation()
     metrics = [F.count(F.lit(1)).alias("rows")]
     if mark_col:
         metrics.append(F.max(F.col(mark_col)).alias("mark"))
+    if observe_sum:
+        metrics.append(F.sum(F.col(observe_sum)).alias(f"sum_{observe_sum}"))
     observed = df.observe(obs, *metrics)
     writer = observed.write.mode(mode)
     if partition_by:
@@ -162,16 +164,20 @@ def append_evolving(df: DataFrame, table: str, mark_col: str | None = None) -> d
 
 
 def replace_table(df: DataFrame, table: str, mark_col: str | None = None,
-                  partition_by: list[str] | None = None, keep_mark: bool = False) -> dict:
+                  partition_by: list[str] | None = None, keep_mark: bool = False,
+                  observe_sum: str | None = None) -> dict:
     """Write ``df`` as the table's next version in one job, then make it current.
 
     ``df`` may read the current version: the new rows go to a new folder.
-    With ``keep_mark`` the recorded mark never moves backwards.
+    With ``keep_mark`` the recorded mark never moves backwards.  The returned
+    statistics are observed during the write (rows, mark, and the sum of
+    ``observe_sum``), so no second pass is needed.
     """
     spark = df.sparkSession
     versions = _versions(spark, table)
     version = (versions[-1] + 1) if versions else 1
-    stats = _write(df, _version_path(table, version), "overwrite", mark_col, partition_by)
+    stats = _write(df, _version_path(table, version), "overwrite", mark_col, partition_by,
+                   observe_sum)
     if mark_col:
         _record_mark(spark, table, stats.get("mark"), keep_previous=keep_mark)
     return stats
