@@ -179,13 +179,20 @@ def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
 def judge_frame(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
     """``df`` with ``reason`` and ``record`` columns added (see :func:`judge`).
 
-    The text is parsed once for its keys and once for its members, in one
-    projection; the judgement then reads those columns, so the many field
-    checks share one parse instead of re-parsing per reference.
+    The text is parsed once for its keys and once for its members; the
+    judgement then reads those columns, so the many field checks share one
+    parse.  The parse is produced by a generator (``inline`` of a one-element
+    array) rather than a projection: the optimizer may not push a later filter
+    on ``reason`` below a generator it depends on, which would otherwise copy
+    the parse into every reference.
     """
+    from cabstar.operators.partitioning import spread
+
+    df = spread(df)
     raw = F.col(raw_col)
-    parsed = df.withColumns({"__keys": F.json_object_keys(raw),
-                             "__parsed": F.from_json(raw, contract.text_schema)})
+    once = F.array(F.struct(F.json_object_keys(raw).alias("__keys"),
+                            F.from_json(raw, contract.text_schema).alias("__parsed")))
+    parsed = df.select("*", F.inline(once))
     reason, record = _judge_parsed(raw, F.col("__keys"), F.col("__parsed"), contract)
     return parsed.withColumns({"reason": reason, "record": record}).drop("__keys", "__parsed")
 

@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstar.functions.contract import Contract, is_json_object, judge_frame
-from cabstar.operators.partitioning import spread
 
 
 def judged_messages(messages: DataFrame, contract: Contract) -> DataFrame:
     """Non-tombstone messages with their reject reason (NULL when valid) and
     the typed record."""
-    return judge_frame(spread(messages.where(F.col("value").isNotNull())), "value", contract)
+    return judge_frame(messages.where(F.col("value").isNotNull()), "value", contract)
 
 
 def contract_rejects(messages: DataFrame, contract: Contract) -> DataFrame:
