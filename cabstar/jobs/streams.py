@@ -201,7 +201,7 @@ g AS (SELECT taxi_id, t,
              CASE WHEN t - lag(t) OVER w < INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS opens
       FROM s WINDOW w AS (PARTITION BY taxi_id ORDER BY t)),
 n AS (SELECT taxi_id, t, sum(opens) OVER (PARTITION BY taxi_id ORDER BY t
-                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shift
+                                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shift
       FROM g)
 SELECT taxi_id, min(t) AS shift_start, max(t) + INTERVAL 60 MINUTE AS shift_end, count(*) AS trips
 FROM n GROUP BY taxi_id, shift
