@@ -69,3 +69,29 @@ def test_counts_per_fetch(spark, small):
     out = {r.fetch_id: (r.records, r.valid, r.rejected, r.malformed_page)
            for r in P.ingest_counts(spark.createDataFrame(rows, SCHEMA), contract).collect()}
     assert out == {1: (3, 1, 2, False), 2: (0, 0, 0, True), 3: (0, 0, 0, False)}
+
+
+def test_paged_source_reads_pages_in_parallel_and_caps(spark, tmp_path):
+    from cabstar.sources.paged import read_paged
+
+    folder = tmp_path / "api"
+    folder.mkdir()
+    for p in range(3):
+        items = [record(i) for i in range(p * 10, min((p + 1) * 10, 25))]
+        (folder / f"page-{p}.json").write_text(json.dumps(items))
+    (folder / "page-3.json").write_text("[]")
+    rows = read_paged(spark, f"files:{folder}", page_size=10, total=100).collect()
+    assert len(rows) == 25 and all(r.fetch_ok for r in rows)
+    assert sorted(json.loads(r.record)["trip_id"] for r in rows) == \
+        sorted(record(i)["trip_id"] for i in range(25))
+    capped = read_paged(spark, f"files:{folder}", page_size=10, total=12).collect()
+    assert sorted((r.page_no, r.position) for r in capped) == \
+        [(0, i) for i in range(10)] + [(1, 0), (1, 1)]
+
+
+def test_paged_source_marks_unreadable_pages(spark, tmp_path):
+    from cabstar.sources.paged import read_paged
+
+    (tmp_path / "page-0.json").write_text('[{"trip_id": ')  # made-up truncated page
+    rows = read_paged(spark, f"files:{tmp_path}", page_size=10, total=10).collect()
+    assert [(r.page_no, r.fetch_ok) for r in rows] == [(0, False)]
