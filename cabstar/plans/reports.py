@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cabstar.functions.columns import (area_int, cents, epoch_day, trip_date, trip_hour,
                                        trip_month, trip_time)
 from cabstar.functions.contract import Contract
-from cabstar.operators.dimensional import latest_per_key
+from cabstar.operators.dimensional import fits_broadcast, latest_per_key
 from cabstar.plans.models import build_documents
 
 # The payment types the data tests accept, compared exactly.
@@ -403,7 +403,9 @@ def area_dimension_named(trips: DataFrame, areas: DataFrame) -> DataFrame:
               .agg(F.sum("p").cast("bigint").alias("pickups"),
                    F.sum("d").cast("bigint").alias("dropoffs")))
     names = areas.select(F.col("area_id").alias("community_area_id"), "area_name", "side")
-    return counts.join(F.broadcast(names), "community_area_id", "left").select(
+    if fits_broadcast(names, "area_name"):
+        names = F.broadcast(names)
+    return counts.join(names, "community_area_id", "left").select(
         "community_area_id", "area_name", "side", "pickups", "dropoffs")
 
 
@@ -439,7 +441,8 @@ def late_arrival_report(trips: DataFrame) -> DataFrame:
     earlier days reached, which a strict incremental load would skip.
 
     The mark before a day is a running maximum over one row per day, so the
-    window is small; the per-day counts then join back on the day.
+    window is small; the per-day marks (one row per calendar day of the
+    extraction span) are broadcast back onto the rows.
     """
     day = trips.select(epoch_day("extracted_ts").alias("load_day"), "trip_start_timestamp")
     daily = day.groupBy("load_day").agg(F.max("trip_start_timestamp").alias("day_max"))

@@ -63,10 +63,10 @@ def company_side_report(fact: DataFrame, dims: dict[str, DataFrame], areas: Data
     Areas outside the named list (such as 0, outside the city) report a NULL
     side.
     """
-    named = (dims["dim_community_area"]
-             .join(F.broadcast(areas.select(F.col("area_id").cast("float").alias("community_area_id"),
-                                            "side")),
-                   "community_area_id", "left"))
+    sides = areas.select(F.col("area_id").cast("float").alias("community_area_id"), "side")
+    if lookup_side_bytes(sides, "side") <= BROADCAST_BUDGET_BYTES:
+        sides = F.broadcast(sides)
+    named = dims["dim_community_area"].join(sides, "community_area_id", "left")
     return star_report(
         fact,
         [(dims["dim_company"], "company_sk", ["company"], None, ""),
