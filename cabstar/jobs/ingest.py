@@ -47,8 +47,8 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     append valid rows to a landing table and quarantine rejects.
 
     The judged records are staged once (cutting the lineage), then split into
-    the landing append and the quarantine; per-fetch counts are written beside
-    them.  Returns the rows this load appended.
+    the landing append and the quarantine; per-fetch counts come from the same
+    staged judgement.  Returns the rows this load appended.
     """
     root = new_run_folder(spark, "ingest_api_pages")
     contract = _contract(spark, data_dir)
@@ -66,7 +66,8 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                   .select("fetch_id", "run_id", "page_no",
                           F.lit(None).cast("bigint").alias("position"), "reason", "record"))
     tables.append_table(rejects.unionByName(page_level), f"{root}/quarantine")
-    tables.replace_table(P.ingest_counts(pages, contract), f"{root}/ingest_counts")
+    tables.replace_table(P.counts_from_judged(P.fetch_summary(pages), judged),
+                         f"{root}/ingest_counts")
     return tables.read_table(spark, landing).select(*contract.names)
 
 

@@ -109,3 +109,13 @@ def late_messages(messages: DataFrame, max_delay_minutes: int = 60) -> DataFrame
             .where(F.col("delay_minutes") > max_delay_minutes)
             .select("msg_key", "partition_id", "msg_offset", "trip_end", "published_at",
                     "delay_minutes"))
+
+
+UNKNOWN_FIELD_REPORT_SQL = """
+SELECT field_name, count(*) AS messages, min(published_at) AS first_seen, max(published_at) AS last_seen
+FROM (SELECT DISTINCT msg_key, topic, partition_id, msg_offset, published_at, value, rn, unnest(json_keys(value)) AS field_name
+      FROM (SELECT *, row_number() OVER () AS rn FROM trip_messages
+            WHERE json_valid(value) AND json_type(value) = 'OBJECT'))
+WHERE field_name NOT IN (SELECT field_name FROM contract_fields WHERE contract_version = 1)
+GROUP BY field_name
+"""

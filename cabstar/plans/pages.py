@@ -30,7 +30,9 @@ def array_elements(body: Column) -> Column:
 
     Objects keep their member order (compact JSON text); a string element keeps
     its quotes and a null element is the text ``null``, so every element is
-    valid JSON text again.
+    valid JSON text again.  Pages of objects only (the normal case) are parsed
+    once; the element types are looked up only for pages holding other
+    elements.
     """
     texts = F.from_json(body, "array<string>")
     values = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
@@ -41,8 +43,11 @@ def array_elements(body: Column) -> Column:
                 .when(t.isNull(), F.lit("null"))
                 .otherwise(t))
 
+    all_objects = F.forall(texts, lambda t: t.startswith("{"))
     zipped = F.arrays_zip(texts.alias("t"), values.alias("v"))
-    return F.when(is_json_array(body), F.transform(zipped, element))
+    return (F.when(~is_json_array(body), F.lit(None))
+            .when(all_objects, texts)
+            .otherwise(F.transform(zipped, element)))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -58,22 +63,22 @@ def page_records(pages: DataFrame) -> DataFrame:
             .select("fetch_id", "run_id", "page_no", F.col("position").cast("int"), "record"))
 
 
-def ingest_counts(pages: DataFrame, contract: Contract) -> DataFrame:
-    """Per status-200 fetch: records, valid, rejected and whether the body was
-    unusable.
+def fetch_summary(pages: DataFrame) -> DataFrame:
+    """One row per status-200 fetch: its record count and whether the body is
+    a JSON array (a cheap scan of the body, without building records)."""
+    return (pages.where(F.col("http_status") == 200)
+            .select("fetch_id", "run_id", "page_no",
+                    F.coalesce(F.json_array_length(F.col("body")), F.lit(0)).alias("n"),
+                    is_json_array(F.col("body")).alias("is_array")))
 
-    Records are judged once each (one row per record); the per-fetch reject
-    counts are a partial aggregation joined back to one row per fetch.
-    """
-    ok = pages.where(F.col("http_status") == 200)
-    fetches = ok.select("fetch_id", "run_id", "page_no",
-                        F.coalesce(F.json_array_length(F.col("body")), F.lit(0)).alias("n"),
-                        is_json_array(F.col("body")).alias("is_array"))
-    judged = judge_frame(page_records(ok).select("fetch_id", "record"), "record", contract)
+
+def counts_from_judged(summary: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per-fetch counts from a fetch summary and judged records (``fetch_id``
+    and ``reason`` per record)."""
     rejected = (judged.groupBy("fetch_id")
                 .agg(F.count_if(F.col("reason").isNotNull()).alias("rejected"),
                      F.count(F.lit(1)).alias("records")))
-    return (fetches.join(rejected, "fetch_id", "left")
+    return (summary.join(rejected, "fetch_id", "left")
             .select("fetch_id", "run_id", "page_no",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                     F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
@@ -83,6 +88,17 @@ def ingest_counts(pages: DataFrame, contract: Contract) -> DataFrame:
                     "rejected", "malformed_page"))
 
 
+def ingest_counts(pages: DataFrame, contract: Contract) -> DataFrame:
+    """Per status-200 fetch: records, valid, rejected and whether the body was
+    unusable.
+
+    Records are judged once each (one row per record); the per-fetch reject
+    counts are a partial aggregation joined back to one row per fetch.
+    """
+    judged = judge_frame(page_records(pages).select("fetch_id", "record"), "record", contract)
+    return counts_from_judged(fetch_summary(pages), judged)
+
+
 def page_rejects(pages: DataFrame) -> DataFrame:
     """Status-200 fetches whose body is not a JSON array: one reject each."""
     return (pages.where((F.col("http_status") == 200) & ~is_json_array(F.col("body")))

@@ -45,6 +45,7 @@ CASES = [
     (R.taxi_idle_gaps, RS.TAXI_IDLE_GAPS_SQL),
     (R.document_field_counts, RS.DOCUMENT_FIELD_COUNTS_SQL),
     (I.partition_offset_gaps, MS.PARTITION_OFFSET_GAPS_SQL),
+    (I.unknown_field_report, MS.UNKNOWN_FIELD_REPORT_SQL),
     (I.stream_landing_reconciliation, MS.STREAM_LANDING_RECONCILIATION_SQL),
     (X.attachment_stats_by_kind, AT.ATTACHMENT_STATS_BY_KIND_SQL),
     (X.export_table_csv, X.EXPORT_TABLE_CSV_SQL),
@@ -68,8 +69,10 @@ def test_matches_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small).toPandas(), duck(small, sql))
 
 
-@pytest.mark.parametrize("job,sql", CASES[:8] + CASES[21:27],
-                         ids=[c[0].__name__ for c in CASES[:8] + CASES[21:27]])
+ODD_CASES = CASES[:8] + CASES[21:27] + CASES[28:30]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd).toPandas(), duck(odd, sql))
 
@@ -78,3 +81,36 @@ def test_flagship_has_every_payment_type(spark, small):
     out = W.revenue_by_payment_type(spark, small).toPandas()
     types = duck(small, "SELECT DISTINCT payment_type FROM trips_landed")
     assert sorted(out.payment_type) == sorted(types.payment_type)
+
+
+def test_approximate_distinct_counts_within_five_percent(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    approx = R.approx_distinct_taxis_by_company_day(spark, sf).toPandas()
+    exact = duck(sf, """SELECT company, CAST(substr(trip_start_timestamp, 1, 10) AS DATE) AS trip_date,
+                               count(DISTINCT taxi_id) AS n FROM trips_landed
+                        WHERE trip_start_timestamp <> '' GROUP BY 1, 2""")
+    merged = approx.merge(exact, on=["company", "trip_date"], how="outer")
+    assert len(merged) == len(exact) == len(approx)
+    assert ((merged.approx_taxis - merged.n).abs() <= 0.05 * merged.n).all()
+    trips = R.approx_distinct_trips_per_day(spark, sf).toPandas()
+    exact = duck(sf, """SELECT CAST(substr(trip_start_timestamp, 1, 10) AS DATE) AS trip_date,
+                               count(*) AS rows, count(DISTINCT trip_id) AS n FROM trips_landed
+                        WHERE trip_start_timestamp <> '' GROUP BY 1""")
+    merged = trips.merge(exact, on="trip_date")
+    assert len(merged) == len(exact) and (merged.rows_x == merged.rows_y).all()
+    assert ((merged.approx_trips - merged.n).abs() <= 0.05 * merged.n).all()
+
+
+def test_approximate_quantiles_within_rank_error(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    approx = {r.pickup_area: r for r in R.approx_fare_quantiles_by_area(spark, sf).collect()}
+    fares = duck(sf, "SELECT CAST(pickup_community_area AS INTEGER) AS a, CAST(fare AS DOUBLE) AS f "
+                     "FROM trips_landed WHERE fare > 0")
+    for area, group in fares.groupby("a"):
+        values = sorted(group.f)
+        n = len(values)
+        row = approx[area]
+        assert row.trips == n
+        for q, got in [(0.5, row.median_fare), (0.9, row.p90_fare)]:
+            ranks = [i for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cabstar.functions.contract import load_contract
+from cabstar.plans.messages import judged_messages
 from cabstar.plans.attachments import offloaded_payloads, payload_pointers, restore_payloads
 from cabstar.plans.sync import sent_changes, sync_changes
 from cabstar.streaming import pipelines as P
@@ -86,3 +87,31 @@ def test_offloaded_payloads_restore_exactly(spark, small):
     pairs = restored.join(att.select("attachment_id", F.col("payload").alias("orig")), "attachment_id")
     assert pairs.where(~F.col("payload").eqNullSafe(F.col("orig"))).count() == 0
     assert pairs.count() == att.count()
+
+
+def test_reject_windows_equal_a_batch_count(spark, small):
+    from cabstar.jobs.streams import stream_rejects_per_window
+
+    contract = load_contract(spark.read.parquet(f"{small}/contract_fields.parquet"), 1)
+    msgs = spark.read.parquet(f"{small}/trip_messages.parquet")
+    streamed = stream_rejects_per_window(spark, small)
+    batch = P.reject_counts(msgs, contract)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert batch.agg(F.sum("messages")).first()[0] == msgs.where(F.col("value").isNotNull()).count()
+
+
+def test_documents_keep_the_newest_message_per_trip(spark, small):
+    from cabstar.jobs.streams import stream_documents_upsert
+
+    out = {r.trip_id: r for r in stream_documents_upsert(spark, small).collect()}
+    contract = load_contract(spark.read.parquet(f"{small}/contract_fields.parquet"), 1)
+    valid = judged_messages(spark.read.parquet(f"{small}/trip_messages.parquet"), contract) \
+        .where(F.col("reason").isNull()).select("published_at", "partition_id", "msg_offset",
+                                                F.col("record.trip_id").alias("trip_id")).collect()
+    newest = {}
+    for r in valid:
+        key = (r.published_at, r.partition_id, r.msg_offset)
+        if r.trip_id not in newest or key > newest[r.trip_id]:
+            newest[r.trip_id] = key
+    assert set(out) == set(newest)
+    assert all(out[t].published_at == k[0] for t, k in newest.items())
