@@ -86,16 +86,20 @@ def test_flagship_has_every_payment_type(spark, small):
 def test_approximate_distinct_counts_within_five_percent(spark, data_root):
     sf = f"{data_root}/sf0.01"
     approx = R.approx_distinct_taxis_by_company_day(spark, sf).toPandas()
+    approx["trip_date"] = approx.trip_date.astype(str)
     exact = duck(sf, """SELECT company, CAST(substr(trip_start_timestamp, 1, 10) AS DATE) AS trip_date,
                                count(DISTINCT taxi_id) AS n FROM trips_landed
                         WHERE trip_start_timestamp <> '' GROUP BY 1, 2""")
+    exact["trip_date"] = exact.trip_date.astype(str).str[:10]
     merged = approx.merge(exact, on=["company", "trip_date"], how="outer")
     assert len(merged) == len(exact) == len(approx)
     assert ((merged.approx_taxis - merged.n).abs() <= 0.05 * merged.n).all()
     trips = R.approx_distinct_trips_per_day(spark, sf).toPandas()
+    trips["trip_date"] = trips.trip_date.astype(str)
     exact = duck(sf, """SELECT CAST(substr(trip_start_timestamp, 1, 10) AS DATE) AS trip_date,
                                count(*) AS rows, count(DISTINCT trip_id) AS n FROM trips_landed
                         WHERE trip_start_timestamp <> '' GROUP BY 1""")
+    exact["trip_date"] = exact.trip_date.astype(str).str[:10]
     merged = trips.merge(exact, on="trip_date")
     assert len(merged) == len(exact) and (merged.rows_x == merged.rows_y).all()
     assert ((merged.approx_trips - merged.n).abs() <= 0.05 * merged.n).all()
