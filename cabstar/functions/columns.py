@@ -77,6 +77,17 @@ def surrogate_key_of(df: DataFrame, *names: str) -> Column:
     return surrogate_key(*[key_text(n, types.get(n)) for n in names])
 
 
+def nested_to_json(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Nested columns (structs, maps, arrays) of ``df`` as compact JSON text;
+    text columns pass through unchanged."""
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    nested = {f.name for f in df.schema.fields
+              if f.name in cols and isinstance(f.dataType, (StructType, MapType, ArrayType))}
+    return df.select(*[F.to_json(F.col(c)).alias(c) if c in nested else F.col(c)
+                       for c in df.columns])
+
+
 def trip_date(col: str | Column = "trip_start_timestamp") -> Column:
     """The date in the first ten characters of a trip time; NULL for ''."""
     c = _c(col)

@@ -115,3 +115,29 @@ def test_documents_keep_the_newest_message_per_trip(spark, small):
             newest[r.trip_id] = key
     assert set(out) == set(newest)
     assert all(out[t].published_at == k[0] for t, k in newest.items())
+
+
+def test_published_records_read_back_as_a_stream(spark, small, tmp_path):
+    from cabstar.streaming.sources import file_stream, record_stream
+
+    msgs = spark.read.parquet(f"{small}/trip_messages.parquet")
+    contract = load_contract(spark.read.parquet(f"{small}/contract_fields.parquet"), 1)
+    out = str(tmp_path / "published")
+    fmt = P.publish_records(file_stream(spark, small, msgs.schema, pattern="trip_messages.parquet"),
+                            contract, out, str(tmp_path / "ck"))
+    back = record_stream(spark, out, contract, fmt)
+    run_available(back, str(tmp_path / "ck2"), str(tmp_path / "landed"))
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    valid = judged_messages(msgs, contract).where(F.col("reason").isNull()).count()
+    assert landed.count() == valid
+    keys = [r.message_key for r in landed.select("message_key").collect()]
+    assert len(set(keys)) == len(keys)
+    assert all(len(k) == 36 and k[14] == "4" and k == k.lower() for k in keys)
+
+
+def test_nested_columns_become_json_text(spark):
+    from cabstar.functions.columns import nested_to_json
+
+    df = spark.createDataFrame([({"type": "Point"}, "{}")], "loc map<string,string>, txt string")
+    row = nested_to_json(df, ["loc", "txt"]).first()
+    assert row.loc == '{"type":"Point"}' and row.txt == "{}"
