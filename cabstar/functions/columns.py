@@ -88,6 +88,24 @@ def nested_to_json(df: DataFrame, cols: list[str]) -> DataFrame:
                        for c in df.columns])
 
 
+def message_key() -> Column:
+    """A fresh random UUID (version 4, lower-case) per row, unrelated to the data."""
+    return F.expr("uuid()")
+
+
+def stamp_extracted(df: DataFrame, at: float | None = None, name: str = "extracted_ts") -> DataFrame:
+    """Add the extraction time in epoch seconds: ``at``, or the query's start
+    time (one value for the whole query, or per micro-batch on a stream)."""
+    value = F.lit(at) if at is not None else F.unix_micros(F.current_timestamp()) / 1e6
+    return df.withColumn(name, value.cast("double"))
+
+
+def stamp_inserted(df: DataFrame, at=None, name: str = "_insert_ts") -> DataFrame:
+    """Add the load time as a timestamp: ``at``, or the query's start time."""
+    value = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    return df.withColumn(name, value)
+
+
 def trip_date(col: str | Column = "trip_start_timestamp") -> Column:
     """The date in the first ten characters of a trip time; NULL for ''."""
     c = _c(col)

@@ -157,14 +157,39 @@ def _judge_parsed(raw: Column, keys: Column, parsed: Column,
               .when(explicit_null, F.lit(REASON_NULL))
               .when(not_number, F.lit(REASON_NOT_FLOAT)))
 
-    values = []
-    for f in contract.fields:
-        text = parsed[f.name]
-        typed = text.try_cast(f.spark_type) if f.numeric else text
-        values.append(F.coalesce(typed, f.default_column()).alias(f.name))
+    values = [fill_default(coerce_value(parsed[f.name], f), f).alias(f.name)
+              for f in contract.fields]
     return reason, F.struct(*values)
 
 
+def coerce_value(text: Column, field: ContractField) -> Column:
+    """A field's text converted to its type ('42.7' is a valid float); NULL
+    when it does not convert."""
+    return text.try_cast(field.spark_type) if field.numeric else text
+
+
+def fill_default(value: Column, field: ContractField) -> Column:
+    """The field's declared default in place of an absent value."""
+    return F.coalesce(value, field.default_column())
+
+
+def project_contract(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
+    """The contract's fields of raw JSON records as text columns, in contract
+    order; members outside the contract are dropped."""
+    parsed = F.from_json(F.col(raw_col), contract.text_schema)
+    return df.select(*[parsed[n].alias(n) for n in contract.names])
+
+
+def coerce_types(df: DataFrame, contract: Contract) -> DataFrame:
+    """Text columns of :func:`project_contract` converted to the contract's types."""
+    return df.select(*[coerce_value(F.col(f.name), f).alias(f.name) for f in contract.fields])
+
+
+def fill_defaults(df: DataFrame, contract: Contract) -> DataFrame:
+    """Absent (NULL) values replaced by each field's declared default."""
+    return df.select(*[fill_default(F.col(f.name), f).alias(f.name) for f in contract.fields])
+
+
 def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
     """Return (reason, record) columns for raw JSON text, as plain expressions.
 

@@ -69,6 +69,15 @@ def unroll_roles(df: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
     return df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
 
 
+def union_roles(df: DataFrame, role_cols: list[str], as_name: str,
+                carry: list[str] | None = None) -> DataFrame:
+    """Stack several role columns into one column, distinct rows kept: the
+    same as a ``UNION`` of one projection per role, from one scan."""
+    carry = carry or []
+    parts = [F.struct(F.col(c).alias(as_name), *[F.col(k) for k in carry]) for c in role_cols]
+    return df.select(F.explode(F.array(*parts)).alias("__r")).select("__r.*").distinct()
+
+
 def member_times(df: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
     """(dim, key_text, ts): the greatest time per member of every dimension,
     compared as text.  Sort-based, as ``max`` of text is; see

@@ -37,6 +37,16 @@ def filter_new_rows(df: DataFrame, ts: str, mark) -> DataFrame:
     return df.where(F.col(ts) > F.lit(mark))
 
 
+def join_high_water(df: DataFrame, target: str, ts: str, target_ts: str | None = None) -> DataFrame:
+    """Rows of ``df`` later than the target's mark, in one call.
+
+    The mark is read first and applied as a literal filter, so the comparison
+    reaches the scan instead of planning a nested-loop join against the
+    target's maximum.
+    """
+    return filter_new_rows(df, ts, high_water_mark(df.sparkSession, target, target_ts or ts))
+
+
 def incremental_append(df: DataFrame, target: str, ts: str, source_ts: str | None = None) -> dict:
     """Append the rows past the target's mark in one write job.
 

@@ -73,6 +73,19 @@ def offloaded_payloads(attachments: DataFrame,
             .dropDuplicates(["payload_ref"]))
 
 
+def offload_large_payloads(df: DataFrame, store: str, col: str = "payload",
+                           max_bytes: int = OFFLOAD_THRESHOLD_BYTES) -> DataFrame:
+    """Write the large values of ``col`` to a side store keyed by SHA-256 and
+    return ``df`` with ``<col>_ref`` pointing there; small values stay inline
+    in ``col``.  The store holds each distinct large value once."""
+    size = F.octet_length(F.col(col))
+    ref = F.concat(F.lit(REF_PREFIX), F.sha2(F.col(col), 256))
+    (df.where(size > max_bytes).select(ref.alias("payload_ref"), F.col(col).alias("payload"))
+     .dropDuplicates(["payload_ref"]).write.mode("append").parquet(store))
+    return (df.withColumn(f"{col}_ref", F.when(size > max_bytes, ref))
+            .withColumn(col, F.when(size <= max_bytes, F.col(col))))
+
+
 def restore_payloads(pointers: DataFrame, store: DataFrame) -> DataFrame:
     """Pointers with ``payload`` restored: inline text or the store's entry."""
     entries = store.select(F.col("payload_ref").alias("__ref"), F.col("payload").alias("__p"))

@@ -122,6 +122,11 @@ def trip_record(columns: list[str]):
                      {"ignoreNullFields": "false"})
 
 
+def row_to_document(df: DataFrame, name: str = "trip_record") -> DataFrame:
+    """Every column of each row packed into one JSON object column."""
+    return df.select(trip_record(df.columns).alias(name))
+
+
 def build_documents(trips: DataFrame) -> DataFrame:
     """Trip documents: each trip row packed whole into one JSON object."""
     return trips.select("trip_id", "trip_start_timestamp",

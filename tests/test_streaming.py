@@ -118,14 +118,14 @@ def test_documents_keep_the_newest_message_per_trip(spark, small):
 
 
 def test_published_records_read_back_as_a_stream(spark, small, tmp_path):
-    from cabstar.streaming.sources import file_stream, record_stream
+    from cabstar.streaming.sources import file_stream, read_records
 
     msgs = spark.read.parquet(f"{small}/trip_messages.parquet")
     contract = load_contract(spark.read.parquet(f"{small}/contract_fields.parquet"), 1)
     out = str(tmp_path / "published")
     fmt = P.publish_records(file_stream(spark, small, msgs.schema, pattern="trip_messages.parquet"),
                             contract, out, str(tmp_path / "ck"))
-    back = record_stream(spark, out, contract, fmt)
+    back = read_records(spark, out, contract, fmt)
     run_available(back, str(tmp_path / "ck2"), str(tmp_path / "landed"))
     landed = spark.read.parquet(str(tmp_path / "landed"))
     valid = judged_messages(msgs, contract).where(F.col("reason").isNull()).count()
