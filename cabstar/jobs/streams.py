@@ -147,7 +147,7 @@ def stream_documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{root}/trip_documents"
     P.stream_documents(message_stream(spark, data_dir), _contract(spark, data_dir), table,
                        f"{root}/_checkpoints/documents")
-    return tables.read_table(spark, table).select(
+    return P.current_documents(spark, table).select(
         "trip_id", "trip_start_timestamp", "published_at", "trip_record")
 
 

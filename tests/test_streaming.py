@@ -141,3 +141,22 @@ def test_nested_columns_become_json_text(spark):
     df = spark.createDataFrame([({"type": "Point"}, "{}")], "loc map<string,string>, txt string")
     row = nested_to_json(df, ["loc", "txt"]).first()
     assert row.loc == '{"type":"Point"}' and row.txt == "{}"
+
+
+def test_document_log_compacts_and_replays_safely(spark, small, tmp_path):
+    msgs = spark.read.parquet(f"{small}/trip_messages.parquet")
+    contract = load_contract(spark.read.parquet(f"{small}/contract_fields.parquet"), 1)
+    table = str(tmp_path / "docs")
+    first, second = msgs.where(F.col("partition_id") < 3), msgs.where(F.col("partition_id") >= 3)
+    P.log_documents_batch(first, 0, contract, table)
+    P.compact_documents(spark, table)
+    P.log_documents_batch(second, 1, contract, table)
+    P.log_documents_batch(second, 1, contract, table)
+    view = P.current_documents(spark, table)
+    P.compact_documents(spark, table)
+    compacted = P.current_documents(spark, table)
+    whole = str(tmp_path / "whole")
+    P.log_documents_batch(msgs, 0, contract, whole)
+    expected = P.current_documents(spark, whole)
+    for got in (view, compacted):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
