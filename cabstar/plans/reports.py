@@ -508,3 +508,46 @@ DOCUMENT_FIELD_COUNTS_SQL = """
 SELECT payment_type, company, count(*) AS documents, sum(CAST(trip_total AS DOUBLE)) AS total
 FROM trips_landed GROUP BY 1, 2
 """
+
+
+# Columns of the landing table in order, for the SQL statements below.
+LANDED_COLUMNS = (
+    "trip_id", "taxi_id", "trip_start_timestamp", "trip_end_timestamp", "trip_seconds",
+    "trip_miles", "pickup_census_tract", "dropoff_census_tract", "pickup_community_area",
+    "dropoff_community_area", "fare", "tips", "tolls", "extras", "trip_total", "payment_type",
+    "company", "pickup_centroid_latitude", "pickup_centroid_longitude",
+    "pickup_centroid_location", "dropoff_centroid_latitude", "dropoff_centroid_longitude",
+    "dropoff_centroid_location", "extracted_ts", "airport_fee",
+)
+
+LATEST_TRIP_VERSIONS_SQL = f"""
+SELECT {", ".join(LANDED_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY extracted_ts DESC NULLS LAST,
+         {", ".join(f"{c} DESC NULLS LAST" for c in LANDED_COLUMNS if c not in ("trip_id", "extracted_ts"))}) AS rn
+  FROM trips_landed)
+WHERE rn = 1
+"""
+
+# Optional contract fields profiled against their defaults: float fields
+# compare numerically with 0, location texts with '{}', other texts with ''.
+_FLOAT_FIELDS = ("trip_seconds", "trip_miles", "pickup_community_area", "dropoff_community_area",
+                 "fare", "tips", "tolls", "extras", "trip_total", "pickup_centroid_latitude",
+                 "pickup_centroid_longitude", "dropoff_centroid_latitude",
+                 "dropoff_centroid_longitude")
+
+
+def _sentinel_sql(column: str) -> str:
+    if column in _FLOAT_FIELDS:
+        default = "0"
+    elif column.endswith("_location"):
+        default = "'{}'"
+    else:
+        default = "''"
+    return (f"SELECT '{column}' AS field_name, count(*) FILTER (WHERE {column} = {default}) "
+            f"AS rows_at_default FROM trips_landed")
+
+
+SENTINEL_PROFILE_SQL = (
+    "SELECT f.field_name, f.default_value, c.rows_at_default\nFROM contract_fields f JOIN (\n"
+    + "\nUNION ALL ".join(_sentinel_sql(c) for c in LANDED_COLUMNS[2:23])
+    + "\n) c USING (field_name)\nWHERE f.contract_version = 1\n")

@@ -96,10 +96,18 @@ def write_documents(trips: DataFrame, root: str) -> int:
 
 
 def build_full(trips: DataFrame, root: str, inserted_at: dt.datetime | None = None) -> dict[str, int]:
-    """Full build of every model; returns rows written per table."""
-    counts = write_dimensions(trips, root)
-    counts[FACT] = write_fact(trips, root, inserted_at)
-    counts[DOCUMENTS] = write_documents(trips, root)
+    """Full build of every model; returns rows written per table.
+
+    The documents do not depend on the dimensions, so they are written by a
+    concurrent job while the dimensions and then the fact are built.
+    """
+    def star() -> dict[str, int]:
+        counts = write_dimensions(trips, root)
+        counts[FACT] = write_fact(trips, root, inserted_at)
+        return counts
+
+    counts, documents = run_concurrently([star, lambda: write_documents(trips, root)])
+    counts[DOCUMENTS] = documents
     return counts
 
 

@@ -44,6 +44,8 @@ CASES = [
     (R.late_arrival_report, RS.LATE_ARRIVAL_REPORT_SQL),
     (R.taxi_idle_gaps, RS.TAXI_IDLE_GAPS_SQL),
     (R.document_field_counts, RS.DOCUMENT_FIELD_COUNTS_SQL),
+    (R.latest_trip_versions, RS.LATEST_TRIP_VERSIONS_SQL),
+    (R.sentinel_profile, RS.SENTINEL_PROFILE_SQL),
     (I.partition_offset_gaps, MS.PARTITION_OFFSET_GAPS_SQL),
     (I.unknown_field_report, MS.UNKNOWN_FIELD_REPORT_SQL),
     (I.stream_landing_reconciliation, MS.STREAM_LANDING_RECONCILIATION_SQL),
@@ -69,7 +71,7 @@ def test_matches_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small).toPandas(), duck(small, sql))
 
 
-ODD_CASES = CASES[:8] + CASES[21:27] + CASES[28:30]
+ODD_CASES = CASES[:8] + CASES[21:29] + CASES[30:32]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
