@@ -124,102 +124,75 @@ def load_contract(contract_fields: DataFrame, version: int) -> Contract:
     return Contract(version, fields)
 
 
-def is_json_object(raw: Column, keys: Column | None = None) -> Column:
+def is_json_object(raw: Column, parsed: Column | None = None) -> Column:
     """True when the text is one JSON object; NULL text is not an object.
 
-    Pass ``keys`` (``json_object_keys(raw)`` already computed) to avoid a
-    second parse.
+    ``parsed`` may be a parse of ``raw`` that is NULL exactly when it is no
+    object (its keys, or a map of its members), to avoid parsing again.
     """
-    keys = F.json_object_keys(raw) if keys is None else keys
-    return F.coalesce(keys.isNotNull() & F.rtrim(raw).endswith("}"), F.lit(False))
+    parsed = F.json_object_keys(raw) if parsed is None else parsed
+    return F.coalesce(parsed.isNotNull() & F.rtrim(raw).endswith("}"), F.lit(False))
 
 
-def _judge_parsed(raw: Column, keys: Column, parsed: Column,
-                  contract: Contract) -> tuple[Column, Column]:
-    present = {f.name: F.array_contains(keys, f.name) for f in contract.fields}
+MEMBERS_TYPE = "map<string,string>"
+
+
+def _judge_members(raw: Column, members: Column, contract: Contract) -> tuple[Column, Column]:
+    """Judge a record from one parse of it: a map of member name to the
+    member's text (numbers keep their text, objects become compact JSON, JSON
+    null is a present key with a NULL value)."""
+    present = {f.name: F.map_contains_key(members, f.name) for f in contract.fields}
+    text = {f.name: F.try_element_at(members, F.lit(f.name)) for f in contract.fields}
     missing = F.lit(False)
     for f in contract.fields:
         if f.required:
             missing = missing | ~present[f.name]
     explicit_null = F.lit(False)
     for f in contract.fields:
-        explicit_null = explicit_null | (present[f.name] & parsed[f.name].isNull())
+        explicit_null = explicit_null | (present[f.name] & text[f.name].isNull())
     not_number = F.lit(False)
     for f in contract.fields:
         if f.numeric:
-            text = parsed[f.name]
-            bad = text.isNotNull() & (~text.rlike(NUMERIC_TEXT)
-                                      | text.try_cast(f.spark_type).isNull())
+            t = text[f.name]
+            bad = t.isNotNull() & (~t.rlike(NUMERIC_TEXT) | t.try_cast(f.spark_type).isNull())
             not_number = not_number | bad
 
-    reason = (F.when(~is_json_object(raw, keys), F.lit(REASON_MALFORMED))
+    reason = (F.when(~is_json_object(raw, members), F.lit(REASON_MALFORMED))
               .when(missing, F.lit(REASON_MISSING))
               .when(explicit_null, F.lit(REASON_NULL))
               .when(not_number, F.lit(REASON_NOT_FLOAT)))
-
-    values = [fill_default(coerce_value(parsed[f.name], f), f).alias(f.name)
+    values = [fill_default(coerce_value(text[f.name], f), f).alias(f.name)
               for f in contract.fields]
     return reason, F.struct(*values)
 
 
-def coerce_value(text: Column, field: ContractField) -> Column:
-    """A field's text converted to its type ('42.7' is a valid float); NULL
-    when it does not convert."""
-    return text.try_cast(field.spark_type) if field.numeric else text
-
-
-def fill_default(value: Column, field: ContractField) -> Column:
-    """The field's declared default in place of an absent value."""
-    return F.coalesce(value, field.default_column())
-
-
-def project_contract(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
-    """The contract's fields of raw JSON records as text columns, in contract
-    order; members outside the contract are dropped."""
-    parsed = F.from_json(F.col(raw_col), contract.text_schema)
-    return df.select(*[parsed[n].alias(n) for n in contract.names])
-
-
-def coerce_types(df: DataFrame, contract: Contract) -> DataFrame:
-    """Text columns of :func:`project_contract` converted to the contract's types."""
-    return df.select(*[coerce_value(F.col(f.name), f).alias(f.name) for f in contract.fields])
-
-
-def fill_defaults(df: DataFrame, contract: Contract) -> DataFrame:
-    """Absent (NULL) values replaced by each field's declared default."""
-    return df.select(*[fill_default(F.col(f.name), f).alias(f.name) for f in contract.fields])
-
-
 def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
     """Return (reason, record) columns for raw JSON text, as plain expressions.
 
     ``reason`` is NULL for a valid record; ``record`` is the typed struct of
     contract fields with defaults applied, meaningful only when valid.  Prefer
-    :func:`judge_frame` on DataFrames: it parses each text once.
+    :func:`judge_frame` on DataFrames: it parses each text exactly once.
     """
-    return _judge_parsed(raw, F.json_object_keys(raw),
-                         F.from_json(raw, contract.text_schema), contract)
+    return _judge_members(raw, F.from_json(raw, MEMBERS_TYPE), contract)
 
 
 def judge_frame(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
     """``df`` with ``reason`` and ``record`` columns added (see :func:`judge`).
 
-    The text is parsed once for its keys and once for its members; the
-    judgement then reads those columns, so the many field checks share one
-    parse.  The parse is produced by a generator (``inline`` of a one-element
-    array) rather than a projection: the optimizer may not push a later filter
-    on ``reason`` below a generator it depends on, which would otherwise copy
-    the parse into every reference.
+    Each text is parsed once, into a map of its members; every check reads
+    that map.  The parse is produced by a generator (``inline`` of a
+    one-element array) rather than a projection: the optimizer may not push a
+    later filter on ``reason`` below a generator it depends on, which would
+    otherwise copy the parse into every reference.
     """
     from cabstar.operators.partitioning import spread
 
     df = spread(df)
     raw = F.col(raw_col)
-    once = F.array(F.struct(F.json_object_keys(raw).alias("__keys"),
-                            F.from_json(raw, contract.text_schema).alias("__parsed")))
+    once = F.array(F.struct(F.from_json(raw, MEMBERS_TYPE).alias("__members")))
     parsed = df.select("*", F.inline(once))
-    reason, record = _judge_parsed(raw, F.col("__keys"), F.col("__parsed"), contract)
-    return parsed.withColumns({"reason": reason, "record": record}).drop("__keys", "__parsed")
+    reason, record = _judge_members(raw, F.col("__members"), contract)
+    return parsed.withColumns({"reason": reason, "record": record}).drop("__members")
 
 
 def split_records(df: DataFrame, raw_col: str, contract: Contract,
@@ -238,6 +211,34 @@ def split_records(df: DataFrame, raw_col: str, contract: Contract,
     return valid, rejects
 
 
+def coerce_value(text: Column, field: ContractField) -> Column:
+    """A field's text converted to its type ('42.7' is a valid float); NULL
+    when it does not convert."""
+    return text.try_cast(field.spark_type) if field.numeric else text
+
+
+def fill_default(value: Column, field: ContractField) -> Column:
+    """The field's declared default in place of an absent value."""
+    return F.coalesce(value, field.default_column())
+
+
+def project_contract(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
+    """The contract's fields of raw JSON records as text columns, in contract
+    order; members outside the contract are dropped."""
+    parsed = F.from_json(F.col(raw_col), contract.text_schema)
+    return df.select(*[parsed[n].alias(n) for n in contract.names])
+
+
+def coerce_types(df: DataFrame, contract: Contract) -> DataFrame:
+    """Text columns of :func:`project_contract` converted to the contract's types."""
+    return df.select(*[coerce_value(F.col(f.name), f).alias(f.name) for f in contract.fields])
+
+
+def fill_defaults(df: DataFrame, contract: Contract) -> DataFrame:
+    """Absent (NULL) values replaced by each field's declared default."""
+    return df.select(*[fill_default(F.col(f.name), f).alias(f.name) for f in contract.fields])
+
+
 def conform(df: DataFrame, contract: Contract) -> DataFrame:
     """Select the contract's columns in order and cast them to its types."""
     return df.select(*[F.col(f.name).cast(f.spark_type).alias(f.name) for f in contract.fields])
