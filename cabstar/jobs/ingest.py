@@ -77,6 +77,12 @@ def contract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
                               _contract(spark, data_dir))
 
 
+def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract rejects of the stream per publish day and reason."""
+    return M.reject_reasons_daily(read_input(spark, data_dir, TRIP_MESSAGES),
+                                  _contract(spark, data_dir))
+
+
 def partition_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets seen, redelivered and missing per stream partition."""
     return M.partition_offset_gaps(read_input(spark, data_dir, TRIP_MESSAGES))

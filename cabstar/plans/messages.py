@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstar.functions.columns import epoch_day
 from cabstar.functions.contract import Contract, is_json_object, judge_frame
 
 
@@ -26,6 +27,18 @@ def contract_rejects(messages: DataFrame, contract: Contract) -> DataFrame:
             .select("msg_key", "partition_id", "msg_offset", "reason", "value"))
 
 
+def reject_reasons_daily(messages: DataFrame, contract: Contract) -> DataFrame:
+    """Contract rejects per publish day (UTC) and reason, with the day's
+    non-tombstone messages, to watch the feed's quality over time."""
+    judged = judged_messages(messages, contract).select(
+        epoch_day(F.unix_micros(F.col("published_at")) / 1e6).alias("publish_date"), "reason")
+    per_day = judged.groupBy("publish_date").agg(F.count(F.lit(1)).alias("messages"))
+    rejects = (judged.where(F.col("reason").isNotNull())
+               .groupBy("publish_date", "reason").agg(F.count(F.lit(1)).alias("rejects")))
+    return (rejects.join(per_day, "publish_date")
+            .select("publish_date", "reason", "rejects", "messages"))
+
+
 def partition_offset_gaps(messages: DataFrame) -> DataFrame:
     """Per (topic, partition): rows, distinct offsets, range, redeliveries and
     offsets never seen.  Offsets are made distinct by a partial aggregation

@@ -134,3 +134,18 @@ def test_valid_plus_rejected_is_input(spark, small, contract):
     msgs = spark.read.parquet(f"{small}/trip_messages.parquet").where(F.col("value").isNotNull())
     valid, rejects = split_records(msgs, "value", contract, keep=["msg_key"])
     assert valid.count() + rejects.count() == msgs.count()
+
+
+def test_reject_reasons_daily_counts_like_python(spark, small, contract):
+    from collections import Counter
+
+    from cabstar.jobs.ingest import reject_reasons_daily
+
+    msgs = spark.read.parquet(f"{small}/trip_messages.parquet").where(F.col("value").isNotNull())
+    rows = msgs.select(F.date_format("published_at", "yyyy-MM-dd").alias("d"), "value").collect()
+    rejects = Counter((r.d, python_reason(r.value, contract)) for r in rows)
+    days = Counter(r.d for r in rows)
+    out = {(str(r.publish_date), r.reason): (r.rejects, r.messages)
+           for r in reject_reasons_daily(spark, small).collect()}
+    want = {k: (n, days[k[0]]) for k, n in rejects.items() if k[1] is not None}
+    assert out == want
