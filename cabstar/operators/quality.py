@@ -78,6 +78,23 @@ def grade_column(failures, warn_above: int | None, error_above: int | None):
     return out
 
 
+def grade_checks(results: DataFrame, thresholds: dict[str, tuple[int | None, int | None]],
+                 default: tuple[int | None, int | None] = (None, 0)) -> DataFrame:
+    """Grade a DataFrame of (check_name, failures) as pass, warn or error.
+
+    ``thresholds`` maps a check name to (warn_above, error_above); other
+    checks use ``default`` (any failure is an error).
+    """
+    status = None
+    for name, (warn_above, error_above) in thresholds.items():
+        branch = grade_column(F.col("failures"), warn_above, error_above)
+        status = (F.when(F.col("check_name") == name, branch) if status is None
+                  else status.when(F.col("check_name") == name, branch))
+    fallback = grade_column(F.col("failures"), *default)
+    status = fallback if status is None else status.otherwise(fallback)
+    return results.withColumn("status", status)
+
+
 def run_checks(spark: SparkSession, checks: list[Check],
                failures_folder: str | None = None) -> DataFrame:
     """Count every check and grade it; one row per check.

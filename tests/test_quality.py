@@ -44,3 +44,13 @@ def test_run_checks_keeps_failures(spark, tmp_path):
     assert out == {"nn": (1, "error"), "uq": (1, "pass")}
     assert spark.read.parquet(str(tmp_path / "f" / "nn")).count() == 1
     assert {r.check_name for r in run_checks(spark, checks).collect()} == {"nn", "uq"}
+
+
+def test_grade_checks_on_a_dataframe(spark):
+    from cabstar.operators.quality import grade_checks
+
+    counts = spark.createDataFrame([("unique_trip_id", 11), ("unique_trip_id_b", 0),
+                                    ("not_null", 1)], "check_name string, failures bigint")
+    graded = {r.check_name: r.status for r in
+              grade_checks(counts, {"unique_trip_id": (10, 60000)}).collect()}
+    assert graded == {"unique_trip_id": "warn", "unique_trip_id_b": "pass", "not_null": "error"}

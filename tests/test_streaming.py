@@ -160,3 +160,13 @@ def test_document_log_compacts_and_replays_safely(spark, small, tmp_path):
     expected = P.current_documents(spark, whole)
     for got in (view, compacted):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_resume_needs_existing_progress(spark, small, tmp_path):
+    import pytest
+
+    msgs = spark.read.parquet(f"{small}/trip_messages.parquet")
+    contract = load_contract(spark.read.parquet(f"{small}/contract_fields.parquet"), 1)
+    with pytest.raises(FileNotFoundError):
+        P.stream_resume(file_stream(spark, small, msgs.schema, pattern="trip_messages.parquet"),
+                        contract, str(tmp_path / "l"), str(tmp_path / "q"), str(tmp_path / "ck"))
