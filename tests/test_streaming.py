@@ -170,3 +170,24 @@ def test_resume_needs_existing_progress(spark, small, tmp_path):
     with pytest.raises(FileNotFoundError):
         P.stream_resume(file_stream(spark, small, msgs.schema, pattern="trip_messages.parquet"),
                         contract, str(tmp_path / "l"), str(tmp_path / "q"), str(tmp_path / "ck"))
+
+
+def test_jdbc_batches_land_once(spark, small, tmp_path):
+    import uuid
+
+    from cabstar.sources import exports
+
+    msgs = spark.read.parquet(f"{small}/trip_messages.parquet")
+    contract = load_contract(spark.read.parquet(f"{small}/contract_fields.parquet"), 1)
+    url = f"jdbc:derby:memory:j{uuid.uuid4().hex[:8]};create=true"
+    q = str(tmp_path / "q")
+    P.land_batch_jdbc(msgs, 0, contract, url, "landed", q)
+    once = exports.read_jdbc(spark, url, "landed").count()
+    P.land_batch_jdbc(msgs, 0, contract, url, "landed", q)
+    assert exports.read_jdbc(spark, url, "landed").count() == once
+    # A batch that wrote its rows but failed before recording itself.
+    rows = [r.asDict() for r in exports.read_jdbc(spark, url, "landed").limit(5).collect()]
+    partial = spark.createDataFrame([{**r, P.BATCH_COLUMN: 1} for r in rows])
+    exports.write_jdbc(partial.select(*exports.read_jdbc(spark, url, "landed").columns), url, "landed")
+    P.land_batch_jdbc(msgs.limit(3), 1, contract, url, "landed", q)
+    assert exports.read_jdbc(spark, url, "landed").where(F.col(P.BATCH_COLUMN) == 1).count() <= 3
