@@ -185,9 +185,6 @@ def judge_frame(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
     later filter on ``reason`` below a generator it depends on, which would
     otherwise copy the parse into every reference.
     """
-    from cabstar.operators.partitioning import spread
-
-    df = spread(df)
     raw = F.col(raw_col)
     once = F.array(F.struct(F.from_json(raw, MEMBERS_TYPE).alias("__members")))
     parsed = df.select("*", F.inline(once))

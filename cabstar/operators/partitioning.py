@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` with at least ``min_partitions`` (default: the session's cores)
-    partitions; streaming DataFrames are returned unchanged."""
+    partitions; streaming DataFrames are returned unchanged.
+
+    Apply it to input as read (a scan, possibly filtered or projected): its
+    partition count then comes from the file listing without running a job.
+    A plan that already shuffles has enough partitions and must not be passed,
+    since asking it for its partitions would run its shuffle stages early.
+    """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism

@@ -96,6 +96,7 @@ def ingest_counts(pages: DataFrame, contract: Contract) -> DataFrame:
     counts are a partial aggregation joined back to one row per fetch.
     """
     judged = judge_frame(page_records(pages).select("fetch_id", "record"), "record", contract)
+    # page_records has spread the pages already.
     return counts_from_judged(fetch_summary(pages), judged)
 
 
