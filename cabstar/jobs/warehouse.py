@@ -100,7 +100,7 @@ def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = _trips(spark, data_dir)
     warehouse.write_dimensions(trips, root)
     dims = warehouse.read_dimensions(spark, root)
-    return revenue_report(trips, dims)
+    return revenue_report(trips, dims, warehouse.dimension_fits(spark, root))
 
 
 def star_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,6 +156,16 @@ def lookup_side_bytes(dim: DataFrame, key: str) -> int:
     return int(row["n"] or 0) * ROW_OVERHEAD_BYTES + int(row["b"] or 0)
 
 
+def lookup_size_metric(key: str):
+    """The bytes of a lookup side's key text, observed while writing it."""
+    return F.sum(F.octet_length(F.col(key).cast("string")))
+
+
+def lookup_size(rows: int, key_bytes: int) -> int:
+    """The size estimate of :func:`lookup_side_bytes` from observed figures."""
+    return int(rows or 0) * ROW_OVERHEAD_BYTES + int(key_bytes or 0)
+
+
 def fits_broadcast(dim: DataFrame, key: str,
                    budget_bytes: int = BROADCAST_BUDGET_BYTES) -> bool:
     """Whether a lookup side measured by :func:`lookup_side_bytes` fits the budget."""

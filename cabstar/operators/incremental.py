@@ -72,11 +72,13 @@ def upsert(target_rows: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(delta)
 
 
-def incremental_upsert(delta: DataFrame, target: str, key: str, ts: str) -> dict:
-    """Replace the target with its upsert by ``delta``, written as one new version."""
+def incremental_upsert(delta: DataFrame, target: str, key: str, ts: str,
+                       metrics: dict | None = None) -> dict:
+    """Replace the target with its upsert by ``delta``, written as one new
+    version; ``metrics`` are observed over the new content while writing."""
     spark = delta.sparkSession
     if tables.table_exists(spark, target):
         merged = upsert(tables.read_table(spark, target), delta, key)
     else:
         merged = delta
-    return tables.replace_table(merged, target, mark_col=ts, keep_mark=True)
+    return tables.replace_table(merged, target, mark_col=ts, keep_mark=True, metrics=metrics)

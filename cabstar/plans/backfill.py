@@ -33,9 +33,10 @@ def replay_daily_loads(trips: DataFrame, root: str) -> list[tuple]:
     spark = trips.sparkSession
     warehouse.write_dimensions(trips, root)
     dims = warehouse.read_dimensions(spark, root)
+    fits = warehouse.dimension_fits(spark, root)
     staged_path = warehouse.table(root, "_staging/fact_by_load_day")
     fact_rows = build_fact(trips.withColumn(LOAD_DAY, epoch_day("extracted_ts")), dims,
-                           carry=[LOAD_DAY])
+                           broadcast=fits, carry=[LOAD_DAY])
     tables.replace_table(fact_rows, staged_path, partition_by=[LOAD_DAY])
     staged = tables.read_table(spark, staged_path)
     offered = {r[LOAD_DAY]: int(r["n"]) for r in

@@ -40,10 +40,11 @@ def star_report(fact: DataFrame, joins: list[tuple[DataFrame, str, list[str], st
     return df.groupBy(*by).agg(*measures)
 
 
-def revenue_by_payment_type(trips: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def revenue_by_payment_type(trips: DataFrame, dims: dict[str, DataFrame],
+                            broadcast: dict[str, bool] | None = None) -> DataFrame:
     """Trips and revenue (whole cents) per payment type: the fact joined to the
     payment-type dimension on its surrogate key."""
-    fact = build_fact(trips, dims)
+    fact = build_fact(trips, dims, broadcast=broadcast)
     return star_report(
         fact, [(dims["dim_payment_types"], "payment_type_sk", ["payment_type"], None, "")],
         ["payment_type"],

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from cabstar.operators import incremental
 from cabstar.operators.partitioning import spread
-from cabstar.operators.dimensional import (build_dimensions_from_members, coded_member_times,
-                                           decode_member_times, odd_member_times)
+from cabstar.operators.dimensional import (BROADCAST_BUDGET_BYTES, build_dimensions_from_members,
+                                           coded_member_times, decode_member_times,
+                                           lookup_side_bytes, lookup_size, lookup_size_metric,
+                                           odd_member_times)
 from cabstar.operators.quality import (Check, check_accepted_values, check_not_null,
                                        check_relationships, check_unique, run_checks)
 from cabstar.plans.models import (DIMENSIONS, build_documents, build_fact)
@@ -68,12 +70,40 @@ def write_dimensions(trips: DataFrame, root: str, specs=None) -> dict[str, int]:
     types = {f.name: f.dataType for f in trips.schema.fields}
     members = _stage_members(trips, root, specs)
     dims = build_dimensions_from_members(members, specs, types)
+    by_name = {s.name: s for s in specs}
     stats = run_concurrently([
-        (lambda n=name, d=dim: tables.replace_table(d, table(root, n), mark_col="last_trip_ts"))
+        (lambda n=name, d=dim: _write_dimension(d, root, by_name[n]))
         for name, dim in dims.items()])
     return {name: int(s["rows"]) for name, s in zip(dims, stats)}
 
 
+def _write_dimension(dim: DataFrame, root: str, spec, upsert_key: str | None = None) -> dict:
+    """Write (or upsert) one dimension, recording its lookup size as observed
+    during the write, so loads decide on broadcasting without measuring."""
+    path = table(root, spec.name)
+    metrics = {"key_bytes": lookup_size_metric(spec.key)}
+    if upsert_key:
+        stats = incremental.incremental_upsert(dim, path, upsert_key, "last_trip_ts", metrics)
+    else:
+        stats = tables.replace_table(dim, path, mark_col="last_trip_ts", metrics=metrics)
+    tables.record_stat(dim.sparkSession, path, "lookup_bytes",
+                       lookup_size(stats["rows"], stats.get("key_bytes")))
+    return stats
+
+
+def dimension_fits(spark: SparkSession, root: str) -> dict[str, bool]:
+    """Which dimensions fit the broadcast budget, from the sizes recorded when
+    they were written (measured only for a dimension without a record)."""
+    fits = {}
+    for spec in DIMENSIONS:
+        path = table(root, spec.name)
+        recorded = tables.read_stat(spark, path, "lookup_bytes")
+        size = (int(recorded) if recorded is not None
+                else lookup_side_bytes(tables.read_table(spark, path), spec.key))
+        fits[spec.name] = size <= BROADCAST_BUDGET_BYTES
+    return fits
+
+
 def read_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {d.name: tables.read_table(spark, table(root, d.name)) for d in DIMENSIONS}
 
@@ -81,7 +111,7 @@ def read_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def write_fact(trips: DataFrame, root: str, inserted_at: dt.datetime | None = None,
                append: bool = False) -> int:
     dims = read_dimensions(trips.sparkSession, root)
-    fact = build_fact(trips, dims, inserted_at)
+    fact = build_fact(trips, dims, inserted_at, broadcast=dimension_fits(trips.sparkSession, root))
     if append:
         stats = tables.append_table(fact, table(root, FACT), mark_col=TS)
     else:
@@ -130,15 +160,15 @@ def refresh(trips: DataFrame, root: str, inserted_at: dt.datetime | None = None)
     types = {f.name: f.dataType for f in trips.schema.fields}
     members = _stage_members(delta, table(root, "_staging/delta_members"), DIMENSIONS)
     dim_deltas = build_dimensions_from_members(members, DIMENSIONS, types)
-    jobs = [(lambda s=spec: incremental.incremental_upsert(
-                dim_deltas[s.name], table(root, s.name), s.key, "last_trip_ts"))
+    jobs = [(lambda s=spec: _write_dimension(dim_deltas[s.name], root, s, upsert_key=s.key))
             for spec in DIMENSIONS]
     jobs.append(lambda: incremental.incremental_upsert(
         build_documents(spread(delta)), table(root, DOCUMENTS), "trip_id", TS))
     run_concurrently(jobs)
     dims = read_dimensions(spark, root)
-    appended = tables.append_table(build_fact(delta, dims, inserted_at), table(root, FACT),
-                                   mark_col=TS)
+    appended = tables.append_table(
+        build_fact(delta, dims, inserted_at, broadcast=dimension_fits(spark, root)),
+        table(root, FACT), mark_col=TS)
     return {"mark": mark, "delta_rows": int(appended["rows"])}
 
 

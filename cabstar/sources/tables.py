@@ -81,13 +81,17 @@ def read_table(spark: SparkSession, table: str, merge_schema: bool = False) -> D
 
 
 def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
-           partition_by: list[str] | None, observe_sum: str | None = None) -> dict:
+           partition_by: list[str] | None, observe_sum: str | None = None,
+           metrics: dict | None = None) -> dict:
     obs = Observation()
+    extra = metrics
     metrics = [F.count(F.lit(1)).alias("rows")]
     if mark_col:
         metrics.append(F.max(F.col(mark_col)).alias("mark"))
     if observe_sum:
         metrics.append(F.sum(F.col(observe_sum)).alias(f"sum_{observe_sum}"))
+    for name, column in (extra or {}).items():
+        metrics.append(column.alias(name))
     observed = df.observe(obs, *metrics)
     writer = observed.write.mode(mode)
     if partition_by:
@@ -96,8 +100,8 @@ def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
     return obs.get
 
 
-def _mark_files(spark: SparkSession, table: str) -> list[tuple[int, object]]:
-    fs, p = _fs(spark, f"{table}/{MARKS}")
+def _mark_files(spark: SparkSession, table: str, folder: str = MARKS) -> list[tuple[int, object]]:
+    fs, p = _fs(spark, f"{table}/{folder}")
     if not fs.exists(p):
         return []
     found = []
@@ -108,17 +112,18 @@ def _mark_files(spark: SparkSession, table: str) -> list[tuple[int, object]]:
     return sorted(found, key=lambda t: t[0])
 
 
-def _record_mark(spark: SparkSession, table: str, mark, keep_previous: bool) -> None:
+def _record_mark(spark: SparkSession, table: str, mark, keep_previous: bool,
+                 folder: str = MARKS) -> None:
     """Record a new mark as the next numbered file; files are never rewritten."""
-    previous = read_mark(spark, table) if keep_previous else None
+    previous = read_mark(spark, table, folder) if keep_previous else None
     values = [str(m) for m in (previous, mark) if m is not None]
-    files = _mark_files(spark, table)
+    files = _mark_files(spark, table, folder)
     if not values and not files:
         return
     # "=" prefixes a mark; an empty file records that the table has none.
     text = ("=" + max(values)) if values else ""
     seq = files[-1][0] + 1 if files else 1
-    fs, p = _fs(spark, f"{table}/{MARKS}/mark-{seq:020d}.txt")
+    fs, p = _fs(spark, f"{table}/{folder}/mark-{seq:020d}.txt")
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -165,7 +170,7 @@ def append_evolving(df: DataFrame, table: str, mark_col: str | None = None) -> d
 
 def replace_table(df: DataFrame, table: str, mark_col: str | None = None,
                   partition_by: list[str] | None = None, keep_mark: bool = False,
-                  observe_sum: str | None = None) -> dict:
+                  observe_sum: str | None = None, metrics: dict | None = None) -> dict:
     """Write ``df`` as the table's next version in one job, then make it current.
 
     ``df`` may read the current version: the new rows go to a new folder.
@@ -177,7 +182,7 @@ def replace_table(df: DataFrame, table: str, mark_col: str | None = None,
     versions = _versions(spark, table)
     version = (versions[-1] + 1) if versions else 1
     stats = _write(df, _version_path(table, version), "overwrite", mark_col, partition_by,
-                   observe_sum)
+                   observe_sum, metrics)
     if mark_col:
         _record_mark(spark, table, stats.get("mark"), keep_previous=keep_mark)
     return stats
@@ -188,12 +193,23 @@ def record_mark(spark: SparkSession, table: str, mark: str) -> None:
     _record_mark(spark, table, mark, keep_previous=False)
 
 
-def read_mark(spark: SparkSession, table: str):
+def record_stat(spark: SparkSession, table: str, name: str, value) -> None:
+    """Record a measured statistic of the table's current content (for
+    example a lookup side's size), replacing the previous value."""
+    _record_mark(spark, table, str(value), keep_previous=False, folder=f"_stats_{name}")
+
+
+def read_stat(spark: SparkSession, table: str, name: str):
+    """A statistic recorded by :func:`record_stat` (text), or None."""
+    return read_mark(spark, table, f"_stats_{name}")
+
+
+def read_mark(spark: SparkSession, table: str, folder: str = MARKS):
     """The table's recorded high-water mark (text), or None when none is recorded.
 
     Reads one small file through the FileSystem API; no Spark job runs.
     """
-    files = _mark_files(spark, table)
+    files = _mark_files(spark, table, folder)
     if not files:
         return None
     fs, _ = _fs(spark, table)
