@@ -21,11 +21,21 @@ class Check:
 
     ``error_above``/``warn_above``: a failure count above the threshold gives
     that status (``None`` disables it).  By default any failure is an error.
+    ``weight`` names a column of ``failing`` holding how many failures each of
+    its rows stands for (failing rows grouped by key); without it every row
+    is one failure.
     """
     name: str
     failing: DataFrame
     warn_above: int | None = None
     error_above: int | None = 0
+    weight: str | None = None
+
+    def failures(self):
+        """The failure count as an aggregate expression over ``failing``."""
+        if self.weight:
+            return F.coalesce(F.sum(self.weight), F.lit(0)).cast("bigint")
+        return F.count(F.lit(1))
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -51,13 +61,18 @@ def check_accepted_values(df: DataFrame, col: str, values: list) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """One failure per child row whose non-NULL key has no parent row.
+    """Child keys without a parent row, with the number of child rows carrying
+    each (``n_records``): one failure per such child row.
 
-    A left anti join; the planner broadcasts a small parent side.
+    Child keys are counted first (partial aggregation before the shuffle), so
+    the anti join moves one row per distinct key and task instead of every
+    child row; the planner broadcasts a small parent side.  Use the result as
+    a :class:`Check` with ``weight="n_records"``.
     """
     keys = parent.select(F.col(pk).alias("__pk"))
-    return (child.where(F.col(fk).isNotNull())
-            .join(keys, F.col(fk) == F.col("__pk"), "left_anti"))
+    counted = (child.where(F.col(fk).isNotNull())
+               .groupBy(fk).agg(F.count(F.lit(1)).alias("n_records")))
+    return counted.join(keys, F.col(fk) == F.col("__pk"), "left_anti")
 
 
 def grade(failures: int, warn_above: int | None, error_above: int | None) -> str:
@@ -105,7 +120,7 @@ def run_checks(spark: SparkSession, checks: list[Check],
     one job counts every check.
     """
     if failures_folder is None:
-        counts = [c.failing.agg(F.count(F.lit(1)).alias("failures"))
+        counts = [c.failing.agg(c.failures().alias("failures"))
                   .select(F.lit(c.name).alias("check_name"), "failures",
                           F.lit(c.warn_above).cast("bigint").alias("warn_above"),
                           F.lit(c.error_above).cast("bigint").alias("error_above"))
@@ -121,7 +136,7 @@ def run_checks(spark: SparkSession, checks: list[Check],
 
         def keep_failures(c: Check) -> int:
             obs = Observation()
-            (c.failing.observe(obs, F.count(F.lit(1)).alias("n"))
+            (c.failing.observe(obs, c.failures().alias("n"))
              .write.mode("overwrite").parquet(f"{failures_folder}/{c.name}"))
             return int(obs.get["n"])
 

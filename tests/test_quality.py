@@ -26,7 +26,10 @@ def test_accepted_values_exact(spark):
 def test_relationships(spark):
     child = spark.createDataFrame([("k",), ("x",), ("x",), (None,)], "fk string")
     parent = spark.createDataFrame([("k",)], "pk string")
-    assert check_relationships(child, "fk", parent, "pk").count() == 2
+    failing = check_relationships(child, "fk", parent, "pk")
+    assert [(r.fk, r.n_records) for r in failing.collect()] == [("x", 2)]
+    out = run_checks(spark, [Check("rel", failing, weight="n_records")]).first()
+    assert (out.failures, out.status) == (2, "error")
 
 
 @pytest.mark.parametrize("n,status", [(10, "pass"), (11, "warn"), (60000, "warn"),

@@ -14,6 +14,7 @@ from cabstar.plans import messages as MS
 from cabstar.plans import models as MD
 from cabstar.plans import reports as RS
 from cabstar.plans import star as ST
+from cabstar.plans import warehouse as WH
 from conftest import assert_same_rows, duck
 
 CASES = [
@@ -24,6 +25,7 @@ CASES = [
     (W.dim_census_tracts, MD.DIM_CENSUS_TRACTS_SQL),
     (W.dim_community_area, MD.DIM_COMMUNITY_AREA_SQL),
     (W.catch_up_daily_loads, W.CATCH_UP_DAILY_LOADS_SQL),
+    (W.run_data_tests, WH.RUN_DATA_TESTS_SQL),
     (R.trips_by_company_day, RS.TRIPS_BY_COMPANY_DAY_SQL),
     (R.fare_percentiles_by_area, RS.FARE_PERCENTILES_BY_AREA_SQL),
     (R.hourly_pickups_by_area, RS.HOURLY_PICKUPS_BY_AREA_SQL),
@@ -71,7 +73,7 @@ def test_matches_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small).toPandas(), duck(small, sql))
 
 
-ODD_CASES = CASES[:8] + CASES[21:29] + CASES[30:32]
+ODD_CASES = CASES[:9] + CASES[22:30] + CASES[31:33]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
