@@ -15,7 +15,7 @@ from cabstar.plans import models as MD
 from cabstar.plans import reports as RS
 from cabstar.plans import star as ST
 from cabstar.plans import warehouse as WH
-from conftest import assert_same_rows, duck
+from sql_compare import assert_same_rows, duck
 
 CASES = [
     (W.revenue_by_payment_type, ST.REVENUE_BY_PAYMENT_TYPE_SQL),
