@@ -12,7 +12,8 @@ Each write can record a high-water mark (the greatest value of a text time
 column it holds, compared as text) as the next numbered file in ``_marks``.
 Incremental loads read the mark from there in constant time instead of
 scanning the whole target; a table written without marks falls back to one
-aggregation over its rows.
+aggregation over its rows.  Other figures measured while writing (such as a
+lookup side's size) are recorded the same way under ``_stats_<name>``.
 
 Paths go through Hadoop's FileSystem API, so local folders and cluster
 storage work alike.
@@ -84,15 +85,14 @@ def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
            partition_by: list[str] | None, observe_sum: str | None = None,
            metrics: dict | None = None) -> dict:
     obs = Observation()
-    extra = metrics
-    metrics = [F.count(F.lit(1)).alias("rows")]
+    observed_metrics = [F.count(F.lit(1)).alias("rows")]
     if mark_col:
-        metrics.append(F.max(F.col(mark_col)).alias("mark"))
+        observed_metrics.append(F.max(F.col(mark_col)).alias("mark"))
     if observe_sum:
-        metrics.append(F.sum(F.col(observe_sum)).alias(f"sum_{observe_sum}"))
-    for name, column in (extra or {}).items():
-        metrics.append(column.alias(name))
-    observed = df.observe(obs, *metrics)
+        observed_metrics.append(F.sum(F.col(observe_sum)).alias(f"sum_{observe_sum}"))
+    for name, column in (metrics or {}).items():
+        observed_metrics.append(column.alias(name))
+    observed = df.observe(obs, *observed_metrics)
     writer = observed.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
