@@ -24,6 +24,11 @@ from cabstar.streaming.runner import (close_time_windows, final_watermark, open_
 from cabstar.streaming.sources import file_stream
 
 
+# Files per micro-batch: bounds what one batch holds (and persists) when a
+# replay finds a large backlog of arriving files.
+MAX_FILES_PER_BATCH = 1000
+
+
 def _contract(spark: SparkSession, data_dir: str, version: int = 1):
     return load_contract(read_input(spark, data_dir, CONTRACT_FIELDS), version)
 
@@ -31,13 +36,15 @@ def _contract(spark: SparkSession, data_dir: str, version: int = 1):
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw record stream: message files arriving in ``data_dir``."""
     schema = read_input(spark, data_dir, TRIP_MESSAGES).schema
-    return file_stream(spark, data_dir, schema, pattern=f"{TRIP_MESSAGES}.parquet")
+    return file_stream(spark, data_dir, schema, pattern=f"{TRIP_MESSAGES}.parquet",
+                       max_files=MAX_FILES_PER_BATCH)
 
 
 def landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed trip rows as a stream of arriving files."""
     schema = read_input(spark, data_dir, TRIPS_LANDED).schema
-    return file_stream(spark, data_dir, schema, pattern=f"{TRIPS_LANDED}.parquet")
+    return file_stream(spark, data_dir, schema, pattern=f"{TRIPS_LANDED}.parquet",
+                       max_files=MAX_FILES_PER_BATCH)
 
 
 def ingest_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
