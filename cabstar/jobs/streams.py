@@ -24,6 +24,8 @@ from cabstar.streaming.runner import (close_time_windows, final_watermark, open_
 from cabstar.streaming.sources import file_stream
 
 
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 # Files per micro-batch: bounds what one batch holds (and persists) when a
 # replay finds a large backlog of arriving files.
 MAX_FILES_PER_BATCH = 1000
@@ -140,7 +142,17 @@ def taxi_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "taxi_shift_sessions")
     checkpoint = f"{root}/_checkpoints/shifts"
     starts = P.trip_starts(landed_stream(spark, data_dir)).withWatermark("start", "1 day")
-    run_available(P.shape_shifts(P.shift_sessions(starts)), checkpoint, f"{root}/emitted")
+    # Merge each task's sessions before the shuffle, so a very busy taxi sends
+    # a few merged sessions instead of all its rows to one state partition.
+    previous = spark.conf.get(LOCAL_SESSION_MERGE, None)
+    spark.conf.set(LOCAL_SESSION_MERGE, "true")
+    try:
+        run_available(P.shape_shifts(P.shift_sessions(starts)), checkpoint, f"{root}/emitted")
+    finally:
+        if previous is None:
+            spark.conf.unset(LOCAL_SESSION_MERGE)
+        else:
+            spark.conf.set(LOCAL_SESSION_MERGE, previous)
     emitted = spark.read.parquet(f"{root}/emitted")
     still_open = open_sessions(spark, checkpoint).toDF("taxi_id", "s", "trips")
     closed = emitted.unionByName(P.shape_shifts(still_open))
