@@ -165,3 +165,15 @@ def cap_extract(pages: DataFrame, total: int = EXTRACT_CAP) -> DataFrame:
                     F.posexplode(array_elements(F.col("body"))).alias("position", "record"))
             .where(F.col("before") + F.col("position") < total)
             .select("run_id", "page_no", F.col("position").cast("int"), "record"))
+
+
+PAGES_TO_REFETCH_SQL = """
+SELECT run_id, page_no, attempts, last_status FROM (
+  SELECT run_id, page_no, count(*) OVER (PARTITION BY run_id, page_no) AS attempts,
+         http_status AS last_status, body,
+         row_number() OVER (PARTITION BY run_id, page_no ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM api_pages)
+WHERE rn = 1
+  AND (last_status <> 200 OR body IS NULL OR NOT coalesce(json_valid(body), false)
+       OR json_type(body) <> 'ARRAY')
+"""

@@ -11,6 +11,7 @@ from cabstar.jobs import streams as S
 from cabstar.jobs import warehouse as W
 from cabstar.plans import attachments as AT
 from cabstar.plans import messages as MS
+from cabstar.plans import pages as PG
 from cabstar.plans import models as MD
 from cabstar.plans import reports as RS
 from cabstar.plans import star as ST
@@ -50,6 +51,7 @@ CASES = [
     (R.sentinel_profile, RS.SENTINEL_PROFILE_SQL),
     (I.partition_offset_gaps, MS.PARTITION_OFFSET_GAPS_SQL),
     (I.unknown_field_report, MS.UNKNOWN_FIELD_REPORT_SQL),
+    (I.pages_to_refetch, PG.PAGES_TO_REFETCH_SQL),
     (I.stream_landing_reconciliation, MS.STREAM_LANDING_RECONCILIATION_SQL),
     (X.attachment_stats_by_kind, AT.ATTACHMENT_STATS_BY_KIND_SQL),
     (X.export_table_csv, X.EXPORT_TABLE_CSV_SQL),
@@ -73,7 +75,15 @@ def test_matches_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small).toPandas(), duck(small, sql))
 
 
-ODD_CASES = CASES[:9] + CASES[22:30] + CASES[31:33]
+# The queries run again on the copy with NULLs, repeated rows and repeated keys.
+ODD_NAMES = {"revenue_by_payment_type", "dim_taxi", "dim_company", "dim_payment_types",
+             "dim_census_tracts", "dim_community_area", "catch_up_daily_loads", "run_data_tests",
+             "trips_by_company_day", "duplicate_trip_report", "company_name_variants",
+             "area_dimension_named", "late_arrival_report", "taxi_idle_gaps",
+             "document_field_counts", "latest_trip_versions", "sentinel_profile",
+             "unknown_field_report", "pages_to_refetch", "stream_landing_reconciliation",
+             "partition_offset_gaps", "taxi_shift_sessions", "stream_trips_per_window"}
+ODD_CASES = [c for c in CASES if c[0].__name__ in ODD_NAMES]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
