@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from cabstar.functions.contract import load_contract
 from cabstar.plans import pages as P
 
@@ -95,3 +97,69 @@ def test_paged_source_marks_unreadable_pages(spark, tmp_path):
     (tmp_path / "page-0.json").write_text('[{"trip_id": ')  # made-up truncated page
     rows = read_paged(spark, f"files:{tmp_path}", page_size=10, total=10).collect()
     assert [(r.page_no, r.fetch_ok) for r in rows] == [(0, False)]
+
+
+def python_pages(spark, folder):
+    return [r.asDict() for r in spark.read.parquet(f"{folder}/api_pages.parquet").collect()]
+
+
+def parse_array(body):
+    if body is None:
+        return None
+    try:
+        items = json.loads(body)
+    except ValueError:
+        return None
+    return items if isinstance(items, list) else None
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_records_and_counts_match_python(spark, folder, request):
+    from test_contract import python_reason
+
+    path = request.getfixturevalue(folder)
+    contract = load_contract(spark.read.parquet(f"{path}/contract_fields.parquet"), 1)
+    pages = python_pages(spark, path)
+    want_records = sorted((p["fetch_id"], i, json.dumps(e, sort_keys=True))
+                          for p in pages if p["http_status"] == 200
+                          for i, e in enumerate(parse_array(p["body"]) or []))
+    got = sorted((r.fetch_id, r.position, json.dumps(json.loads(r.record), sort_keys=True))
+                 for r in P.page_records(spark.read.parquet(f"{path}/api_pages.parquet")).collect())
+    assert got == want_records
+    want_counts = {}
+    for p in pages:
+        if p["http_status"] != 200:
+            continue
+        items = parse_array(p["body"])
+        rejected = sum(python_reason(json.dumps(e), contract) is not None for e in items or [])
+        n = len(items or [])
+        want_counts[p["fetch_id"]] = (n, n - rejected, rejected, items is None)
+    out = P.ingest_counts(spark.read.parquet(f"{path}/api_pages.parquet"), contract).collect()
+    assert {r.fetch_id: (r.records, r.valid, r.rejected, r.malformed_page) for r in out} == want_counts
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_cap_extract_matches_python(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    pages = python_pages(spark, path)
+    want = []
+    for run in {p["run_id"] for p in pages}:
+        last = {}
+        for p in sorted((p for p in pages if p["run_id"] == run),
+                        key=lambda p: (p["fetched_at"], p["fetch_id"])):
+            last[p["page_no"]] = p
+        taken, page_no = 0, 0
+        while page_no in last and taken < 100000:
+            p = last[page_no]
+            items = parse_array(p["body"]) if p["http_status"] == 200 else None
+            if not items:
+                break
+            for i, e in enumerate(items):
+                if taken >= 100000:
+                    break
+                want.append((run, page_no, i, json.dumps(e, sort_keys=True)))
+                taken += 1
+            page_no += 1
+    got = [(r.run_id, r.page_no, r.position, json.dumps(json.loads(r.record), sort_keys=True))
+           for r in P.cap_extract(spark.read.parquet(f"{path}/api_pages.parquet")).collect()]
+    assert sorted(got) == sorted(want)
