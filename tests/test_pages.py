@@ -163,3 +163,21 @@ def test_cap_extract_matches_python(spark, folder, request):
     got = [(r.run_id, r.page_no, r.position, json.dumps(json.loads(r.record), sort_keys=True))
            for r in P.cap_extract(spark.read.parquet(f"{path}/api_pages.parquet")).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_ingest_lands_exactly_the_valid_records(spark, small):
+    import struct
+
+    from cabstar.jobs.ingest import ingest_api_pages
+    from test_contract import python_reason
+
+    contract = load_contract(spark.read.parquet(f"{small}/contract_fields.parquet"), 1)
+    want = []
+    for p in python_pages(spark, small):
+        if p["http_status"] == 200:
+            for e in parse_array(p["body"]) or []:
+                if python_reason(json.dumps(e), contract) is None:
+                    fare = struct.unpack("f", struct.pack("f", float(e.get("fare", 0))))[0]
+                    want.append((e["trip_id"], e["taxi_id"], fare))
+    got = [(r.trip_id, r.taxi_id, r.fare) for r in ingest_api_pages(spark, small).collect()]
+    assert sorted(got) == sorted(want)
