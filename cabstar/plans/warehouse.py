@@ -172,6 +172,24 @@ def refresh(trips: DataFrame, root: str, inserted_at: dt.datetime | None = None)
     return {"mark": mark, "delta_rows": int(appended["rows"])}
 
 
+def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A model of the warehouse under ``root`` by name (current version)."""
+    return tables.read_table(spark, table(root, name))
+
+
+def register_warehouse(spark: SparkSession, root: str, landed: DataFrame | None = None) -> list[str]:
+    """Make the landing table and every built model visible to SQL under its
+    own name; returns the names registered."""
+    from cabstar.plans.adhoc import register_tables
+
+    views = {name: scan_table(spark, root, name) for name in TABLE_ORDER
+             if tables.table_exists(spark, table(root, name))}
+    if landed is not None:
+        views["trips_landed"] = landed
+    register_tables(spark, views)
+    return sorted(views)
+
+
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every model table, one row per table."""
     parts = [tables.read_table(spark, table(root, name))

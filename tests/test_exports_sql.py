@@ -62,3 +62,18 @@ def test_preview_applies_its_limit_even_with_limit_named_columns(spark):
     assert preview(spark, "select speed_limit from r order by speed_limit").count() == 7
     assert preview(spark, "select * from r limit 3").count() == 3
     assert preview(spark, "select * from r", n=None).count() == 20
+
+
+def test_sql_sees_the_landing_table_and_models(spark, small, tmp_path):
+    from cabstar.plans import warehouse
+
+    landed = spark.read.parquet(f"{small}/trips_landed.parquet")
+    root = str(tmp_path / "wh")
+    warehouse.build_full(landed, root)
+    names = warehouse.register_warehouse(spark, root, landed)
+    assert set(names) == set(warehouse.TABLE_ORDER) | {"trips_landed"}
+    out = run_sql(spark, """SELECT d.payment_type, count(*) AS trips
+                            FROM fact_taxi_rides f JOIN dim_payment_types d USING (payment_type_sk)
+                            GROUP BY d.payment_type;""")
+    direct = landed.groupBy("payment_type").count()
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in direct.collect())
