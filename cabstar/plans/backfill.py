@@ -46,8 +46,7 @@ def replay_daily_loads(trips: DataFrame, root: str) -> list[tuple]:
     for load_day in sorted(offered):
         mark = high_water_mark(spark, fact_path, warehouse.TS)
         rows = staged.where(F.col(LOAD_DAY) == F.lit(load_day)).drop(LOAD_DAY)
-        stats = tables.append_table(filter_new_rows(rows, warehouse.TS, mark), fact_path,
-                                    mark_col=warehouse.TS)
+        stats = warehouse.append_fact(filter_new_rows(rows, warehouse.TS, mark), root)
         results.append((load_day, offered[load_day], int(stats["rows"]),
                         tables.read_mark(spark, fact_path)))
     return results

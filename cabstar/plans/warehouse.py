@@ -33,6 +33,22 @@ DOCUMENTS = "trip_documents"
 TABLE_ORDER = [d.name for d in DIMENSIONS] + [FACT, DOCUMENTS]
 TS = "trip_start_timestamp"
 
+# The fact is stored partitioned by trip month ('yyyy-MM' of the start), so
+# date-bounded reads prune partitions and appends touch recent months only.
+# The column is layout, not part of the fact's published columns.
+FACT_PARTITION = "trip_month"
+
+
+def with_fact_partition(fact: DataFrame) -> DataFrame:
+    return fact.withColumn(FACT_PARTITION, F.substring(F.col(TS), 1, 7))
+
+
+def append_fact(fact: DataFrame, root: str) -> dict:
+    """Append fact rows in one job, advancing the fact's mark."""
+    return tables.append_table(with_fact_partition(fact), table(root, FACT), mark_col=TS,
+                               partition_by=[FACT_PARTITION])
+
+
 # Grading of the duplicate-trip check: a few re-landed trips only warn.
 UNIQUE_TRIP_WARN_ABOVE = 10
 UNIQUE_TRIP_ERROR_ABOVE = 60000
@@ -113,9 +129,10 @@ def write_fact(trips: DataFrame, root: str, inserted_at: dt.datetime | None = No
     dims = read_dimensions(trips.sparkSession, root)
     fact = build_fact(trips, dims, inserted_at, broadcast=dimension_fits(trips.sparkSession, root))
     if append:
-        stats = tables.append_table(fact, table(root, FACT), mark_col=TS)
+        stats = append_fact(fact, root)
     else:
-        stats = tables.replace_table(fact, table(root, FACT), mark_col=TS)
+        stats = tables.replace_table(with_fact_partition(fact), table(root, FACT), mark_col=TS,
+                                     partition_by=[FACT_PARTITION])
     return int(stats["rows"])
 
 
@@ -166,9 +183,8 @@ def refresh(trips: DataFrame, root: str, inserted_at: dt.datetime | None = None)
         build_documents(spread(delta)), table(root, DOCUMENTS), "trip_id", TS))
     run_concurrently(jobs)
     dims = read_dimensions(spark, root)
-    appended = tables.append_table(
-        build_fact(delta, dims, inserted_at, broadcast=dimension_fits(spark, root)),
-        table(root, FACT), mark_col=TS)
+    appended = append_fact(
+        build_fact(delta, dims, inserted_at, broadcast=dimension_fits(spark, root)), root)
     return {"mark": mark, "delta_rows": int(appended["rows"])}
 
 

@@ -21,11 +21,18 @@ storage work alike.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "_v"
 MARKS = "_marks"
+# Each version stores its schema beside the data, so an empty version (a
+# partitioned write of no rows leaves no data file) still reads with its
+# columns, and files written before a column was added read NULL for it.
+SCHEMA_FILE = "_cabstar_schema.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,10 +84,40 @@ def read_table(spark: SparkSession, table: str, merge_schema: bool = False) -> D
     path = current_path(spark, table)
     if path is None:
         raise FileNotFoundError(f"no committed table at {table}")
+    stored = _read_text(spark, f"{path}/{SCHEMA_FILE}")
+    if stored is not None:
+        return spark.read.schema(StructType.fromJson(json.loads(stored))).parquet(path)
     reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
     return reader.parquet(path)
 
 
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(
+            spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
            partition_by: list[str] | None, observe_sum: str | None = None,
            metrics: dict | None = None) -> dict:
@@ -97,7 +134,19 @@ def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return obs.get
+    stats = obs.get
+    _store_schema(df.sparkSession, path, df.schema)
+    return stats
+
+
+def _store_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Record the version's schema, widened by any columns it had before."""
+    previous = _read_text(spark, f"{path}/{SCHEMA_FILE}")
+    if previous is not None:
+        old = StructType.fromJson(json.loads(previous))
+        known = {f.name for f in old.fields}
+        schema = StructType(list(old.fields) + [f for f in schema.fields if f.name not in known])
+    _write_text(spark, f"{path}/{SCHEMA_FILE}", schema.json())
 
 
 def _mark_files(spark: SparkSession, table: str, folder: str = MARKS) -> list[tuple[int, object]]:
@@ -212,17 +261,5 @@ def read_mark(spark: SparkSession, table: str, folder: str = MARKS):
     files = _mark_files(spark, table, folder)
     if not files:
         return None
-    fs, _ = _fs(spark, table)
-    stream = fs.open(files[-1][1])
-    try:
-        reader = spark._jvm.java.io.BufferedReader(
-            spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        text = "\n".join(lines)
-        return text[1:] if text.startswith("=") else None
-    finally:
-        stream.close()
+    text = _read_text(spark, files[-1][1].toString())
+    return text[1:] if text is not None and text.startswith("=") else None
