@@ -39,15 +39,21 @@ def replay_daily_loads(trips: DataFrame, root: str) -> list[tuple]:
                            broadcast=fits, carry=[LOAD_DAY])
     tables.replace_table(fact_rows, staged_path, partition_by=[LOAD_DAY])
     staged = tables.read_table(spark, staged_path)
-    offered = {r[LOAD_DAY]: int(r["n"]) for r in
-               staged.groupBy(LOAD_DAY).agg(F.count(F.lit(1)).alias("n")).collect()}
+    days = {r[LOAD_DAY]: (int(r["n"]), r["top"]) for r in
+            staged.groupBy(LOAD_DAY).agg(F.count(F.lit(1)).alias("n"),
+                                         F.max(warehouse.TS).alias("top")).collect()}
     fact_path = warehouse.table(root, warehouse.FACT)
     results = []
-    for load_day in sorted(offered):
+    for load_day in sorted(days):
+        offered, top = days[load_day]
         mark = high_water_mark(spark, fact_path, warehouse.TS)
+        if mark is not None and (top is None or top <= mark):
+            # No row of this day starts after the mark: nothing to append.
+            results.append((load_day, offered, 0, mark))
+            continue
         rows = staged.where(F.col(LOAD_DAY) == F.lit(load_day)).drop(LOAD_DAY)
         stats = warehouse.append_fact(filter_new_rows(rows, warehouse.TS, mark), root)
-        results.append((load_day, offered[load_day], int(stats["rows"]),
+        results.append((load_day, offered, int(stats["rows"]),
                         tables.read_mark(spark, fact_path)))
     return results
 
