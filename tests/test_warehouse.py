@@ -67,3 +67,23 @@ def test_data_tests_on_a_full_build(spark, small):
     assert all(out[k] == (0, "pass") for k in out if k.startswith("rel_"))
     assert out["accepted_payment_types"][1] == "error"
     assert out["unique_trip_id"][1] in ("warn", "error")
+
+
+def test_star_report_reconciles_with_the_landing_table(spark, small):
+    from pyspark.sql import functions as F
+
+    from cabstar.functions.columns import cents
+
+    out = W.star_report(spark, small).agg(F.sum("trips"), F.sum("revenue_cents")).first()
+    landed = spark.read.parquet(f"{small}/trips_landed.parquet")
+    want = landed.agg(F.count(F.lit(1)), F.sum(cents("trip_total"))).first()
+    assert tuple(out) == tuple(want)
+
+
+def test_jdbc_stream_lands_what_the_file_stream_lands(spark, small):
+    from cabstar.jobs import streams
+
+    a = streams.ingest_trip_stream_jdbc(spark, small).drop("extracted_ts")
+    b = streams.ingest_trip_stream(spark, small).drop("extracted_ts")
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
