@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.plans import warehouse
 from cabstar.plans.models import DIMENSION_BY_NAME, DOCUMENT_COLUMNS, FACT_COLUMNS
+from cabstar.plans.backfill import replay_daily_loads
+from cabstar.plans.star import company_side_report
 from cabstar.plans.star import revenue_by_payment_type as revenue_report
 from cabstar.session import new_run_folder
 from cabstar.sources import tables
-from cabstar.sources.files import TRIPS_LANDED, read_input
+from cabstar.sources.files import COMMUNITY_AREAS, TRIPS_LANDED, read_input
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +109,6 @@ def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A star report: trips, revenue and miles per company and pickup-area side
     of the city, from the fact joined to its company and area dimensions and
     to the named community-area list."""
-    from cabstar.plans.star import company_side_report
-    from cabstar.sources.files import COMMUNITY_AREAS
-
     root = new_run_folder(spark, "star_report")
     trips = _trips(spark, data_dir)
     warehouse.write_dimensions(trips, root)
@@ -123,8 +122,6 @@ def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the fact by replaying landings one load day at a time with the
     strict high-water-mark rule; one row per day with what it appended."""
-    from cabstar.plans.backfill import replay_daily_loads
-
     root = new_run_folder(spark, "catch_up_daily_loads")
     rows = replay_daily_loads(_trips(spark, data_dir), root)
     return spark.createDataFrame(
