@@ -232,31 +232,52 @@ def warehouse_checks(trips: DataFrame, dims: dict[str, DataFrame], fact: DataFra
               check_accepted_values(dims["dim_payment_types"], "payment_type",
                                     ACCEPTED_PAYMENT_TYPES)),
     ]
-    rels = [("rel_taxi_sk", "taxi_sk", "dim_taxi", "taxi_sk"),
-            ("rel_pickup_census_tract_sk", "pickup_census_tract_sk", "dim_census_tracts",
-             "census_tract_sk"),
-            ("rel_dropoff_census_tract_sk", "dropoff_census_tract_sk", "dim_census_tracts",
-             "census_tract_sk"),
-            ("rel_pickup_community_area_sk", "pickup_community_area_sk", "dim_community_area",
-             "community_area_sk"),
-            ("rel_dropoff_community_area_sk", "dropoff_community_area_sk", "dim_community_area",
-             "community_area_sk"),
-            ("rel_company_sk", "company_sk", "dim_company", "company_sk"),
-            ("rel_payment_type_sk", "payment_type_sk", "dim_payment_types", "payment_type_sk")]
-    for name, fk, dim, pk in rels:
+    for name, fk, dim, pk in RELATIONSHIPS:
         checks.append(Check(name, check_relationships(fact.select(fk), fk, dims[dim], pk),
                             weight="n_records"))
     return checks
 
 
+# The fact's foreign keys: (check name, fact column, dimension, dimension key).
+RELATIONSHIPS = [
+    ("rel_taxi_sk", "taxi_sk", "dim_taxi", "taxi_sk"),
+    ("rel_pickup_census_tract_sk", "pickup_census_tract_sk", "dim_census_tracts",
+     "census_tract_sk"),
+    ("rel_dropoff_census_tract_sk", "dropoff_census_tract_sk", "dim_census_tracts",
+     "census_tract_sk"),
+    ("rel_pickup_community_area_sk", "pickup_community_area_sk", "dim_community_area",
+     "community_area_sk"),
+    ("rel_dropoff_community_area_sk", "dropoff_community_area_sk", "dim_community_area",
+     "community_area_sk"),
+    ("rel_company_sk", "company_sk", "dim_company", "company_sk"),
+    ("rel_payment_type_sk", "payment_type_sk", "dim_payment_types", "payment_type_sk"),
+]
+RELATIONSHIP_KEYS = {name: fk for name, fk, _, _ in RELATIONSHIPS}
+
+
 def run_data_tests(trips: DataFrame, root: str) -> DataFrame:
     """Run the data tests against the built warehouse; failing rows are kept
-    under ``<root>/_test_failures/<check>``."""
+    under ``<root>/_test_failures/<check>``.
+
+    Relationship checks keep their failing keys with row counts, and the fact
+    rows carrying those keys under ``<check>_rows``: a semi join on the
+    failing keys, broadcast only when that key set fits the budget.
+    """
     spark = trips.sparkSession
     dims = read_dimensions(spark, root)
     fact = tables.read_table(spark, table(root, FACT))
-    return run_checks(spark, warehouse_checks(trips, dims, fact),
-                      failures_folder=table(root, "_test_failures"))
+    folder = table(root, "_test_failures")
+    results = run_checks(spark, warehouse_checks(trips, dims, fact), failures_folder=folder)
+    failed = {r.check_name for r in results.collect() if r.failures > 0}
+    for name, fk in RELATIONSHIP_KEYS.items():
+        if name not in failed:
+            continue
+        keys = spark.read.parquet(f"{folder}/{name}").select(fk)
+        if lookup_side_bytes(keys, fk) <= BROADCAST_BUDGET_BYTES:
+            keys = F.broadcast(keys)
+        (fact.drop(FACT_PARTITION).join(keys, fk, "left_semi")
+         .write.mode("overwrite").parquet(f"{folder}/{name}_rows"))
+    return results
 
 
 # The data tests of a full build, for DuckDB over the landing table by name.

@@ -87,3 +87,22 @@ def test_jdbc_stream_lands_what_the_file_stream_lands(spark, small):
     b = streams.ingest_trip_stream(spark, small).drop("extracted_ts")
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_relationship_failures_keep_the_fact_rows(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cabstar.plans import warehouse
+    from cabstar.sources import tables
+
+    landed = spark.read.parquet(f"{small}/trips_landed.parquet")
+    root = str(tmp_path / "wh")
+    warehouse.build_full(landed, root)
+    fact = tables.read_table(spark, warehouse.table(root, "fact_taxi_rides"))
+    # A made-up fact row whose taxi key has no dimension member.
+    planted = fact.limit(1).withColumn("taxi_sk", F.lit("0" * 32)).drop("trip_month")
+    warehouse.append_fact(planted, root)
+    out = {r.check_name: (r.failures, r.status) for r in warehouse.run_data_tests(landed, root).collect()}
+    assert out["rel_taxi_sk"] == (1, "error") and out["rel_company_sk"] == (0, "pass")
+    rows = spark.read.parquet(f"{root}/_test_failures/rel_taxi_sk_rows").collect()
+    assert [r.taxi_sk for r in rows] == ["0" * 32]
