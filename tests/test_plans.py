@@ -36,3 +36,14 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_documents_stay_in_the_jvm(spark, small):
     landed = spark.read.parquet(f"{small}/trips_landed.parquet")
     assert "EvalPython" not in physical(build_documents(landed))
+
+
+def test_relationship_checks_aggregate_keys_before_joining(spark, small):
+    from cabstar.operators.quality import check_relationships
+
+    landed = spark.read.parquet(f"{small}/trips_landed.parquet")
+    parent = landed.select("taxi_id").distinct()
+    plan = physical(check_relationships(landed, "taxi_id", parent, "taxi_id"))
+    anti = plan.index("LeftAnti")
+    assert "HashAggregate" in plan[anti:]
+    assert "partial_count" in plan
