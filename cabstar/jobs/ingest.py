@@ -55,12 +55,16 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_input(spark, data_dir, API_PAGES)
     keep = ["fetch_id", "run_id", "page_no", "position"]
     staged_path = f"{root}/_staging/judged"
-    tables.replace_table(judged_records(P.page_records(pages), "record", contract, keep),
-                         staged_path)
+    totals = tables.replace_table(
+        judged_records(P.page_records(pages), "record", contract, keep), staged_path,
+        metrics={"valid": F.count_if(F.col("reason").isNull())})
     judged = tables.read_table(spark, staged_path)
     stamp = load_stamp()
     landing = f"{root}/trips_landed"
     tables.append_table(valid_rows(judged, contract, stamp), landing)
+    # Load totals, observed while staging (no second pass over the records).
+    tables.record_stat(spark, landing, "last_load_records", int(totals["rows"]))
+    tables.record_stat(spark, landing, "last_load_valid", int(totals["valid"]))
     rejects = reject_rows(judged, keep, "record")
     page_level = (P.page_rejects(pages)
                   .select("fetch_id", "run_id", "page_no",

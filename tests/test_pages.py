@@ -181,3 +181,14 @@ def test_ingest_lands_exactly_the_valid_records(spark, small):
                     want.append((e["trip_id"], e["taxi_id"], fare))
     got = [(r.trip_id, r.taxi_id, r.fare) for r in ingest_api_pages(spark, small).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_page_load_records_its_totals(spark, small):
+    from cabstar.jobs.ingest import ingest_api_pages
+    from cabstar.sources import tables
+
+    landed = ingest_api_pages(spark, small)
+    path = landed.inputFiles()[0].split("/trips_landed/")[0] + "/trips_landed"
+    records = P.page_records(spark.read.parquet(f"{small}/api_pages.parquet")).count()
+    assert int(tables.read_stat(spark, path, "last_load_records")) == records
+    assert int(tables.read_stat(spark, path, "last_load_valid")) == landed.count()
