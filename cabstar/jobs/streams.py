@@ -19,7 +19,7 @@ from cabstar.plans.sync import sent_changes, sync_changes
 from cabstar.session import new_run_folder
 from cabstar.sources import exports, tables
 from cabstar.sources.files import CONTRACT_FIELDS, TRIP_MESSAGES, TRIPS_LANDED, read_input
-from cabstar.streaming import pipelines as P
+from cabstar.streaming import flows as P
 from cabstar.streaming.runner import (close_time_windows, final_watermark, open_sessions,
                                       run_available)
 from cabstar.streaming.sources import file_stream

@@ -10,7 +10,7 @@ from cabstar.functions.contract import load_contract
 from cabstar.plans.messages import judged_messages
 from cabstar.plans.attachments import offloaded_payloads, payload_pointers, restore_payloads
 from cabstar.plans.sync import sent_changes, sync_changes
-from cabstar.streaming import pipelines as P
+from cabstar.streaming import flows as P
 from cabstar.streaming.runner import close_time_windows, final_watermark, run_available
 from cabstar.streaming.sources import file_stream
 
