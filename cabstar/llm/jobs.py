@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.llm import bpe, chat, multiset_fingerprint, secret_scan, token_files, warc
+from cabstar.llm import bpe, chat, multiset_fingerprint, secret_scan, token_files, toxicity, warc
 from cabstar.session import new_run_folder
 from cabstar.sources.files import read_input
 
@@ -53,6 +53,24 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.char_length("formatted").cast("long").alias("formatted_chars"))
 
 
+def _held_out(doc_id: str) -> Column:
+    """A fifth of all ids, whose labels are never learnt from."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 5 == 0
+
+
+def score_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """``documents`` with their toxicity in ``score``, learnt from the folder's labels."""
+    labels = read_input(spark, data_dir, "labels").where(~_held_out("doc_id"))
+    return documents.withColumn("score", toxicity.fit(documents, labels).score(F.col("text")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out."""
+    scored = score_toxicity(spark, read_input(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's ids to token files; returns each document as read back."""
     files = token_files.write_token_files(
