@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,36 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cabstar.llm.text_bytes import BYTE_VALUES, groups, run_hashes, word_starts
+
 LEAST_WORDS = 40
 GRAM_WORDS = 14
 #: One in so many words starts a line by its first letters alone.
 WORDS_A_CUT = 6
 HASH_BYTES = 4
-#: Texts are hashed together up to this many bytes; a longer text is hashed alone.
-BYTES_AT_ONCE = 1 << 19
-_ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-#: A random number for each byte; white space counts as nothing.
-_BYTE = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[:33] = 0
-
-
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number, and of its inverse, modulo 2**64."""
-    inverse = np.uint64(pow(int(_ODD), -1, 2**64))
-    ones = np.ones(1 << bits, np.uint64)
-    up, down = ones * _ODD, ones * inverse
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
-def _run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of each run of ``values``, wherever it lies."""
-    up, down = _powers(max(16, int(len(values)).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:len(values)])])
-    run = (total[end] - total[begin]) * down[begin]
-    run = (run ^ (run >> np.uint64(32))) * _MIX
-    return run ^ (run >> np.uint64(29))
 
 
 @dataclass
@@ -74,21 +50,16 @@ class Lines:
 def cut_lines(data: np.ndarray, texts: np.ndarray) -> Lines:
     """The lines of UTF-8 ``data``, in which the texts start at ``texts[:-1]``."""
     data = np.concatenate([data, np.full(3, 32, np.uint8)])
-    space = data <= 32
-    begins = ~space
-    begins[1:] &= space[:-1]
-    own = texts[:-1][texts[:-1] < texts[1:]]
-    begins[own] = True
-    word = np.flatnonzero(begins)
+    word = word_starts(data, texts)
     one, two, three = (data[word + i].astype(np.uint32) for i in range(3))
     capital = (one >= 65) & (one <= 90) | (one == 0xC3) & (two >= 0x80) & (two <= 0x9E)
     cut = capital | ((one * 40503 + two * 30011 + three * 20011) >> 4) % WORDS_A_CUT == 0
     before, last = data[word - 1], data[word - 2]
     cut |= (before == 10) | (last == 46) | (last == 33) | (last == 63)
-    cut[np.searchsorted(word, own)] = True
+    cut[np.searchsorted(word, texts[:-1][texts[:-1] < texts[1:]])] = True
     lines = np.flatnonzero(cut)
     start = np.append(word[lines], texts[-1])
-    hashes = _run_hashes(_BYTE[data], start[:-1], start[1:])
+    hashes = run_hashes(BYTE_VALUES[data], start[:-1], start[1:])
     return Lines(start, hashes, np.append(lines, len(word)), np.searchsorted(start, texts))
 
 
@@ -99,7 +70,7 @@ def fingerprints(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     # The line after each run that starts at a line, and after each span.
     gram_end = np.searchsorted(before, before[:-1] + GRAM_WORDS)
     span_end = np.searchsorted(before, before[:-1] + LEAST_WORDS)
-    grams = _run_hashes(lines.hashes, np.arange(n), np.minimum(gram_end, n))
+    grams = run_hashes(lines.hashes, np.arange(n), np.minimum(gram_end, n))
     span = np.flatnonzero(span_end <= ends)
     if not len(span):
         return span, np.empty(0, np.int64)
@@ -109,18 +80,6 @@ def fingerprints(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     return at, grams[at].view(np.int64)
 
 
-def _together(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Texts in groups of about BYTES_AT_ONCE: how many, their bytes, and where each starts."""
-    raw = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
-    data, begin = np.frombuffer(raw.buffers()[2] or b"", np.uint8), 0
-    while begin < len(raw):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + BYTES_AT_ONCE, side="right")) - 1)
-        end = min(end, len(raw))
-        yield end - begin, data[offsets[begin]:offsets[end]], offsets[begin:end + 1] - offsets[begin]
-        begin = end
-
-
 MARK = pa.struct([("key", pa.int64()), ("at", pa.int32()), ("back", pa.int32()), ("on", pa.int32())])
 
 
@@ -129,7 +88,7 @@ def _mark_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     between it and the ones beside it."""
     for batch in batches:
         done = 0
-        for count, data, starts in _together(batch.column(2)):
+        for count, data, starts in groups(batch.column(2)):
             lines = cut_lines(data, starts)
             at, keys = fingerprints(lines)
             first = np.searchsorted(at, lines.first)
