@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,6 +148,20 @@ class Items:
         return np.column_stack([pairs, begin, end])[enough]
 
 
+def _searcher(items: Broadcast):
+    """A column function from texts to the items of one block that each holds."""
+    @F.arrow_udf(FOUND)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = items.value
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("word", pa.int32()), ("edits", pa.int32())]))
+        for batch in batches:
+            yield pa.array([[(known.ids[item], *place) for item, place in sorted(text.items())]
+                            for _, data, starts in groups(batch.fill_null(""))
+                            for text in known.search(data, starts)], kind)
+
+    return search
+
+
 def find_items(texts: Column, benchmark: DataFrame) -> Column:
     """The items of ``benchmark`` (item_id, text) that each text holds: ``item_id``, the
     ``word`` where it was found, and its ``edits``."""
@@ -156,15 +171,5 @@ def find_items(texts: Column, benchmark: DataFrame) -> Column:
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = benchmark.sparkSession.sparkContext.broadcast(Items.of([tuple(row) for row in rows]))
-
-        @F.arrow_udf(FOUND)
-        def search(batches: Iterator[pa.Array], shared=shared) -> Iterator[pa.Array]:
-            known = shared.value
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("word", pa.int32()), ("edits", pa.int32())]))
-            for batch in batches:
-                yield pa.array([[(known.ids[item], *place) for item, place in sorted(text.items())]
-                                for _, data, starts in groups(batch.fill_null(""))
-                                for text in known.search(data, starts)], kind)
-
-        found.append(search(texts))
+        found.append(_searcher(shared)(texts))
     return F.concat(*found)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.llm import bpe, chat, multiset_fingerprint, secret_scan, token_files, toxicity, warc
+from cabstar.llm import (bpe, chat, decontamination, jaccard_join, line_dedup, multiset_fingerprint,
+                         secret_scan, token_files, toxicity, warc)
 from cabstar.session import new_run_folder
 from cabstar.sources.files import read_input
 
@@ -58,15 +59,16 @@ def _held_out(doc_id: str) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 5 == 0
 
 
-def score_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` with their toxicity in ``score``, learnt from the folder's labels."""
-    labels = read_input(spark, data_dir, "labels").where(~_held_out("doc_id"))
-    return documents.withColumn("score", toxicity.fit(documents, labels).score(F.col("text")))
+def toxicity_of(documents: DataFrame, data_dir: str) -> Column:
+    """The toxicity of each row's text, learnt from the folder's labels of ``documents``."""
+    labels = read_input(documents.sparkSession, data_dir, "labels").where(~_held_out("doc_id"))
+    return toxicity.fit(documents, labels).score(F.col("text"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out."""
-    scored = score_toxicity(spark, read_input(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
+    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    scored = documents.select("doc_id", toxicity_of(documents, data_dir).alias("score"))
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -80,6 +82,24 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier document holds."""
+    shorter = line_dedup.remove_repeats(read_input(spark, data_dir, "documents").select("doc_id", "text", "n_chars"))
+    length = F.char_length("text").cast("long")
+    return shorter.select("doc_id", "text", length.alias("n_chars"), (F.col("n_chars") - length).alias("removed_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item in each document that holds it: where it starts, and its changed words."""
+    found = decontamination.find_items(F.col("text"), read_input(spark, data_dir, "benchmark"))
+    return read_input(spark, data_dir, "documents").select("doc_id", F.inline(found))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and how many others are similar to it."""
+    return jaccard_join.join_similar(read_input(spark, data_dir, "documents"))
+
+
 def compare_fingerprints(texts: DataFrame) -> DataFrame:
     """Fingerprints of ``text`` and ``edited``, and how alike these and the next document are.
 
