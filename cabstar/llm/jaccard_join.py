@@ -68,25 +68,26 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gram, draw = np.nonzero(mixed <= most)
             order = np.argsort(draw, kind="stable")
             ends = np.searchsorted(draw[order], np.arange(1, RUNS * DEPTH))
-            samples.append(np.split(grams[gram[order]].view(np.int64), ends) if len(grams) else [])
+            samples.append(np.split(grams[gram[order]].astype(np.uint32).view(np.int32), ends) if len(grams) else [])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(np.array(classes, np.uint64).view(np.int64)),
-             pa.array(samples, pa.list_(pa.list_(pa.int64())))], names=["doc_id", "class", "samples"])
+             pa.array(samples, pa.list_(pa.list_(pa.int32())))], names=["doc_id", "class", "samples"])
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
     """The buckets that hold more than one class: ``class``, ``bucket`` and its size ``n``."""
-    level = classes.select("class", "samples", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
-    path, done = F.col("run").cast("long"), []
+    runs = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run")
+    level, done = classes.select("class", "samples", runs, F.lit(0).cast("long").alias("path")), []
     for depth in range(DEPTH):
-        chosen = F.get("samples", F.col("run") * DEPTH + depth)
-        level = level.select("class", "samples", "run", path.alias("path"), F.explode(chosen).alias("gram"))
-        level = level.withColumn("path", F.xxhash64("path", "gram", F.lit(depth))).drop("gram")
+        # Only classes in large buckets come this way twice, so few samples are shuffled.
+        chosen = F.explode(F.get("samples", F.col("run") * DEPTH + depth)).alias("gram")
+        level = (level.join(classes, "class") if depth else level).select("class", "run", "path", chosen)
+        level = level.select("class", "run", F.xxhash64("path", "run", "gram", F.lit(depth)).alias("path"))
         sizes = level.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
         level = level.join(sizes, "path").checkpoint()
         last = depth == DEPTH - 1
         done.append(level.where(F.lit(last) | (F.col("n") <= SMALL_BUCKET)).select("class", F.col("path").alias("bucket"), "n"))
-        level, path = level.where(F.col("n") > SMALL_BUCKET).drop("n"), F.col("path")
+        level = level.where(F.col("n") > SMALL_BUCKET).drop("n")
         if last or level.isEmpty():
             break
     found = done[0]
@@ -177,10 +178,10 @@ def join_similar(documents: DataFrame) -> DataFrame:
     duplicates; ``text_id``, the smallest of those with the same n-grams; and ``n_links``, how
     many other documents have a similarity of LEAST_SIMILARITY or more."""
     texts = documents.select("doc_id", "text")
-    sampled = texts.mapInArrow(_sample, "doc_id long, class long, samples array<array<long>>").checkpoint()
+    sampled = texts.mapInArrow(_sample, "doc_id long, class long, samples array<array<int>>").checkpoint()
     classes = sampled.groupBy("class").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
     leaders = sampled.join(classes, "class").where("doc_id <=> text_id").dropDuplicates(["class"])
-    found = _buckets(leaders.select("class", "samples"))
+    found = _buckets(leaders.select("class", "samples").checkpoint())
     block = F.pmod(F.xxhash64("class", F.lit(1)), F.ceil(F.col("n") / BLOCK_CLASSES)).cast("int")
     held = (found.groupBy("class").agg(F.array_sort(F.collect_set(F.struct(
         "bucket", F.ceil(F.col("n") / BLOCK_CLASSES).cast("int").alias("blocks"), block.alias("part")))).alias("buckets"))
