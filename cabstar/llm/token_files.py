@@ -18,6 +18,7 @@ import re
 import struct
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,11 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 ESCAPE = 15
 BLOCK_IDS = 1024
 FILE_END = b"S8BWORDS"
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 800_000
 END_ID = 0
 #: Ids that are packed or unpacked in one step, a multiple of BLOCK_IDS.
-PACKED_AT_ONCE = 1 << 20
+PACKED_AT_ONCE = 1 << 18
 FILE_WORDS = 1 << 24
 #: Byte-level vocabularies write bytes without a visible Latin-1 character as U+0100 and up.
 VISIBLE = {byte: 256 + i for i, byte in enumerate(
@@ -170,6 +171,12 @@ class WordwiseEncoder:
         return table.take(pa.array(which)).flatten().to_numpy(), counts
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordwiseEncoder:
+    """One encoder for all tasks of a Python worker, which share the words it remembers."""
+    return WordwiseEncoder(tokenizer_json)
+
+
 class _File:
     """One file of packed ids while documents are added to it."""
 
@@ -218,7 +225,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, current, written = WordwiseEncoder(tokenizer.value), None, []
+        encoder, current, written = _encoder(tokenizer.value), None, []
         for batch in batches:
             current = current or _File()
             ids, lengths = encoder.encode(batch.column(1))
