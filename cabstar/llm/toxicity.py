@@ -153,8 +153,7 @@ def _toxic_words(labelled: DataFrame) -> list[tuple[str, int]]:
 def fit(documents: DataFrame, labels: DataFrame) -> Model:
     """A model learnt from ``labels`` (doc_id and toxic, 0 or 1) and the ``documents`` they name.
 
-    About TRAINING_ROWS labels are used.  Without any toxic or ordinary text among them,
-    every text scores as its class would by chance."""
+    About TRAINING_ROWS labels are used.  Without any, no text is toxic."""
     labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
     total = labels.count()
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * TRAINING_ROWS / max(total, 1)
@@ -176,5 +175,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
             yield pa.array([count(text.as_py()).tolist() for text in batch], pa.list_(pa.int64()))
 
     rows = labelled.select("toxic", gains("text").alias("gains")).collect()
+    if not rows:
+        return Model(dictionaries, np.array([-30.0] + [0.0] * (2 * MOST_GAIN + 1)))
     seen = np.array([row.gains for row in rows], float).reshape(-1, MOST_GAIN + 1)
     return Model(dictionaries, _regression(_features(seen), np.array([row.toxic for row in rows], float)))
