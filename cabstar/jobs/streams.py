@@ -18,7 +18,7 @@ from cabstar.plans.messages import late_messages
 from cabstar.plans.sync import sent_changes, sync_changes
 from cabstar.session import new_run_folder
 from cabstar.sources import exports, tables
-from cabstar.sources.files import CONTRACT_FIELDS, TRIP_MESSAGES, TRIPS_LANDED, read_input
+from cabstar.sources.files import CONTRACT_FIELDS, TRIP_MESSAGES, TRIPS_LANDED, is_folder, read_input, table_path
 from cabstar.streaming import flows as P
 from cabstar.streaming.runner import (close_time_windows, final_watermark, open_sessions,
                                       run_available)
@@ -36,18 +36,22 @@ def _contract(spark: SparkSession, data_dir: str, version: int = 1):
     return load_contract(read_input(spark, data_dir, CONTRACT_FIELDS), version)
 
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of arriving files: its folder of part files, or its one file."""
+    schema, path = read_input(spark, data_dir, name).schema, table_path(data_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema, max_files=MAX_FILES_PER_BATCH)
+    return file_stream(spark, data_dir, schema, pattern=f"{name}.parquet", max_files=MAX_FILES_PER_BATCH)
+
+
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw record stream: message files arriving in ``data_dir``."""
-    schema = read_input(spark, data_dir, TRIP_MESSAGES).schema
-    return file_stream(spark, data_dir, schema, pattern=f"{TRIP_MESSAGES}.parquet",
-                       max_files=MAX_FILES_PER_BATCH)
+    """The raw record stream: message files as they arrive."""
+    return _table_stream(spark, data_dir, TRIP_MESSAGES)
 
 
 def landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed trip rows as a stream of arriving files."""
-    schema = read_input(spark, data_dir, TRIPS_LANDED).schema
-    return file_stream(spark, data_dir, schema, pattern=f"{TRIPS_LANDED}.parquet",
-                       max_files=MAX_FILES_PER_BATCH)
+    return _table_stream(spark, data_dir, TRIPS_LANDED)
 
 
 def ingest_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:

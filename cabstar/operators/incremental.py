@@ -19,15 +19,18 @@ from cabstar.sources import tables
 
 
 def high_water_mark(spark: SparkSession, target: str, ts: str):
-    """The target's mark: recorded by earlier writes, else its maximum; None
-    when the target is missing or empty."""
+    """The greatest ``ts`` the target holds; None when it is missing or empty.
+
+    The mark recorded by the last complete write only spares reading older rows.
+    A load that was stopped after its data and before its mark still counts."""
     if not tables.table_exists(spark, target):
         return None
     recorded = tables.read_mark(spark, target)
+    rows = tables.read_table(spark, target)
     if recorded is not None:
-        return recorded
-    row = tables.read_table(spark, target).agg(F.max(ts).alias("m")).first()
-    return row["m"] if row else None
+        rows = rows.where(F.col(ts) >= F.lit(recorded))
+    newest = rows.agg(F.max(ts).alias("m")).first()["m"]
+    return recorded if newest is None else newest
 
 
 def filter_new_rows(df: DataFrame, ts: str, mark) -> DataFrame:

@@ -26,5 +26,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of part files, in any file system Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.getFileStatus(place).isDirectory()
+
+
 def input_schema(spark: SparkSession, data_dir: str, name: str):
     return read_input(spark, data_dir, name).schema

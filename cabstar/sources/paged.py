@@ -2,16 +2,16 @@
 
 Page ``n`` is the records at offset ``n * page_size``; every task fetches its
 own page on an executor, so pages are fetched in parallel and a failed fetch
-is retried by Spark's task retry.  The extraction is capped at ``total``
-records: the source plans ``ceil(total / page_size)`` pages and cuts the last
-one.  Pages past the end are empty.
+is retried by Spark's task retry.  The number of pages is found by fetching a
+few: ever later ones until one is empty, then between the last two.  With
+``total``, only so many records are read.
 
 Options:
 
 * ``source``: ``url:<template>`` with ``{limit}``, ``{offset}``, ``{page}``
   and ``{order}`` placeholders (fetched over HTTP), or ``files:<folder>``
   with one ``page-<n>.json`` per page;
-* ``page_size`` (default 10000), ``total`` (default 100000),
+* ``page_size`` (default 10000), ``total`` (default: all),
   ``timeout`` seconds for HTTP (default 600), ``order`` (the ordering asked
   of the API, so that pages are stable).
 
@@ -53,13 +53,27 @@ class PagedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.source = options["source"]
         self.page_size = int(options.get("page_size", 10000))
-        self.total = int(options.get("total", 100000))
+        self.total = int(options["total"]) if "total" in options else None
         self.timeout = float(options.get("timeout", 600))
         self.order = options.get("order", "")
 
     def partitions(self):
-        pages = math.ceil(self.total / self.page_size) if self.total > 0 else 0
-        return [InputPartition(n) for n in range(pages)]
+        pages = self._count_pages() if self.total is None else math.ceil(max(self.total, 0) / self.page_size)
+        # Spark reads one partition at least.
+        return [InputPartition(n) for n in range(max(pages, 1))]
+
+    def _is_past_end(self, page_no: int) -> bool:
+        body = fetch_page(self.source, page_no, self.page_size, self.timeout, self.order)
+        return body is None or "".join(body.split()) == "[]"
+
+    def _count_pages(self) -> int:
+        last, end = -1, 0
+        while not self._is_past_end(end):
+            last, end = end, 2 * end + 1
+        while end - last > 1:
+            middle = (last + end) // 2
+            last, end = (last, middle) if self._is_past_end(middle) else (middle, end)
+        return end
 
     def read(self, partition):
         page_no = partition.value
@@ -73,8 +87,9 @@ class PagedReader(DataSourceReader):
         if not isinstance(items, list):
             yield (page_no, None, None, False)
             return
-        room = self.total - page_no * self.page_size
-        for pos, item in enumerate(items[:max(room, 0)]):
+        if self.total is not None:
+            items = items[:max(self.total - page_no * self.page_size, 0)]
+        for pos, item in enumerate(items):
             yield (page_no, pos, json.dumps(item, separators=(",", ":"), ensure_ascii=False), True)
 
 
@@ -90,11 +105,13 @@ class PagedSource(DataSource):
         return PagedReader(self.options)
 
 
-def read_paged(spark, source: str, page_size: int = 10000, total: int = 100000, **options):
+def read_paged(spark, source: str, page_size: int = 10000, total: int | None = None, **options):
     """Read a paged API (see the module notes) as a DataFrame of raw records."""
     spark.dataSource.register(PagedSource)
     reader = (spark.read.format(SOURCE_NAME).option("source", source)
-              .option("page_size", str(page_size)).option("total", str(total)))
+              .option("page_size", str(page_size)))
+    if total is not None:
+        reader = reader.option("total", str(total))
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
