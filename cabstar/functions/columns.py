@@ -15,7 +15,6 @@ from pyspark.sql.types import DoubleType, FloatType
 NULL_KEY_MARKER = "_dbt_utils_surrogate_key_null_"
 
 # Trip times are text in this layout, without a zone.
-TRIP_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 
 def _c(col: str | Column) -> Column:
@@ -126,7 +125,7 @@ def trip_hour(col: str | Column = "trip_start_timestamp") -> Column:
 
 def trip_time(col: str | Column) -> Column:
     """A trip time text read as a timestamp without zone; NULL when not a time."""
-    return F.try_to_timestamp(_c(col), F.lit(TRIP_TIME_FORMAT)).cast("timestamp_ntz")
+    return _c(col).try_cast("timestamp_ntz")
 
 
 def area_int(col: str | Column) -> Column:

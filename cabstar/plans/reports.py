@@ -479,9 +479,9 @@ def taxi_idle_gaps(trips: DataFrame) -> DataFrame:
               .withColumn("t", trip_time("trip_start_timestamp")))
     w = Window.partitionBy("taxi_id").orderBy("t", "trip_start_timestamp")
     prev = F.lag("trip_start_timestamp").over(w)
-    prev_t = F.lag("t").over(w)
-    return starts.select("taxi_id", "trip_start_timestamp", prev.alias("prev_start"),
-                         F.timestamp_diff("MINUTE", prev_t, F.col("t")).alias("gap_minutes"))
+    # A difference of times without zone, which no clock change of the session's zone shifts.
+    gap = (F.col("t") - F.lag("t").over(w)).cast("interval minute").cast("bigint")
+    return starts.select("taxi_id", "trip_start_timestamp", prev.alias("prev_start"), gap.alias("gap_minutes"))
 
 
 TAXI_IDLE_GAPS_SQL = """

@@ -58,3 +58,30 @@ def test_csv_keeps_texts_like_the_null_mark(spark, tmp_path):
     exports.export_csv(rows, f"{tmp_path}/csv")
     back = exports.read_csv(spark, f"{tmp_path}/csv", rows.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_idle_gaps_ignore_the_session_time_zone(spark):
+    from cabstar.plans.reports import taxi_idle_gaps
+
+    times = ["2024-03-10T01:30:00.000", "2024-03-10T02:00:00.000", "2024-03-10T03:00:00"]
+    trips = spark.createDataFrame([("t", t) for t in times], "taxi_id string, trip_start_timestamp string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = {r.trip_start_timestamp: r.gap_minutes for r in taxi_idle_gaps(trips).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [got[t] for t in times] == [None, 30, 60]
+
+
+def test_jdbc_tables_are_found_and_bad_urls_fail(spark):
+    import pytest
+
+    from cabstar.streaming.flows import _table_exists
+
+    url = "jdbc:derby:memory:recovery;create=true"
+    exports.write_jdbc(spark.createDataFrame([(1,)], "n int"), url, "landed_batches", None)
+    assert _table_exists(spark, url, None, "landed_batches")
+    assert not _table_exists(spark, url, None, "landedxbatches")
+    with pytest.raises(Exception):
+        _table_exists(spark, "jdbc:nothing:here", None, "landed_batches")
