@@ -14,8 +14,6 @@ from pyspark.sql.types import DoubleType, FloatType
 # of SQL warehouses that hash natural keys with MD5.
 NULL_KEY_MARKER = "_dbt_utils_surrogate_key_null_"
 
-# Trip times are text in this layout, without a zone.
-
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col

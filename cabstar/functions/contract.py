@@ -45,8 +45,6 @@ _TYPES: dict[str, DataType] = {
     "int": IntegerType(),
 }
 
-# The largest contract we accept; contracts are schemas, not data.
-MAX_CONTRACT_FIELDS = 1000
 
 
 @dataclass(frozen=True)
@@ -107,37 +105,42 @@ def load_contract(contract_fields: DataFrame, version: int) -> Contract:
 
     The table holds (contract_version, position, field_name, field_type,
     default_value); copies of a row are harmless.  Only the chosen version's
-    rows, at most a schema's worth, reach the driver.
+    rows, a schema's worth, reach the driver.
     """
     rows = (contract_fields
             .where(F.col("contract_version") == version)
             .select("position", "field_name", "field_type", "default_value")
             .dropDuplicates(["position"])
             .orderBy("position")
-            .limit(MAX_CONTRACT_FIELDS + 1)
             .collect())
     if not rows:
         raise ValueError(f"contract version {version} has no fields")
-    if len(rows) > MAX_CONTRACT_FIELDS:
-        raise ValueError("contract has too many fields")
     fields = tuple(ContractField(r.field_name, r.field_type, r.default_value) for r in rows)
     return Contract(version, fields)
 
 
-def is_json_object(raw: Column, parsed: Column | None = None) -> Column:
-    """True when the text is one JSON object; NULL text is not an object.
+#: A text is parsed as the first of two objects, so that whatever follows its own object shows.
+PARSED_TYPE = "array<map<string,string>>"
+_END = ',{"__end":"1"}]'
 
-    ``parsed`` may be a parse of ``raw`` that is NULL exactly when it is no
-    object (its keys, or a map of its members), to avoid parsing again.
-    """
-    parsed = F.json_object_keys(raw) if parsed is None else parsed
-    return F.coalesce(parsed.isNotNull() & F.rtrim(raw).endswith("}"), F.lit(False))
+
+def _parse(raw: Column) -> Column:
+    """The objects in ``raw`` and one end mark; NULL when it isn't JSON."""
+    return F.from_json(F.concat(F.lit("["), raw, F.lit(_END)), PARSED_TYPE, {"allowSingleQuotes": "false"})
+
+
+def _members(parsed: Column) -> Column:
+    """A map of member name to text from :func:`_parse`; NULL unless there was exactly one object."""
+    ended = F.map_contains_key(F.get(parsed, F.lit(1)), "__end")
+    return F.when((F.size(parsed) == 2) & ended, F.get(parsed, F.lit(0)))
 
 
-MEMBERS_TYPE = "map<string,string>"
+def is_json_object(raw: Column) -> Column:
+    """True when the text is one JSON object; NULL text is not an object."""
+    return _members(_parse(raw)).isNotNull()
 
 
-def _judge_members(raw: Column, members: Column, contract: Contract) -> tuple[Column, Column]:
+def _judge_members(members: Column, contract: Contract) -> tuple[Column, Column]:
     """Judge a record from one parse of it: a map of member name to the
     member's text (numbers keep their text, objects become compact JSON, JSON
     null is a present key with a NULL value)."""
@@ -157,7 +160,7 @@ def _judge_members(raw: Column, members: Column, contract: Contract) -> tuple[Co
             bad = t.isNotNull() & (~t.rlike(NUMERIC_TEXT) | t.try_cast(f.spark_type).isNull())
             not_number = not_number | bad
 
-    reason = (F.when(~is_json_object(raw, members), F.lit(REASON_MALFORMED))
+    reason = (F.when(members.isNull(), F.lit(REASON_MALFORMED))
               .when(missing, F.lit(REASON_MISSING))
               .when(explicit_null, F.lit(REASON_NULL))
               .when(not_number, F.lit(REASON_NOT_FLOAT)))
@@ -173,7 +176,7 @@ def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
     contract fields with defaults applied, meaningful only when valid.  Prefer
     :func:`judge_frame` on DataFrames: it parses each text exactly once.
     """
-    return _judge_members(raw, F.from_json(raw, MEMBERS_TYPE), contract)
+    return _judge_members(_members(_parse(raw)), contract)
 
 
 def judge_frame(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
@@ -185,11 +188,10 @@ def judge_frame(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
     later filter on ``reason`` below a generator it depends on, which would
     otherwise copy the parse into every reference.
     """
-    raw = F.col(raw_col)
-    once = F.array(F.struct(F.from_json(raw, MEMBERS_TYPE).alias("__members")))
+    once = F.array(F.struct(_parse(F.col(raw_col)).alias("__parsed")))
     parsed = df.select("*", F.inline(once))
-    reason, record = _judge_members(raw, F.col("__members"), contract)
-    return parsed.withColumns({"reason": reason, "record": record}).drop("__members")
+    reason, record = _judge_members(_members(F.col("__parsed")), contract)
+    return parsed.withColumns({"reason": reason, "record": record}).drop("__parsed")
 
 
 def split_records(df: DataFrame, raw_col: str, contract: Contract,

@@ -149,3 +149,26 @@ def test_reject_reasons_daily_counts_like_python(spark, small, contract):
            for r in reject_reasons_daily(spark, small).collect()}
     want = {k: (n, days[k[0]]) for k, n in rejects.items() if k[1] is not None}
     assert out == want
+
+
+def test_records_are_judged_as_python_parses_them(spark):
+    """Made-up texts, well formed or not, against Python's JSON parser."""
+    import json
+
+    from pyspark.sql import functions as F
+
+    from cabstar.functions.contract import is_json_object
+
+    texts = ['{"a":1}', '{"a":1}\n', '\t{"a":1}\t', '{}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}}', '{"a":1} junk}',
+             "{'a':1}", '{"a":', '[1]', '[{"a":1}]', '"text"', '"{}"', '1', 'null', '', ' ', None, '{"a":{"b":[1,2]}}',
+             '{"__end":"1"}', '{"a":1}]', '{"a":null}']
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except (TypeError, ValueError):
+            return False
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.ok for r in rows.select("t", F.coalesce(is_json_object(F.col("t")), F.lit(False)).alias("ok")).collect()}
+    assert got == {t: is_object(t) for t in texts}
