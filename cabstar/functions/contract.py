@@ -46,7 +46,6 @@ _TYPES: dict[str, DataType] = {
 }
 
 
-
 @dataclass(frozen=True)
 class ContractField:
     name: str
