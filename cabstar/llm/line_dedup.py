@@ -1,164 +1,165 @@
 """Removing passages that an earlier document already holds, by winnowing.
 
-Texts are cut into short lines: at line ends, after sentences, before capitals and before
-words whose first letters hash to a fixed sixth.  A passage is therefore cut the same way
-wherever it was pasted.  Every run of lines that reaches GRAM_WORDS words has a hash.  Of
-the hashes inside each span of LEAST_WORDS words the smallest is kept as a fingerprint, so
-texts that share such a span share a fingerprint.  Fingerprints are joined on their hashes,
-each match is extended line by line both ways against the first text that holds it, and
-repeated runs of LEAST_WORDS words or more are deleted from every text but that one.  A
-passage pasted into a line loses a few words at its ends, so LEAST_WORDS finds passages
-of about fifty words.
+Every LEAST_WORDS words in a row have a hash.  Such hashes are kept as marks where a line or
+a sentence begins, at capitals and at words whose first letters hash to a fixed sixth; repeated
+passages that begin there are found from LEAST_WORDS words on.  Where none of WINDOW_WORDS
+neighbouring words is a capital or such a word, the smallest of their hashes is kept, so texts
+that share LEAST_WORDS + WINDOW_WORDS - 1 words share a mark, wherever the passage was pasted.
+As a mark covers a passage of full length,
+the first text that holds its hash holds all of that passage, and no other text need be
+compared.  Marked passages that touch are joined, extended word by word at both ends against
+their first texts, and deleted from every text but those.  If the first text holds only part
+of a longer passage that later texts share, under WINDOW_WORDS words may stay at an end.
 
 First is the smallest doc_id.  Null ids come before all others, rows that share an id and
 a text are one document, and within a text the first passage stays.  Null texts stay null,
 and texts under LEAST_WORDS words stay as they are.  A copy of a whole text becomes empty.
-All other columns are kept.
+White space between words makes no difference.  All other columns are kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cabstar.llm.text_bytes import BYTE_VALUES, groups, run_hashes, word_starts
 
 LEAST_WORDS = 40
-GRAM_WORDS = 14
-#: One in so many words starts a line by its first letters alone.
-WORDS_A_CUT = 6
-HASH_BYTES = 4
+WINDOW_WORDS = 11
+#: One in so many words has a mark by its first letters alone.
+WORDS_A_MARK = 6
+#: Bytes of each word's hash that are kept to extend passages.
+HASH_BYTES = 3
 
 
-@dataclass
-class Lines:
-    """The lines of several texts: where each starts, its hash, and the words before it;
-    ``first`` is the first line of each text.  All have one entry more for the end."""
+def _words(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of UTF-8 ``data`` starts, its hash, and each text's first word.  The texts
+    start at ``texts[:-1]``; the first and the last array have one entry more for the end."""
+    start = np.append(word_starts(data, texts), texts[-1])
+    return start, run_hashes(BYTE_VALUES[data], start[:-1], start[1:]), np.searchsorted(start, texts)
 
-    start: np.ndarray
-    hashes: np.ndarray
-    before: np.ndarray
-    first: np.ndarray
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The bytes kept of each hash, one row a word."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
 
-def cut_lines(data: np.ndarray, texts: np.ndarray) -> Lines:
-    """The lines of UTF-8 ``data``, in which the texts start at ``texts[:-1]``."""
+
+def _slide(best: Callable, values: np.ndarray) -> np.ndarray:
+    """The best of every WINDOW_WORDS neighbouring values."""
+    count = len(values) - WINDOW_WORDS + 1
+    out = values[:count]
+    for i in range(1, WINDOW_WORDS):
+        out = best(out, values[i:count + i])
+    return out
+
+
+def find_marks(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words at which marks start, their hashes, and each text's first word."""
+    start, hashes, first = _words(data, texts)
+    ends = np.repeat(first[1:], np.diff(first))
+    at = np.flatnonzero(np.arange(len(hashes)) + LEAST_WORDS <= ends)
+    grams = run_hashes(hashes, at, at + LEAST_WORDS)
     data = np.concatenate([data, np.full(3, 32, np.uint8)])
-    word = word_starts(data, texts)
+    word = start[at]
     one, two, three = (data[word + i].astype(np.uint32) for i in range(3))
-    capital = (one >= 65) & (one <= 90) | (one == 0xC3) & (two >= 0x80) & (two <= 0x9E)
-    cut = capital | ((one * 40503 + two * 30011 + three * 20011) >> 4) % WORDS_A_CUT == 0
+    chosen = (one >= 65) & (one <= 90) | (one == 0xC3) & (two >= 0x80) & (two <= 0x9E)
+    chosen |= ((one * 40503 + two * 30011 + three * 20011) >> 4) % WORDS_A_MARK == 0
     before, last = data[word - 1], data[word - 2]
-    cut |= (before == 10) | (last == 46) | (last == 33) | (last == 63)
-    cut[np.searchsorted(word, texts[:-1][texts[:-1] < texts[1:]])] = True
-    lines = np.flatnonzero(cut)
-    start = np.append(word[lines], texts[-1])
-    hashes = run_hashes(BYTE_VALUES[data], start[:-1], start[1:])
-    return Lines(start, hashes, np.append(lines, len(word)), np.searchsorted(start, texts))
-
-
-def fingerprints(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """The lines at which fingerprints start, and their hashes."""
-    before, n = lines.before, len(lines.hashes)
-    ends = np.repeat(lines.first[1:], np.diff(lines.first))
-    # The line after each run that starts at a line, and after each span.
-    gram_end = np.searchsorted(before, before[:-1] + GRAM_WORDS)
-    span_end = np.searchsorted(before, before[:-1] + LEAST_WORDS)
-    grams = run_hashes(lines.hashes, np.arange(n), np.minimum(gram_end, n))
-    span = np.flatnonzero(span_end <= ends)
-    if not len(span):
-        return span, np.empty(0, np.int64)
-    after = np.searchsorted(gram_end, span_end[span], side="right")
-    least = np.minimum.reduceat(np.append(grams, np.uint64(0)), np.stack([span, after], 1).ravel())[::2]
-    at = np.flatnonzero(np.isin(grams, least) & (gram_end <= ends))
-    return at, grams[at].view(np.int64)
-
-
-MARK = pa.struct([("key", pa.int64()), ("at", pa.int32()), ("back", pa.int32()), ("on", pa.int32())])
+    begins = chosen | (before == 10) | (last == 46) | (last == 33) | (last == 63) | np.isin(at, first)
+    # The last words of each text start no passage, so that no window reaches into two texts.
+    edge = WINDOW_WORDS - 1
+    order = np.full(len(hashes) + 2 * edge, np.uint64(2**64 - 1))
+    order[at + edge] = grams >> np.uint64(1) | np.where(chosen, np.uint64(0), np.uint64(2**63))
+    least = _slide(np.maximum, _slide(np.minimum, order))
+    kept = begins | (least[at] == order[at + edge])
+    return at[kept], grams[kept].view(np.int64), first
 
 
 def _mark_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's line hashes and fingerprints.  A fingerprint also says how many lines lie
-    between it and the ones beside it."""
     for batch in batches:
         done = 0
         for count, data, starts in groups(batch.column(2)):
-            lines = cut_lines(data, starts)
-            at, keys = fingerprints(lines)
-            first = np.searchsorted(at, lines.first)
-            text = np.repeat(np.arange(count), np.diff(first))
-            begin, end = lines.first[text], lines.first[text + 1]
-            back = at - np.maximum(np.concatenate([[0], at[:-1]]), begin) if len(at) else at
-            on = np.minimum(np.concatenate([at[1:], [len(lines.hashes)]]), end) - at if len(at) else at
-            short = lines.hashes.astype(np.uint32).tobytes()
-            held = [short[HASH_BYTES * a:HASH_BYTES * b] if marked else b"" for a, b, marked in zip(
-                lines.first.tolist(), lines.first[1:].tolist(), np.diff(first).tolist())]
-            marks = pa.StructArray.from_arrays(
-                [pa.array(c, f.type) for c, f in zip((keys, at - begin, back, on), MARK)], fields=list(MARK))
+            at, keys, first = find_marks(data, starts)
+            text = np.searchsorted(first, at, side="right") - 1
+            rows = pa.array(text + done)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(done, count), batch.column(1).slice(done, count), pa.array(held, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(first, pa.int32()), marks)], names=["place", "row", "lines", "marks"])
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(keys),
+                 pa.array(at - first[text], pa.int32())], names=["place", "row", "key", "at"])
             done += count
 
 
-def _shorten(text: str, matches: list[dict]) -> str:
-    """``text`` without the runs of lines that its matches show to be repeated."""
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The short hashes of the words of each text that is long enough to hold a passage."""
+    for batch in batches:
+        done = 0
+        for count, data, starts in groups(batch.column(1)):
+            _, hashes, first = _words(data, starts)
+            short = _short(hashes).tobytes()
+            long = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
+            held = [short[HASH_BYTES * a:HASH_BYTES * b] for a, b in zip(first[long].tolist(), first[long + 1].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(long + done)), pa.array(held, pa.binary())], names=["first_row", "words"])
+            done += count
+
+
+def _same(own: np.ndarray, source: np.ndarray) -> int:
+    """How many words are the same from the start on."""
+    count = min(len(own), len(source))
+    differs = np.flatnonzero((own[:count] != source[:count]).any(axis=1))
+    return int(differs[0]) if len(differs) else count
+
+
+def _shorten(text: str, ends: list[dict]) -> str:
+    """``text`` without the passages whose first and last marks are ``ends``."""
     data = text.encode()
-    lines = cut_lines(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-    own = lines.hashes.astype(np.uint32)
-    change = np.zeros(len(own) + 1, np.int64)
-    for match in matches:
-        start, source = match["at"] - match["back"], np.frombuffer(match["source"], np.uint32)
-        seen = own[start:start + len(source)]
-        differs = np.flatnonzero(seen != source[:len(seen)])
-        middle = np.searchsorted(differs, match["back"])
-        change[start + (differs[middle - 1] + 1 if middle else 0)] += 1
-        change[start + (differs[middle] if middle < len(differs) else len(seen))] -= 1
-    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False, append=False)).reshape(-1, 2)
-    kept, done = [], 0
-    for begin, end in edges.tolist():
-        if lines.before[end] - lines.before[begin] >= LEAST_WORDS:
-            kept.append(data[done:lines.start[begin]])
-            done = lines.start[end]
+    start, hashes, _ = _words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    own, kept, done, begin = _short(hashes), [], 0, 0
+    for end in sorted(ends, key=lambda e: (e["at"], not e["opens"])):
+        before, after = (np.frombuffer(end[k], np.uint8).reshape(-1, HASH_BYTES) for k in ("before", "after"))
+        if end["opens"]:
+            begin = end["at"] - _same(own[:end["at"]][::-1], before[::-1])
+        if end["closes"]:
+            stop = end["at"] + LEAST_WORDS
+            stop += _same(own[stop:], after)
+            kept.append(data[done:max(done, start[begin])])
+            done = start[stop]
     return b"".join([*kept, data[done:]]).decode()
 
 
 @F.arrow_udf(StringType())
-def _without_repeats(texts: pa.Array, matches: pa.Array) -> pa.Array:
+def _without_repeats(texts: pa.Array, ends: pa.Array) -> pa.Array:
     return pa.array([_shorten(text.as_py(), found.as_py()) if found.is_valid else None
-                     for text, found in zip(texts, matches)], pa.string())
-
-
-def _source_lines(lines: Column) -> Column:
-    """The source's lines beside a match: from as far back, to as far on, as the match asks for."""
-    begin = F.greatest(F.col("first_at") - F.col("back"), F.lit(0))
-    return F.substring(lines, HASH_BYTES * begin + 1, HASH_BYTES * (F.col("first_at") + F.col("on") - begin))
+                     for text, found in zip(texts, ends)], pa.string())
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` without passages that an earlier text holds, in their own columns."""
     row, place = F.xxhash64("doc_id", "text"), F.coalesce("doc_id", F.lit(-2**63))
     texts = documents.where("text is not null").select(place.alias("place"), row.alias("row"), "text")
-    marked = texts.mapInArrow(_mark_texts, (
-        "place long, row long, lines binary, marks array<struct<key:long,at:int,back:int,on:int>>")
-    ).where("size(marks) > 0").checkpoint()
-    marks = marked.select("place", "row", F.inline("marks"))
-    first = (marks.groupBy("key").agg(F.min_by("row", "place").alias("first_row"),
-                                      F.min_by("at", "place").alias("first_at"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    matches = marks.join(first, "key").where("row <> first_row or at > first_at")
-    sources = marked.select(F.col("row").alias("first_row"), "lines").dropDuplicates(["first_row"])
+    marks = texts.mapInArrow(_mark_texts, "place long, row long, key long, at int")
+    holders = Window.partitionBy("key").orderBy("place", "row", "at").rowsBetween(Window.unboundedPreceding, 0)
+    repeated = (marks.select("row", "at", F.first("row").over(holders).alias("first_row"),
+                             F.first("at").over(holders).alias("first_at"))
+                .where("row <> first_row or at > first_at"))
+    # Of marks whose passages touch, only the first and the last are needed.
+    beside = Window.partitionBy("row").orderBy("at", "first_row", "first_at")
+    ends = (repeated.withColumn("opens", F.coalesce(F.col("at") - F.lag("at").over(beside) > LEAST_WORDS, F.lit(True)))
+            .withColumn("closes", F.coalesce(F.lead("at").over(beside) - F.col("at") > LEAST_WORDS, F.lit(True)))
+            .where("opens or closes"))
+    sources = texts.select("row", "text").mapInArrow(_hash_words, "first_row long, words binary").dropDuplicates(["first_row"])
+    reach = F.least("first_at", F.lit(WINDOW_WORDS - 1))
+    before = F.substring("words", HASH_BYTES * (F.col("first_at") - reach) + 1, HASH_BYTES * reach)
+    after = F.substring("words", HASH_BYTES * (F.col("first_at") + LEAST_WORDS) + 1, F.lit(HASH_BYTES * (WINDOW_WORDS - 1)))
     # The added columns' names must not meet those of the documents.
-    found = (matches.join(sources, "first_row")
-             .select(F.col("row").alias("_repeats_row"), F.struct(
-                 "at", F.least("back", "first_at").alias("back"), _source_lines(F.col("lines")).alias("source")).alias("match"))
-             .groupBy("_repeats_row").agg(F.collect_set("match").alias("_repeats")))
+    found = (ends.join(sources, "first_row")
+             .select(F.col("row").alias("_repeats_row"),
+                     F.struct("at", "opens", "closes", before.alias("before"), after.alias("after")).alias("end"))
+             .groupBy("_repeats_row").agg(F.collect_list("end").alias("_repeats")))
     joined = documents.withColumn("_repeats_row", row).join(found, "_repeats_row", "left")
     shorter = _without_repeats(F.when(F.col("_repeats").isNotNull(), F.col("text")), "_repeats")
     return joined.withColumn("text", F.coalesce(shorter, "text")).select(*documents.columns)

@@ -91,6 +91,16 @@ def test_repeated_passages_stay_once(spark):
     assert len(got[8]) < 60
 
 
+def test_passages_pasted_at_any_word_are_deleted(spark):
+    texts, kept = [], {}
+    for i in range(200):
+        source, before, after = words(1000 + i, 150), words(2000 + i, 60), words(3000 + i, 60)
+        begin, length = i % 37, 50 + i % 12
+        texts += [(i, " ".join(source)), (1000 + i, " ".join(before + source[begin:begin + length] + after))]
+        kept |= {i: " ".join(source), 1000 + i: " ".join(before + after)}
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeats(table(spark, texts)).collect()} == kept
+
+
 def test_repeats_in_an_empty_table(spark):
     assert line_dedup.remove_repeats(table(spark, [])).count() == 0
 
