@@ -101,6 +101,17 @@ def test_passages_pasted_at_any_word_are_deleted(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeats(table(spark, texts)).collect()} == kept
 
 
+def test_a_common_sentence_does_not_hide_a_longer_passage(spark):
+    common, texts, kept = words(4, 24), [(0, " ".join(words(5, 50) + words(4, 24) + words(6, 50)))], {}
+    for i in range(1, 100):
+        passage = words(1000 + i, 13 + i % 5) + common + words(2000 + i, 14)
+        first, later = words(3000 + i, 60) + passage + words(4000 + i, 60), words(5000 + i, 60)
+        texts += [(i, " ".join(first)), (1000 + i, " ".join(later + passage + later[::-1]))]
+        kept |= {i: " ".join(first), 1000 + i: " ".join(later + later[::-1])}
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeats(table(spark, texts)).collect()}
+    assert got == kept | {0: texts[0][1]}
+
+
 def test_repeats_in_an_empty_table(spark):
     assert line_dedup.remove_repeats(table(spark, [])).count() == 0
 
