@@ -112,6 +112,13 @@ def test_a_common_sentence_does_not_hide_a_longer_passage(spark):
     assert got == kept | {0: texts[0][1]}
 
 
+def test_repeats_inside_one_text_stay_once(spark):
+    passage, own = " ".join(words(7, 60)), [" ".join(words(seed, 50)) for seed in range(20, 24)]
+    text = f"{own[0]} {passage} {own[1]} {passage} {own[2]} {passage} {own[3]}"
+    out = line_dedup.remove_repeats(table(spark, [(1, text), (1, text)])).collect()
+    assert [r.text for r in out] == [f"{own[0]} {passage} {own[1]} {own[2]} {own[3]}"] * 2
+
+
 def test_repeats_in_an_empty_table(spark):
     assert line_dedup.remove_repeats(table(spark, [])).count() == 0
 
