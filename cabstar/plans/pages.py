@@ -18,6 +18,9 @@ from cabstar.operators.partitioning import spread
 # The reference extraction stops each run after this many records.
 EXTRACT_CAP = 100000
 
+# A JSON string; its possessive loops need no stack for long strings.
+STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def is_json_array(body: Column) -> Column:
     """True when the text is one JSON array (NULL text is not)."""
@@ -31,20 +34,23 @@ def array_elements(body: Column) -> Column:
     Objects keep their member order (compact JSON text); a string element keeps
     its quotes and a null element is the text ``null``, so every element is
     valid JSON text again.  Pages of objects only (the normal case) are parsed
-    once; the element types are looked up only for pages holding other
-    elements.
+    once.  Other pages are parsed again with an ``s`` put before the content of
+    every string, which tells a string element from all others; this works for
+    pages of any size and for objects that repeat a member name.
     """
     texts = F.from_json(body, "array<string>")
-    values = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    marked = F.from_json(F.regexp_replace(body, STRING_PATTERN, '"s$1"'), "array<string>")
 
     def element(pair: Column) -> Column:
-        v, t = pair["v"], pair["t"]
-        return (F.when(F.schema_of_variant(v) == "STRING", F.to_json(v))
-                .when(t.isNull(), F.lit("null"))
-                .otherwise(t))
-
-    all_objects = F.forall(texts, lambda t: t.startswith("{"))
-    zipped = F.arrays_zip(texts.alias("t"), values.alias("v"))
+        quoted = F.to_json(F.array(pair["t"]))
+        return (F.when(pair["m"].startswith("s"), F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+                .when(pair["t"].isNull(), F.lit("null"))
+                .otherwise(pair["t"]))
+
+    # A string can hold the text of an object.
+    all_objects = F.forall(texts, lambda t: t.startswith("{")) & ~body.rlike(r'"(\{|\\u007[bB])')
+    # Zipping with NULL would lose the page.
+    zipped = F.arrays_zip(texts.alias("t"), F.coalesce(marked, F.array().cast("array<string>")).alias("m"))
     return (F.when(~is_json_array(body), F.lit(None))
             .when(all_objects, texts)
             .otherwise(F.transform(zipped, element)))

@@ -46,6 +46,15 @@ def test_non_object_elements_stay_rows_as_json(spark):
         [{"a": 1}, "text", 5, None, [1]]
 
 
+def test_repeated_member_names_lose_no_elements(spark):
+    # A made-up page: repeated names, and strings that look like other elements.
+    texts = ['{"a":1,"a":2}', '"text"', "5", '"5"', "null", '"null"', "[1]", '"{\\"a\\":1}"', '"s\\\\"', '""', "true"]
+    bodies = [f"[{', '.join(texts)}]", f"[{texts[0]}, {texts[7]}]"]
+    df = spark.createDataFrame([(i, 1, i, 10, 0, T0, 200, b) for i, b in enumerate(bodies)], SCHEMA)
+    got = [r.record for r in P.page_records(df).orderBy("page_no", "position").collect()]
+    assert got == texts + [texts[0], texts[7]]
+
+
 def test_cap_extract_stops_at_total_and_at_empty_pages(spark):
     df = pages_of(spark, 25, 10)
     assert P.cap_extract(df, total=100).count() == 25
