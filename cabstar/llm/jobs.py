@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm import (bpe, chat, decontamination, jaccard_join, line_dedup, multiset_fingerprint,
-                         secret_scan, token_files, toxicity, warc)
+                         phrases, repetition, secret_scan, token_files, toxicity, warc, whitening)
 from cabstar.session import new_run_folder
 from cabstar.sources.files import read_input
 
@@ -134,3 +134,35 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                                 new_run_folder(spark, "archives"))
     return warc.read_archives(spark, paths).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and repetition, and whether the quality rules keep it."""
+    measured = read_input(spark, data_dir, "documents").select(
+        "doc_id", repetition.repetition(F.col("text")).alias("found"))
+    counts = [F.col("found")[name].alias(name)
+              for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return measured.select("doc_id", *counts, repetition.is_short_or_repeated(F.col("found")).alias("base_failed"),
+                           repetition.is_kept(F.col("found")).alias("kept"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language of the documents."""
+    found = phrases.mine_phrases(read_input(spark, data_dir, "documents").select("text", "lang"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Each embedding's whitened value along each of the first components."""
+    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", whitening.whole_units("embedding").alias("units"))
+    model, distinct = whitening.fit(vectors, components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    error = whitening.identity_error(distinct.select(model.of(F.col("units"))["whitened"].alias("whitened")),
+                                     len(model.explained))
+    values = (vectors.where(F.size("units") == len(model.sums)).select("vec_id", model.of(F.col("units")).alias("found"))
+              .select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened")))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    return values.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                         "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))

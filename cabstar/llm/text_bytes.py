@@ -12,8 +12,10 @@ import pyarrow as pa
 #: Texts are handled together up to this many bytes; a longer text is handled alone.
 BYTES_AT_ONCE = 1 << 19
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-#: A random number for each byte; white space counts as nothing.
-BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+#: A random number for each byte.
+ALL_BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+#: The same, where white space counts as nothing.
+BYTE_VALUES = ALL_BYTE_VALUES.copy()
 BYTE_VALUES[:33] = 0
 #: The same without ASCII punctuation and case.
 _LETTER_VALUES = BYTE_VALUES.copy()
@@ -39,6 +41,16 @@ def run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
     return run ^ (run >> np.uint64(29))
 
 
+def runs(inside: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values starts and ends; none reaches into the next text.
+
+    The texts start at ``texts[:-1]``."""
+    edge = np.zeros(len(inside) + 1, bool)
+    edge[texts] = True
+    edge[1:-1] |= ~inside[:-1] | ~inside[1:]
+    return np.flatnonzero(inside & edge[:-1]), np.flatnonzero(inside & edge[1:]) + 1
+
+
 def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Where words start in ``data``, whose texts start at ``texts[:-1]``.
 
