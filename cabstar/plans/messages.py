@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cabstar.functions.columns import epoch_day
 from cabstar.functions.contract import Contract, is_json_object, judge_frame
 from cabstar.operators.partitioning import spread
+from cabstar.plans.pages import STRING_PATTERN
 
 
 def judged_messages(messages: DataFrame, contract: Contract) -> DataFrame:
@@ -64,10 +65,12 @@ FROM trip_messages GROUP BY 1, 2
 
 
 def json_string_member(value: Column, name: str) -> Column:
-    """The member ``name`` of a JSON object text when it is a JSON string, else NULL."""
-    member = F.try_variant_get(F.try_parse_json(value), f"$.{name}", "variant")
-    return F.when(is_json_object(value) & (F.schema_of_variant(member) == "STRING"),
-                  F.variant_get(member, "$", "string"))
+    """The member ``name`` of a JSON object text when it is a JSON string, else NULL.
+
+    An ``s`` put before the content of every string tells strings from all other members; of
+    members that share a name, the last counts."""
+    marked = F.from_json(F.regexp_replace(value, STRING_PATTERN, '"s$1"'), f"`s{name}` string")[f"s{name}"]
+    return F.when(is_json_object(value) & marked.startswith("s"), F.substring(marked, 2, 2**31 - 1))
 
 
 def stream_landing_reconciliation(messages: DataFrame, landed: DataFrame) -> DataFrame:
@@ -107,17 +110,15 @@ def unknown_field_report(messages: DataFrame, contract: Contract) -> DataFrame:
 def late_messages(messages: DataFrame, max_delay_minutes: int = 60) -> DataFrame:
     """Messages published more than ``max_delay_minutes`` after the trip they
     report ended (the end time read as UTC).  Stateless, so it runs on streams."""
-    end_text = F.get_json_object(F.col("value"), "$.trip_end_timestamp")
+    end_text = json_string_member(F.col("value"), "trip_end_timestamp")
     pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
     # Appending 'Z' pins the zone to UTC whatever the session time zone is.
     end_utc = F.try_to_timestamp(F.concat(end_text, F.lit("Z")),
                                  F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
-    is_text = F.schema_of_variant(
-        F.try_variant_get(F.try_parse_json(F.col("value")), "$.trip_end_timestamp", "variant")) == "STRING"
     delay = (F.unix_micros(F.col("published_at")) - F.unix_micros(F.col("trip_end"))) / 60e6
     return (messages.where(is_json_object(F.col("value")))
             .select("msg_key", "partition_id", "msg_offset", "published_at",
-                    F.when(is_text & end_text.rlike(pattern), end_utc).alias("trip_end"))
+                    F.when(end_text.rlike(pattern), end_utc).alias("trip_end"))
             .where(F.col("trip_end").isNotNull())
             .withColumn("delay_minutes", delay)
             .where(F.col("delay_minutes") > max_delay_minutes)

@@ -22,10 +22,16 @@ EXTRACT_CAP = 100000
 STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
+#: What Spark's parser accepts beyond JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_array(body: Column) -> Column:
-    """True when the text is one JSON array (NULL text is not)."""
-    return F.coalesce(F.json_array_length(body).isNotNull() & F.rtrim(body).endswith("]"),
-                      F.lit(False))
+    """True when the text is one JSON array (NULL text is not).
+
+    The body is parsed as the first of two elements, so that whatever follows its own array shows."""
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',"__end"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(parsed) == 2) & body.rlike(r"^[ \t\r\n]*\["), F.lit(False))
 
 
 def array_elements(body: Column) -> Column:
@@ -70,12 +76,9 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def fetch_summary(pages: DataFrame) -> DataFrame:
-    """One row per status-200 fetch: its record count and whether the body is
-    a JSON array (a cheap scan of the body, without building records)."""
+    """One row per status-200 fetch: whether the body is a JSON array."""
     return (pages.where(F.col("http_status") == 200)
-            .select("fetch_id", "run_id", "page_no",
-                    F.coalesce(F.json_array_length(F.col("body")), F.lit(0)).alias("n"),
-                    is_json_array(F.col("body")).alias("is_array")))
+            .select("fetch_id", "run_id", "page_no", is_json_array(F.col("body")).alias("is_array")))
 
 
 def counts_from_judged(summary: DataFrame, judged: DataFrame) -> DataFrame:
