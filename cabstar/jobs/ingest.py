@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cabstar.functions.contract import load_contract
 from cabstar.plans import messages as M
 from cabstar.plans import pages as P
-from cabstar.plans.ingest import judged_records, load_stamp, reject_rows, valid_rows
+from cabstar.plans.pulls import land_pages, land_pulls
+from cabstar.plans.unify import unify_sources
 from cabstar.session import new_run_folder
 from cabstar.sources import tables
 from cabstar.sources.files import (API_PAGES, CONTRACT_FIELDS, TRIP_MESSAGES, TRIPS_LANDED,
@@ -46,35 +47,33 @@ def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every fetched page, validate its records, stamp the load time,
     append valid rows to a landing table and quarantine rejects.
 
-    The judged records are staged once (cutting the lineage), then split into
-    the landing append and the quarantine; per-fetch counts come from the same
-    staged judgement.  Returns the rows this load appended.
+    Per-fetch counts come from the same staged judgement.  Returns the rows this load appended.
     """
     root = new_run_folder(spark, "ingest_api_pages")
-    contract = _contract(spark, data_dir)
-    pages = read_input(spark, data_dir, API_PAGES)
-    keep = ["fetch_id", "run_id", "page_no", "position"]
-    staged_path = f"{root}/_staging/judged"
-    totals = tables.replace_table(
-        judged_records(P.page_records(pages), "record", contract, keep), staged_path,
-        metrics={"valid": F.count_if(F.col("reason").isNull())})
-    judged = tables.read_table(spark, staged_path)
-    stamp = load_stamp()
+    contract, pages = _contract(spark, data_dir), read_input(spark, data_dir, API_PAGES)
+    judged, totals = land_pages(pages, contract, root)
     landing = f"{root}/trips_landed"
-    tables.append_table(valid_rows(judged, contract, stamp), landing)
     # Load totals, observed while staging (no second pass over the records).
     tables.record_stat(spark, landing, "last_load_records", int(totals["rows"]))
     tables.record_stat(spark, landing, "last_load_valid", int(totals["valid"]))
-    rejects = reject_rows(judged, keep, "record")
-    page_level = (P.page_rejects(pages)
-                  .select("fetch_id", "run_id", "page_no",
-                          F.lit(None).cast("bigint").alias("position"), "reason", "record"))
-    tables.append_table(rejects.unionByName(page_level), f"{root}/quarantine")
     tables.replace_table(P.counts_from_judged(P.fetch_summary(pages), judged),
                          f"{root}/ingest_counts")
     return tables.read_table(spark, landing).select(*contract.names)
 
 
+def pull_api_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every pull of the paged API, each to its own end; one row per pull with its counts."""
+    root = new_run_folder(spark, "pull_api_to_end")
+    return land_pulls(read_input(spark, data_dir, API_PAGES), _contract(spark, data_dir), root)
+
+
+def unify_trip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per trip from the landing table, the stream and the API pages."""
+    root = new_run_folder(spark, "unify_trip_sources")
+    return unify_sources(read_input(spark, data_dir, TRIPS_LANDED), read_input(spark, data_dir, TRIP_MESSAGES),
+                         read_input(spark, data_dir, API_PAGES), _contract(spark, data_dir, 2), root)
+
+
 def contract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stream message failing the contract, with its reason."""
     return M.contract_rejects(read_input(spark, data_dir, TRIP_MESSAGES),

@@ -2,17 +2,20 @@
 
 Page ``n`` is the records at offset ``n * page_size``; every task fetches its
 own page on an executor, so pages are fetched in parallel and a failed fetch
-is retried by Spark's task retry.  The number of pages is found by fetching a
-few: ever later ones until one is empty, then between the last two.  With
-``total``, only so many records are read.
+is retried by Spark's task retry.  Without ``pages`` or ``total``, the number of
+pages is found by fetching a few waves of WAVE_PAGES pages: ever later ones
+until one is empty, then between the last two.  This takes it that no whole wave
+before the end is empty; :func:`cabstar.plans.pulls.pull_api` reads wave by wave
+and needs no such guess.
 
 Options:
 
 * ``source``: ``url:<template>`` with ``{limit}``, ``{offset}``, ``{page}``
   and ``{order}`` placeholders (fetched over HTTP), or ``files:<folder>``
   with one ``page-<n>.json`` per page;
-* ``page_size`` (default 10000), ``total`` (default: all),
-  ``timeout`` seconds for HTTP (default 600), ``order`` (the ordering asked
+* ``page_size`` (default 10000), ``total`` records (default: all), or the
+  number of ``pages`` from ``first_page`` on;
+* ``timeout`` seconds for HTTP (default 600), ``order`` (the ordering asked
   of the API, so that pages are stable).
 
 Rows: ``page_no``, ``position`` in the page, ``record`` (the element as JSON
@@ -27,6 +30,8 @@ import os
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+#: Pages requested together; a wave without records is the end.
+WAVE_PAGES = 5
 SOURCE_NAME = "cabstar_paged"
 SCHEMA = "page_no bigint, position int, record string, fetch_ok boolean"
 
@@ -54,17 +59,25 @@ class PagedReader(DataSourceReader):
         self.source = options["source"]
         self.page_size = int(options.get("page_size", 10000))
         self.total = int(options["total"]) if "total" in options else None
+        self.first_page = int(options.get("first_page", 0))
+        self.pages = int(options["pages"]) if "pages" in options else None
         self.timeout = float(options.get("timeout", 600))
         self.order = options.get("order", "")
 
     def partitions(self):
-        pages = self._count_pages() if self.total is None else math.ceil(max(self.total, 0) / self.page_size)
+        pages = self.pages
+        if pages is None:
+            pages = self._count_pages() if self.total is None else math.ceil(max(self.total, 0) / self.page_size)
         # Spark reads one partition at least.
-        return [InputPartition(n) for n in range(max(pages, 1))]
+        return [InputPartition(self.first_page + n) for n in range(max(pages, 1))]
 
-    def _is_past_end(self, page_no: int) -> bool:
-        body = fetch_page(self.source, page_no, self.page_size, self.timeout, self.order)
-        return body is None or "".join(body.split()) == "[]"
+    def _is_past_end(self, wave: int) -> bool:
+        """Whether no page of the wave has a record."""
+        for page_no in range(wave * WAVE_PAGES, (wave + 1) * WAVE_PAGES):
+            body = fetch_page(self.source, page_no, self.page_size, self.timeout, self.order)
+            if body is not None and "".join(body.split()) != "[]":
+                return False
+        return True
 
     def _count_pages(self) -> int:
         last, end = -1, 0
@@ -73,7 +86,7 @@ class PagedReader(DataSourceReader):
         while end - last > 1:
             middle = (last + end) // 2
             last, end = (last, middle) if self._is_past_end(middle) else (middle, end)
-        return end
+        return end * WAVE_PAGES
 
     def read(self, partition):
         page_no = partition.value
