@@ -142,3 +142,8 @@ def taxi_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per payment type and company, read from the JSON records."""
     return reports.document_field_counts(_trips(spark, data_dir))
+
+
+def trip_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed each time a landed trip was corrected."""
+    return reports.trip_correction_log(_trips(spark, data_dir))

@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.functions.contract import load_contract
+from cabstar.plans import warehouse
 from cabstar.plans.messages import late_messages
 from cabstar.plans.sync import sent_changes, sync_changes
 from cabstar.session import new_run_folder
-from cabstar.sources import exports, tables
+from cabstar.sources import tables
 from cabstar.sources.files import CONTRACT_FIELDS, TRIP_MESSAGES, TRIPS_LANDED, is_folder, read_input, table_path
 from cabstar.streaming import flows as P
+from cabstar.streaming import star
 from cabstar.streaming.runner import (close_time_windows, final_watermark, open_sessions,
                                       run_available)
 from cabstar.streaming.sources import file_stream
@@ -27,31 +29,37 @@ from cabstar.streaming.sources import file_stream
 
 LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
-# Files per micro-batch: bounds what one batch holds (and persists) when a
-# replay finds a large backlog of arriving files.
+# Files per micro-batch of jobs whose result doesn't depend on how the files are
+# dealt; it bounds what one batch persists.  Jobs with a watermark read a finished
+# table in one batch: its files are in no order of time, so rows of later batches
+# would come behind the watermark and be dropped.
 MAX_FILES_PER_BATCH = 1000
 
 
+STAR_COLUMNS = ["trip_id", "trip_start_timestamp", "fare", "tips", "trip_total", "taxi_id", "company", "payment_type",
+                "pickup_census_tract", "dropoff_census_tract", "pickup_community_area", "dropoff_community_area"]
+
+
 def _contract(spark: SparkSession, data_dir: str, version: int = 1):
     return load_contract(read_input(spark, data_dir, CONTRACT_FIELDS), version)
 
 
-def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None) -> DataFrame:
     """A table as a stream of arriving files: its folder of part files, or its one file."""
     schema, path = read_input(spark, data_dir, name).schema, table_path(data_dir, name)
     if is_folder(spark, path):
-        return file_stream(spark, path, schema, max_files=MAX_FILES_PER_BATCH)
-    return file_stream(spark, data_dir, schema, pattern=f"{name}.parquet", max_files=MAX_FILES_PER_BATCH)
+        return file_stream(spark, path, schema, max_files=max_files)
+    return file_stream(spark, data_dir, schema, pattern=f"{name}.parquet", max_files=max_files)
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """The raw record stream: message files as they arrive."""
-    return _table_stream(spark, data_dir, TRIP_MESSAGES)
+    return _table_stream(spark, data_dir, TRIP_MESSAGES, max_files)
 
 
-def landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_stream(spark: SparkSession, data_dir: str, max_files: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Landed trip rows as a stream of arriving files."""
-    return _table_stream(spark, data_dir, TRIPS_LANDED)
+    return _table_stream(spark, data_dir, TRIPS_LANDED, max_files)
 
 
 def ingest_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +82,15 @@ def ingest_trip_stream_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:cabstar_{uuid.uuid4().hex[:10]};create=true"
     P.stream_ingest_jdbc(message_stream(spark, data_dir), contract, url, "trips_landed",
                          f"{root}/quarantine", f"{root}/_checkpoints/ingest")
-    back = exports.read_jdbc(spark, url, "trips_landed")
-    return back.select(*[back[f.name].cast(f.spark_type).alias(f.name) for f in contract.fields])
+    return P.read_landed_jdbc(spark, url, "trips_landed", contract)
+
+
+def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the star schema from the record stream; returns every fact row with the natural keys
+    of its dimension members."""
+    root = new_run_folder(spark, "stream_refresh_star")
+    star.refresh_star(message_stream(spark, data_dir), _contract(spark, data_dir), root, f"{root}/_checkpoints/star")
+    return warehouse.with_natural_keys(star.read_fact(spark, root), root).select(*STAR_COLUMNS)
 
 
 def publish_contract_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +107,7 @@ def publish_contract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one row per message identity, redeliveries dropped."""
     root = new_run_folder(spark, "stream_dedupe_messages")
-    run_available(P.dedupe_messages(message_stream(spark, data_dir)),
+    run_available(P.dedupe_messages(message_stream(spark, data_dir, max_files=None)),
                   f"{root}/_checkpoints/dedupe", f"{root}/messages")
     return spark.read.parquet(f"{root}/messages").select(
         "msg_key", "topic", "partition_id", "msg_offset", "published_at", "value")
@@ -111,7 +126,7 @@ def _windowed(spark: SparkSession, data_dir: str, name: str, aggregate, delay: s
     """Run a windowed aggregation over the stream in append mode, then close
     the windows still open at the end of the replay."""
     root = new_run_folder(spark, name)
-    stream = message_stream(spark, data_dir).withWatermark("published_at", delay)
+    stream = message_stream(spark, data_dir, max_files=None).withWatermark("published_at", delay)
     query = run_available(aggregate(stream), f"{root}/_checkpoints/{name}", f"{root}/emitted")
     emitted = spark.read.parquet(f"{root}/emitted")
     closed = close_time_windows(emitted, read_input(spark, data_dir, TRIP_MESSAGES),
@@ -146,7 +161,7 @@ def taxi_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     are emitted; those still open at the end are read from the state."""
     root = new_run_folder(spark, "taxi_shift_sessions")
     checkpoint = f"{root}/_checkpoints/shifts"
-    starts = P.trip_starts(landed_stream(spark, data_dir)).withWatermark("start", "1 day")
+    starts = P.trip_starts(landed_stream(spark, data_dir, max_files=None)).withWatermark("start", "1 day")
     # Merge each task's sessions before the shuffle, so a very busy taxi sends
     # a few merged sessions instead of all its rows to one state partition.
     previous = spark.conf.get(LOCAL_SESSION_MERGE, None)

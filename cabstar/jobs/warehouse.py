@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstar.plans import warehouse
 from cabstar.plans.models import DIMENSION_BY_NAME, DOCUMENT_COLUMNS, FACT_COLUMNS
 from cabstar.plans.backfill import replay_daily_loads
-from cabstar.plans.star import company_side_report
+from cabstar.plans.star import company_side_report, month_statement
 from cabstar.plans.star import revenue_by_payment_type as revenue_report
 from cabstar.session import new_run_folder
 from cabstar.sources import tables
@@ -119,6 +119,16 @@ def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_side_report(fact, dims, areas)
 
 
+def fact_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement of April 2024 per company and payment type, from the month-partitioned fact."""
+    root = new_run_folder(spark, "fact_month_report")
+    trips = _trips(spark, data_dir)
+    warehouse.write_dimensions(trips, root)
+    warehouse.write_fact(trips, root)
+    return month_statement(tables.read_table(spark, warehouse.table(root, warehouse.FACT)),
+                           warehouse.read_dimensions(spark, root), "2024-04")
+
+
 def catch_up_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the fact by replaying landings one load day at a time with the
     strict high-water-mark rule; one row per day with what it appended."""

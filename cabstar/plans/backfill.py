@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstar.functions.columns import epoch_day
+from cabstar.functions.columns import epoch_day, stamp_inserted
 from cabstar.operators.incremental import filter_new_rows, high_water_mark
 from cabstar.plans import warehouse
-from cabstar.plans.models import build_fact
+from cabstar.plans.models import FACT_COLUMNS, build_fact
 from cabstar.sources import tables
 
 LOAD_DAY = "load_day"
@@ -57,3 +57,20 @@ def replay_daily_loads(trips: DataFrame, root: str) -> list[tuple]:
                         tables.read_mark(spark, fact_path)))
     return results
 
+
+def repair_fact(trips: DataFrame, root: str) -> DataFrame:
+    """Append the landed rows that the fact lacks, and return them.
+
+    Strict loads skip rows that start at or before the mark they find.  Equal rows are matched one
+    to one, so a missing copy is added too; rows already loaded are not touched.  Members that only
+    skipped rows have join the dimensions first."""
+    spark = trips.sparkSession
+    warehouse.grow_dimensions(trips, root)
+    expected = build_fact(trips, warehouse.read_dimensions(spark, root), broadcast=warehouse.dimension_fits(spark, root))
+    compared = [c for c in FACT_COLUMNS if c != "_insert_ts"]
+    held = tables.read_table(spark, warehouse.table(root, warehouse.FACT)).select(*compared)
+    path = warehouse.table(root, "_staging/repair")
+    tables.replace_table(stamp_inserted(expected.select(*compared).exceptAll(held)), path)
+    missing = tables.read_table(spark, path)
+    warehouse.append_fact(missing, root)
+    return missing

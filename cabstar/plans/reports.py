@@ -550,3 +550,19 @@ SENTINEL_PROFILE_SQL = (
     "SELECT f.field_name, f.default_value, c.rows_at_default\nFROM contract_fields f JOIN (\n"
     + "\nUNION ALL ".join(_sentinel_sql(c) for c in LANDED_COLUMNS[2:23])
     + "\n) c USING (field_name)\nWHERE f.contract_version = 1\n")
+
+
+def trip_correction_log(trips: DataFrame) -> DataFrame:
+    """What changed each time a landed trip was corrected.
+
+    A trip's versions are its distinct extraction times.  Repeated rows are reduced before the
+    shuffle, so the window holds one row per version."""
+    versions = latest_per_key(trips, ["trip_id", "extracted_ts"], [])
+    compared = [c for c in trips.columns if c not in ("trip_id", "extracted_ts")]
+    before = F.lag(F.struct("extracted_ts", *compared)).over(Window.partitionBy("trip_id").orderBy("extracted_ts"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in compared]))
+    return (versions.withColumn("before", before).where(F.col("before").isNotNull())
+            .select("trip_id", "extracted_ts", F.col("before.extracted_ts").alias("previous_extracted_ts"),
+                    changed.alias("changed_fields"),
+                    (F.col("trip_total").cast("double") - F.col("before.trip_total").cast("double")).alias("total_change"))
+            .where(F.size("changed_fields") > 0))

@@ -8,6 +8,8 @@ with a small dimension; the aggregation is partial before its one shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from cabstar.functions.columns import cents
 from cabstar.operators.dimensional import BROADCAST_BUDGET_BYTES, lookup_side_bytes
 from cabstar.plans.models import build_fact
 
+#: The column by which the stored fact is partitioned.
+MONTH_PARTITION = "trip_month"
+
 
 def join_dimension(fact: DataFrame, dim: DataFrame, sk: str, columns: list[str],
                    fact_sk: str | None = None, prefix: str = "",
@@ -75,3 +80,29 @@ def company_side_report(fact: DataFrame, dims: dict[str, DataFrame], areas: Data
         ["company", "pickup_side"],
         [F.count(F.lit(1)).alias("trips"), F.sum(cents("trip_total")).alias("revenue_cents"),
          F.sum(F.col("trip_miles").cast("double")).alias("miles")])
+
+
+MONEY = {"fare_cents": "fare", "tips_cents": "tips", "tolls_cents": "tolls", "extras_cents": "extras", "total_cents": "trip_total"}
+
+
+def month_statement(fact: DataFrame, dims: dict[str, DataFrame], month: str) -> DataFrame:
+    """Trips and money of one month (``yyyy-MM``) per company and payment type.
+
+    ``fact`` is the stored fact with its month partitions, of which only this one is read.  Rows are
+    added up by their surrogate keys before they meet the dimensions."""
+    start, following = f"{month}-01", f"{dt.date.fromisoformat(f'{month}-28') + dt.timedelta(days=4):%Y-%m}-01"
+    rows = fact.where((F.col(MONTH_PARTITION) == month) & (F.col("trip_start_timestamp") >= start)
+                      & (F.col("trip_start_timestamp") < following))
+    by_key = rows.groupBy("company_sk", "payment_type_sk").agg(
+        F.count(F.lit(1)).alias("trips"), *[F.sum(cents(column)).alias(name) for name, column in MONEY.items()])
+    named = join_dimension(join_dimension(by_key, dims["dim_company"], "company_sk", ["company"]),
+                           dims["dim_payment_types"], "payment_type_sk", ["payment_type"])
+    return named.select("company", "payment_type", "trips", *MONEY)
+
+
+FACT_MONTH_REPORT_SQL = f"""
+SELECT company, payment_type, count(*) AS trips,
+       {", ".join(f"CAST(sum(CAST(round(CAST({c} AS DOUBLE) * 100) AS BIGINT)) AS BIGINT) AS {n}" for n, c in MONEY.items())}
+FROM trips_landed WHERE trip_start_timestamp >= '2024-04-01' AND trip_start_timestamp < '2024-05-01'
+GROUP BY company, payment_type
+"""

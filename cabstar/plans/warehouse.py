@@ -19,12 +19,12 @@ from cabstar.operators import incremental
 from cabstar.operators.partitioning import spread
 from cabstar.operators.dimensional import (BROADCAST_BUDGET_BYTES, build_dimensions_from_members,
                                            coded_member_times, decode_member_times,
-                                           lookup_side_bytes, lookup_size, lookup_size_metric,
-                                           odd_member_times)
+                                           lookup_keys, lookup_side_bytes, lookup_size,
+                                           lookup_size_metric, odd_member_times)
 from cabstar.operators.quality import (Check, check_accepted_values, check_not_null,
                                        check_relationships, check_unique, run_checks)
 from cabstar.plans.adhoc import register_tables
-from cabstar.plans.models import (DIMENSIONS, build_documents, build_fact)
+from cabstar.plans.models import DIMENSION_BY_NAME, DIMENSIONS, build_documents, build_fact
 from cabstar.plans.reports import ACCEPTED_PAYMENT_TYPES
 from cabstar.session import run_concurrently
 from cabstar.sources import tables
@@ -108,6 +108,24 @@ def _write_dimension(dim: DataFrame, root: str, spec, upsert_key: str | None = N
     return stats
 
 
+def grow_dimensions(trips: DataFrame, root: str) -> None:
+    """Add the members of ``trips`` to the dimensions and move their latest trip forward.
+
+    Rows may be of any age: a member's ``last_trip_ts`` never moves back."""
+    types = {f.name: f.dataType for f in trips.schema.fields}
+    members = _stage_members(trips, table(root, "_staging/new_members"), DIMENSIONS)
+    new = build_dimensions_from_members(members, DIMENSIONS, types)
+
+    def grow(spec) -> None:
+        rows, path = new[spec.name], table(root, spec.name)
+        if tables.table_exists(trips.sparkSession, path):
+            rows = rows.unionByName(tables.read_table(trips.sparkSession, path))
+        fixed = [c for c in rows.columns if c != "last_trip_ts"]
+        _write_dimension(rows.groupBy(*fixed).agg(F.max("last_trip_ts").alias("last_trip_ts")), root, spec)
+
+    run_concurrently([(lambda s=spec: grow(s)) for spec in DIMENSIONS])
+
+
 def dimension_fits(spark: SparkSession, root: str) -> dict[str, bool]:
     """Which dimensions fit the broadcast budget, from the sizes recorded when
     they were written (measured only for a dimension without a record)."""
@@ -280,6 +298,16 @@ def run_data_tests(trips: DataFrame, root: str) -> DataFrame:
     return results
 
 
+def with_natural_keys(fact: DataFrame, root: str) -> DataFrame:
+    """Fact rows with the natural key of each of their dimension members, named as in the landing table."""
+    spark = fact.sparkSession
+    dims, fits = read_dimensions(spark, root), dimension_fits(spark, root)
+    for _, fk, dim, pk in RELATIONSHIPS:
+        name = "taxi_id" if fk == "taxi_sk" else fk.removesuffix("_sk")
+        fact = lookup_keys(fact, dims[dim], fk, pk, DIMENSION_BY_NAME[dim].key, alias=name, broadcast=fits[dim])
+    return fact
+
+
 # The data tests of a full build, for DuckDB over the landing table by name.
 # On a full build every fact key has its dimension row, so the relationship
 # checks count fact rows whose key text has no member among either role.

@@ -23,6 +23,24 @@ def test_streams_read_folders_of_part_files(spark, small, tmp_path):
         assert one.exceptAll(parts).count() == 0 and parts.exceptAll(one).count() == 0
 
 
+def test_watermarks_drop_no_rows_of_finished_tables(spark, small, tmp_path):
+    """Part files in no order of time, more than a micro-batch of a live stream would take."""
+    for name in ("trip_messages", "trips_landed", "contract_fields"):
+        rows = spark.read.parquet(f"{small}/{name}.parquet")
+        rows.repartition(40, F.rand(5)).write.parquet(f"{tmp_path}/{name}.parquet")
+    limit, streams.MAX_FILES_PER_BATCH = streams.MAX_FILES_PER_BATCH, 7
+    try:
+        for job in (streams.stream_trips_per_window, streams.stream_rejects_per_window, streams.stream_dedupe_messages,
+                    streams.stream_company_revenue_sliding, streams.taxi_shift_sessions):
+            one, parts = job(spark, small), job(spark, str(tmp_path))
+            if "total" in one.columns:
+                one, parts = (d.withColumn("total", F.round("total", 6)) for d in (one, parts))
+            assert one.count() > 0
+            assert one.exceptAll(parts).count() == 0 and parts.exceptAll(one).count() == 0
+    finally:
+        streams.MAX_FILES_PER_BATCH = limit
+
+
 def test_an_append_without_its_mark_is_not_repeated(spark, tmp_path):
     target = f"{tmp_path}/fact"
     rows = spark.createDataFrame([("2024-01-01", 1), ("2024-01-02", 2)], "ts string, n int")
@@ -77,11 +95,11 @@ def test_idle_gaps_ignore_the_session_time_zone(spark):
 def test_jdbc_tables_are_found_and_bad_urls_fail(spark):
     import pytest
 
-    from cabstar.streaming.flows import _table_exists
+    from cabstar.sources.database import table_exists
 
     url = "jdbc:derby:memory:recovery;create=true"
     exports.write_jdbc(spark.createDataFrame([(1,)], "n int"), url, "landed_batches", None)
-    assert _table_exists(spark, url, None, "landed_batches")
-    assert not _table_exists(spark, url, None, "landedxbatches")
+    assert table_exists(spark, url, None, "landed_batches")
+    assert not table_exists(spark, url, None, "landedxbatches")
     with pytest.raises(Exception):
-        _table_exists(spark, "jdbc:nothing:here", None, "landed_batches")
+        table_exists(spark, "jdbc:nothing:here", None, "landed_batches")
