@@ -34,6 +34,7 @@ RUNS = 4
 SAMPLED = {16: (0, 5, 10, 15), 4: (0, 1, 3), 1: (0,)}
 #: Each stretch of so many words of an item has a window's start.
 WORDS_A_START = 5
+SHORT_ITEM = 15
 ITEMS_AT_ONCE = 20_000
 FOUND = "array<struct<item_id:long,word:int,edits:int>>"
 
@@ -66,10 +67,13 @@ class Items:
         words, first = word_hashes(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
         vocabulary, symbols, counts = np.unique(words, return_inverse=True, return_counts=True)
         symbols = symbols + 1
-        # The rarest word of each stretch starts a window.
-        places = [int(begin + np.argmin(counts[symbols[begin:begin + WORDS_A_START] - 1]))
-                  for a, b in zip(first.tolist(), first[1:].tolist())
-                  for begin in range(a, max(a + 1, b - WORDS_A_START + 1) if b > a else a, WORDS_A_START)]
+        # The rarest word of each stretch starts a window, and every word of a short item does: with few
+        # windows, a single changed word could spoil them all.
+        places = []
+        for a, b in zip(first.tolist(), first[1:].tolist()):
+            places += range(a, b) if b - a < SHORT_ITEM else [
+                int(begin + np.argmin(counts[symbols[begin:begin + WORDS_A_START] - 1]))
+                for begin in range(a, b - WORDS_A_START + 1, WORDS_A_START)]
         places = np.array(places, np.int64)
         starts = np.zeros(len(vocabulary) + 1, bool)
         starts[symbols[places]] = True

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 PASSAGE_END = r"\n|(?<=[.!?]) "
 SEEDS = (11, 23)
-#: Each 64-bit word holds four counters of 15 bits, at these places.
-COUNTER_BITS, PLACES = 15, (0, 15, 30, 45)
-_ONES = sum(1 << place for place in PLACES)
+#: Each 64-bit word of a fingerprint holds two counters of 30 bits, more than a text has passages.
+COUNTER_BITS, PLACES = 30, (0, 30)
+#: Up to MOST_NARROW passages are first added up in four counters of half the width, in half the time.
+NARROW_BITS, NARROW_PLACES = 15, (0, 15, 30, 45)
+MOST_NARROW = (1 << NARROW_BITS) - 1
+_ONES = sum(1 << place for place in NARROW_PLACES)
+_EVERY_OTHER = sum(MOST_NARROW << place for place in PLACES)
 _WORD = (1 << 60) - 1
-SIGNS = len(SEEDS) * COUNTER_BITS * len(PLACES)
+WORDS = 2 * len(SEEDS) * NARROW_BITS
 
 
 def _word_sum(a: Column, b: Column) -> Column:
@@ -31,17 +35,33 @@ def _word_sum(a: Column, b: Column) -> Column:
 def _passage_vector(passage: Column) -> Column:
     """How many passages, a plain hash, and the bits of each seed's hash spread over counters."""
     hashes = F.array(*[F.xxhash64(F.lit(seed), passage) for seed in SEEDS])
-    shifts = F.array(*[F.lit(k) for k in range(COUNTER_BITS)])
+    shifts = F.array(*[F.lit(k) for k in range(NARROW_BITS)])
     spread = F.flatten(F.transform(hashes, lambda h: F.transform(
         shifts, lambda k: F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(_ONES)))))
     return F.concat(F.array(F.lit(1).cast("long"), hashes[0].bitwiseAND(F.lit(_WORD))), spread)
 
 
+def _zero(words: int) -> Column:
+    return F.array_repeat(F.lit(0).cast("long"), 2 + words)
+
+
+def _widen(narrow: Column) -> Column:
+    counters = F.slice(narrow, 3, WORDS // 2)
+    return F.concat(F.slice(narrow, 1, 2), F.transform(counters, lambda w: w.bitwiseAND(F.lit(_EVERY_OTHER))), F.transform(
+        counters, lambda w: F.call_function("shiftrightunsigned", w, F.lit(NARROW_BITS)).bitwiseAND(F.lit(_EVERY_OTHER))))
+
+
 def vector(text: Column) -> Column:
     """The fingerprint of ``text`` as an array of words that can be added."""
-    zero = F.array_repeat(F.lit(0).cast("long"), 2 + len(SEEDS) * COUNTER_BITS)
-    return F.aggregate(F.split(F.coalesce(text, F.lit("")), PASSAGE_END, -1), zero,
-                       lambda total, passage: insert(total, _passage_vector(passage)))
+    def add_part(passages: Column, total: Column, part: Column) -> Column:
+        own = F.slice(passages, part * MOST_NARROW + 1, F.lit(MOST_NARROW))
+        return insert(total, _widen(F.aggregate(own, _zero(WORDS // 2), lambda t, passage: insert(t, _passage_vector(passage)))))
+
+    # The text is split once, whatever its number of parts.
+    split = F.array(F.split(F.coalesce(text, F.lit("")), PASSAGE_END, -1))
+    return F.transform(split, lambda passages: F.aggregate(
+        F.sequence(F.lit(0), F.floor((F.size(passages) - 1) / MOST_NARROW).cast("int")), _zero(WORDS),
+        lambda total, part: add_part(passages, total, part)))[0]
 
 
 def insert(a: Column, b: Column) -> Column:
@@ -62,7 +82,7 @@ def as_text(fingerprint: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of passages in common, from 0 to 1; 1 for equal fingerprints."""
     def signs(fingerprint: Column) -> Column:
-        words = F.slice(fingerprint, 3, len(SEEDS) * COUNTER_BITS)
+        words = F.slice(fingerprint, 3, WORDS)
         places = F.array(*[F.lit(place) for place in PLACES])
         return F.flatten(F.transform(words, lambda word: F.transform(places, lambda place: (
             2 * F.call_function("shiftrightunsigned", word, place).bitwiseAND(F.lit((1 << COUNTER_BITS) - 1))

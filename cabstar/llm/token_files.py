@@ -8,7 +8,9 @@ decoded without what comes before it, with a few NumPy operations per selector.
 Layout: the packed words; the first word of each block; doc_id and number of ids of
 each document; three counts and a closing mark.
 
-A null text counts as empty: its document holds the end id alone.
+A null text counts as empty: its document holds the end id alone.  Documents without an id
+come first and are stored under NO_ID, the smallest number there is; rows that share an id
+follow each other in any order.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.llm.shared_files import one_task_each, open_for_reading, write_new
 
+NO_ID = -2**63
 #: How many ids a word holds, and their width in bits, by selector.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12),
            (4, 15), (3, 20), (2, 30), (1, 60))
@@ -229,7 +232,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
         for batch in batches:
             current = current or _File()
             ids, lengths = encoder.encode(batch.column(1))
-            current.add(batch.column(0).to_numpy(), np.insert(ids, np.cumsum(lengths), END_ID), lengths + 1)
+            current.add(batch.column(0).fill_null(NO_ID).to_numpy(), np.insert(ids, np.cumsum(lengths), END_ID), lengths + 1)
             if current.n_words >= FILE_WORDS:
                 written.append(current.finish(folder))
                 current = None
@@ -286,7 +289,7 @@ def read_token_files(spark: SparkSession, files: list[tuple[str, int]]) -> DataF
                     ids = tokens.ids(int(starts[begin]), int(starts[end])).astype("<u4").tobytes()
                     cuts = 4 * (starts[begin:end + 1] - starts[begin])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(tokens.doc_ids[begin:end]), pa.array(starts[begin:end] + before),
+                        [pa.array(tokens.doc_ids[begin:end], mask=tokens.doc_ids[begin:end] == NO_ID), pa.array(starts[begin:end] + before),
                          pa.array(np.diff(starts[begin:end + 1])),
                          pa.array([ids[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())],
                         names=["doc_id", "start", "n_tokens", "ids"])

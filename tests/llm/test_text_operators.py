@@ -77,6 +77,23 @@ def test_packed_ids_round_trip(count):
     assert (token_files.unpack(packed[blocks[-1]:]) == ids[(len(blocks) - 1) * token_files.BLOCK_IDS:]).all()
 
 
+def test_token_files_equal_the_library(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    texts = [(5, "It's  a test, ÜBER 123"), (-3, None), (None, "no id"), (7, ""), (6, "日本語 <|endoftext|> " * 400), (6, "again"), (None, "")]
+    files = token_files.write_token_files(table(spark, texts), path, f"file:{tmp_path}")
+    got = sorted(token_files.read_token_files(spark, files).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [None, None, -3, 5, 6, 6, 7]
+    assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in got) == sorted(
+        plain.encode(t or "", add_special_tokens=False).ids + [token_files.END_ID] for _, t in texts)
+    assert [r.start for r in got] == np.cumsum([0] + [r.n_tokens for r in got])[:-1].tolist()
+    empty = token_files.write_token_files(table(spark, []), path, f"file:{tmp_path}/empty")
+    assert token_files.read_token_files(spark, empty).count() == 0
+
+
 def test_repeated_passages_stay_once(spark):
     passage = " ".join(words(3, 60)).capitalize() + "."
     own = [" ".join(words(seed, 70)) for seed in range(10, 14)]
@@ -119,6 +136,37 @@ def test_repeats_inside_one_text_stay_once(spark):
     assert [r.text for r in out] == [f"{own[0]} {passage} {own[1]} {own[2]} {own[3]}"] * 2
 
 
+def test_a_copy_of_repetitive_words_remains(spark):
+    refrain, own = " ".join(words(8, 6) * 20), [" ".join(words(seed, 50)) for seed in range(30, 34)]
+    texts = [(1, f"{own[0]} {refrain} {own[1]}"), (2, f"{own[2]} {refrain} {own[3]}"), (3, refrain)]
+    got = {r.doc_id: r.text.split() for r in line_dedup.remove_repeats(table(spark, texts)).collect()}
+    assert got[1][:50 + line_dedup.LEAST_WORDS] == texts[0][1].split()[:50 + line_dedup.LEAST_WORDS]
+    assert got[1][-50:] == own[1].split() and len(got[1]) < 150
+    assert got[2] == f"{own[2]} {own[3]}".split() and len(got[3]) < 6
+
+
+def test_shared_passages_against_a_plain_search(spark):
+    """Whatever passage of 40 words an earlier text holds, no later one does afterwards."""
+    pick, stock = random.Random(9), [words(600 + i, 200) for i in range(12)]
+    texts = []
+    for i in range(120):
+        text = []
+        for _ in range(pick.randint(1, 4)):
+            source, begin = pick.choice(stock), pick.randint(0, 140)
+            text += words(7000 + pick.randrange(10**6), pick.randint(5, 60)) + source[begin:begin + pick.randint(20, 60)]
+        texts.append((i, " ".join(text)))
+    got = {r.doc_id: r.text.split() for r in line_dedup.remove_repeats(table(spark, texts)).collect()}
+    least, seen, left = line_dedup.LEAST_WORDS + line_dedup.WINDOW_WORDS - 1, set(), 0
+    assert least == 40
+    for i, text in texts:
+        held = {tuple(got[i][j:j + least]) for j in range(len(got[i]) - least + 1)}
+        left += bool(held & seen)
+        seen |= held
+    assert left == 0
+    # No word of the input is lost altogether.
+    assert {w for _, text in texts for w in text.split()} == {w for text in got.values() for w in text}
+
+
 def test_repeats_in_an_empty_table(spark):
     assert line_dedup.remove_repeats(table(spark, [])).count() == 0
 
@@ -138,6 +186,25 @@ def test_changed_benchmark_items_are_found(spark):
     assert all(r.edits <= r.doc_id % 5 and r.word == 40 for r in found)
 
 
+@pytest.mark.parametrize("length", [5, 8, 12])
+def test_short_benchmark_items_with_a_changed_word_are_found(spark, length):
+    pick, items, texts = random.Random(length), [], []
+    for i in range(100):
+        item = words(9000 + i, length)
+        items.append((i, " ".join(item)))
+        item[pick.randrange(length)] = "other"
+        texts.append((i, " ".join(words(9500 + i, 30) + item + words(9800 + i, 30))))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = table(spark, texts).select("doc_id", F.inline(decontamination.find_items(F.col("text"), benchmark))).collect()
+    assert all(r.doc_id == r.item_id for r in found) and len(found) >= 95
+
+
+def test_no_items_in_empty_tables(spark):
+    items = spark.createDataFrame([(1, "some words of an item")], "item_id long, text string")
+    for texts, benchmark in ((table(spark, []), items), (table(spark, [(1, "a text")]), items.limit(0))):
+        assert texts.select(F.inline(decontamination.find_items(F.col("text"), benchmark))).count() == 0
+
+
 def test_edit_distance_against_the_plain_recurrence():
     pick = random.Random(6)
     for _ in range(50):
@@ -160,6 +227,18 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert tuple(row) == (True, True, True)
 
 
+def test_likeness_of_short_and_of_very_long_texts(spark):
+    def lines(name, n):
+        return "\n".join(f"{name} {i}" for i in range(n))
+
+    pairs = [(lines("a", 70000), lines("b", 70000), 0.0), (lines("a", 40000), lines("a", 40000)[::-1][:9] + lines("a", 40000), 1.0),
+             (lines("a", 900), lines("a", 450) + "\n" + lines("b", 450), 0.5), (lines("a", 900), lines("b", 900), 0.0), (None, "", 1.0)]
+    rows = spark.createDataFrame(pairs, "a string, b string, share double")
+    got = rows.select("share", *[multiset_fingerprint.vector(F.col(c)).alias(c) for c in "ab"]).select(
+        "share", multiset_fingerprint.likeness(F.col("a"), F.col("b")).alias("found")).collect()
+    assert all(abs(r.found - r.share) < 0.3 for r in got), got
+
+
 def test_secrets_and_their_places(spark):
     texts = [(1, "é password = 'abcdefgh1' AKIA" + "A" * 12), (2, "0" * 32), (3, None), (4, "token: short"), (2, "nothing")]
     found = secret_scan.scan_secrets(table(spark, texts)).select("doc_id", secret_scan.as_text(F.col("secrets"))).collect()
@@ -189,6 +268,25 @@ def test_similarity_join_against_all_pairs(spark):
     assert got[903].class_id == 902 and got[904].class_id == 904 and got[901].class_id == 900
 
 
+def test_near_copies_of_texts_that_share_an_id(spark):
+    one, other, third = words(41, 100), words(42, 100), words(43, 100)
+    texts = [(1, one), (1, other), (2, one[:-1] + ["x"]), (3, other[:-1] + ["x"]), (None, third), (None, third[:-1] + ["x"]), (4, third[1:])]
+    got = jaccard_join.join_similar(table(spark, [(i, " ".join(t)) for i, t in texts])).collect()
+    assert sorted((r.doc_id or 0, r.n_links) for r in got) == [(0, 2), (0, 2), (1, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
+
+
+def test_large_group_of_near_copies(spark):
+    """A group that no split divides keeps all its links."""
+    base, pick, texts = words(44, 150), random.Random(45), []
+    for i in range(300):
+        copy = list(base)
+        copy[pick.randrange(150)] = f"edit{i}"
+        texts.append((i, " ".join(copy)))
+    got = jaccard_join.join_similar(table(spark, texts + [(999, " ".join(words(46, 150)))])).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: 0 for i in range(300)} | {999: 999}
+    assert sum(r.n_links for r in got) >= 0.95 * 300 * 299
+
+
 def test_connected_groups(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(100, 50), (50, 70), (8, 8)]
     got = {tuple(r) for r in jaccard_join.components(spark.createDataFrame(edges, "a long, b long")).collect()}
