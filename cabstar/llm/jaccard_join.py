@@ -4,8 +4,11 @@ A text is the set of its runs of NGRAM_WORDS words, without case and punctuation
 with equal sets are one class and are joined once.  In each run a class samples a few of its
 n-grams by a hash, so that similar sets sample the same ones, and goes to a bucket for each.
 Buckets over SMALL_BUCKET classes are split again by the next sample, up to DEPTH times;
-all others are compared by brute force on their exact sets.  RUNS independent runs find a
-pair at the least similarity with a chance of 0.95 or more, also in the deepest buckets.
+all others are compared by brute force on their exact sets.  A class takes SAMPLED paths at
+each split, and two sets at the least similarity share one of these on average: fewer would
+lose pairs from split to split, and with more a group of near copies, which no split divides,
+would double each time.  RUNS independent runs find such a pair with a chance of 0.95 or
+more in the deepest buckets, and of 0.999 in small ones.
 
 A bucket that stays large, such as thousands of near copies, is dealt into blocks, and each
 pair of blocks is compared on its own.  A bucket reports each class's number of similar
@@ -13,7 +16,7 @@ documents, counting a pair only in the first bucket it shares, and one edge to a
 its group, so the output grows with the classes and not with the pairs.
 
 Texts shorter than an n-gram are one n-gram.  Texts without words are alike if they are
-equal; null counts as empty.  Rows that repeat an id are each a document.
+equal; null counts as empty.  Rows that repeat an id, or have none, are each a document.
 """
 
 from __future__ import annotations
@@ -30,9 +33,9 @@ from cabstar.llm.text_bytes import groups, run_hashes, word_hashes
 
 NGRAM_WORDS = 5
 LEAST_SIMILARITY = 0.8
-RUNS, DEPTH = 5, 4
+RUNS, DEPTH = 8, 4
 #: How many n-grams a class samples for each split, on average.
-SAMPLED = 2.0
+SAMPLED = 1 / LEAST_SIMILARITY
 SMALL_BUCKET = 128
 BLOCK_CLASSES = 512
 COLUMNS_AT_ONCE = 4096
@@ -144,6 +147,12 @@ def _compare_buckets(buckets: pa.Array) -> pa.Array:
     return pa.array([_compare(bucket) for bucket in buckets], kind)
 
 
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = np.array([key for key, _ in ngram_sets(batch.column(1))], np.uint64).view(np.int64)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], names=["doc_id", "text", "class"])
+
+
 def _gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         grams = [own.astype(np.uint32) for _, own in ngram_sets(batch.column(1))]
@@ -186,8 +195,11 @@ def join_similar(documents: DataFrame) -> DataFrame:
     held = (found.groupBy("class").agg(F.array_sort(F.collect_set(F.struct(
         "bucket", F.ceil(F.col("n") / BLOCK_CLASSES).cast("int").alias("blocks"), block.alias("part")))).alias("buckets"))
         .join(classes, "class"))
-    sets = (texts.join(held.select(F.col("text_id").alias("doc_id"), F.struct("class", "copies", "buckets").alias("held")), "doc_id")
-            .select("held.class", "text", F.struct("held.copies", "held.buckets").alias("buckets"))
+    # A text is fetched by its class and its id, as several texts may share an id, and many documents a class.
+    own_id = F.coalesce("doc_id", F.lit(-2**63)).alias("own_id")
+    wanted = held.select("class", F.coalesce("text_id", F.lit(-2**63)).alias("own_id"), F.struct("copies", "buckets").alias("buckets"))
+    sets = (texts.mapInArrow(_classes, "doc_id long, text string, class long").select("class", own_id, "text")
+            .join(wanted, ["class", "own_id"]).dropDuplicates(["class", "own_id"]).select("class", "text", "buckets")
             .mapInArrow(_gram_sets, "class long, grams binary, buckets struct<copies:long,"
                                     "buckets:array<struct<bucket:long,blocks:int,part:int>>>"))
     placed = (sets.select("class", "grams", "buckets.copies", F.transform("buckets.buckets", lambda b: b["bucket"]).alias("all"),
