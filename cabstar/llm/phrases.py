@@ -11,22 +11,26 @@ divided by ``least``, so every phrase with that many occurrences survives.  Leng
 after another, as a phrase can only be frequent if its parts are.  A last pass over the texts
 counts the survivors exactly, by their words.
 
-Survivors are handed to the next pass as a bit table of fixed size (SIEVE_BITS).  A bit may stand
-for several phrases, which costs some needless counting and changes no result.
+Survivors are handed to the next pass as a bit table of fixed size.  A bit may stand for several
+phrases, which costs some needless counting and changes no result.
 
 Null texts are empty and a null language is ``und``.  Repeated rows count as often as they stand.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstar.llm import bit_table
 from cabstar.llm.text_bytes import ALL_BYTE_VALUES, groups, run_hashes, runs
 
 LONGEST = 4
@@ -39,8 +43,10 @@ SCORE_SCALE = 2_000_000
 #: Counters of one summary, of 12 bytes each.
 CAPACITY = 1 << 20
 #: Occurrences that a task counts before it hands them on.
-COUNTED_AT_ONCE = 1 << 21
-SIEVE_BITS = 1 << 26
+COUNTED_AT_ONCE = 1 << 22
+SPELLED_AT_ONCE = 1 << 19
+#: Bits of a phrase's hash that are mined.  Phrases that share them survive together.
+KEY_BITS = 40
 
 _BREAK, _GAP = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(10, 14)]] = True
@@ -83,8 +89,7 @@ class Words:
 
 
 def _in_sieve(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & np.uint64(SIEVE_BITS - 1)
-    return (sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+    return bit_table.holds(sieve, keys >> np.uint64(64 - KEY_BITS))
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,95 +132,131 @@ class Summary:
         return self.keys[self.counts + self.taken >= self.least]
 
 
-def _tally(lengths: tuple[int, ...], sieve: Broadcast):
-    """How often each task's texts hold each phrase whose parts are in the sieve."""
-    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, small ones in few bytes."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.int64)
 
-        def counted() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([*waiting, np.empty(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "n"])
 
+def _tally(lengths: tuple[int, ...], sieve: Broadcast, partitions: int):
+    """How often each task's texts hold each phrase whose parts are in the sieve: for each partition,
+    the steps between the phrases' sorted hashes, then their counts."""
+    bounds = np.array([(i << KEY_BITS) // partitions for i in range(partitions + 1)], np.uint64)
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
+        places = np.searchsorted(keys, bounds)
+        held = np.flatnonzero(np.diff(places))
+        packed = [_pack(np.concatenate([np.diff(keys[a:b], prepend=np.uint64(0)), counts[a:b].astype(np.uint64)]))
+                  for a, b in zip(places[held], places[held + 1])]
+        return pa.RecordBatch.from_arrays([pa.array(held), pa.array(packed, pa.binary())], names=["part", "counts"])
+
+    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             done, salts = 0, np.asarray(batch.column(1)).view(np.uint64)
             for count, data, texts in groups(batch.column(0)):
                 words = Words(data, texts, salts[done:done + count])
                 for length in lengths:
-                    found = (words.phrases(1) if length == 1
-                             else words.survivors(length, sieve.value, min(lengths) - 1))[1]
-                    waiting.append(found)
-                    size += len(found)
+                    keys = (words.phrases(1) if length == 1
+                            else words.survivors(length, sieve.value, min(lengths) - 1))[1]
+                    waiting.append(keys >> np.uint64(64 - KEY_BITS))
+                    size += len(keys)
                 done += count
                 if size > COUNTED_AT_ONCE:
-                    yield counted()
+                    yield counted(waiting)
                     waiting, size = [], 0
-        yield counted()
+        yield counted(waiting)
     return batches_of
 
 
 def _summarise(least: int):
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = Summary(least, CAPACITY)
+        summaries = defaultdict(lambda: Summary(least, CAPACITY))
         for batch in batches:
-            summary.add(*(np.asarray(column) for column in batch.columns))
-        keys = summary.survivors()
-        for begin in range(0, len(keys), CAPACITY):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[begin:begin + CAPACITY])], names=["key"])
+            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                steps, counts = np.split(_unpack(packed.as_py()), 2)
+                summaries[part].add(np.cumsum(steps), counts)
+        for summary in summaries.values():
+            yield pa.RecordBatch.from_arrays([pa.array(summary.survivors())], names=["key"])
     return batches_of
 
 
-def _add_to_sieve(sieve: np.ndarray, survivors: DataFrame) -> np.ndarray:
-    """``sieve`` with the bits of more keys; at most its own size reaches the driver."""
-    slot = F.col("key").bitwiseAND(SIEVE_BITS - 1)
-    bits = (survivors.groupBy(F.shiftright(slot, 6).alias("at"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow())
-    sieve = sieve.copy()
-    sieve[np.asarray(bits["at"])] |= np.asarray(bits["bits"]).view(np.uint64)
-    return sieve
+def _spell(sieve: Broadcast, partitions: int):
+    """The occurrences of every phrase in the sieve, packed for each language and partition; the
+    empty phrase counts all words."""
+    def counted(found: Counter) -> pa.RecordBatch:
+        parts = defaultdict(list)
+        for lang, phrase in sorted(found):
+            parts[lang, zlib.crc32(phrase) % partitions].append(phrase)
+        rows = [(lang, part, zstandard.compress(b"\n".join(own)), _pack(np.array([found[lang, p] for p in own])))
+                for (lang, part), own in parts.items()]
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(columns, (pa.string(), pa.int32(), pa.binary(), pa.binary()))],
+            names=["lang", "part", "phrases", "counts"])
 
-
-def _spell(sieve: Broadcast):
-    """The words and the occurrences of every phrase in the sieve; a null phrase counts all words."""
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
         for batch in batches:
-            done, salts = 0, np.asarray(batch.column(1)).view(np.uint64)
+            done, salts, langs = 0, np.asarray(batch.column(1)).view(np.uint64), batch.column(2).to_pylist()
             for count, data, texts in groups(batch.column(0)):
                 words = Words(data, texts, salts[done:done + count])
-                total = np.bincount(words.text, minlength=count)
-                rows, spelled, lengths, counts = [np.arange(count)], [None] * count, [np.zeros(count, int)], [total]
+                for i, total in enumerate(np.bincount(words.text, minlength=count).tolist()):
+                    found[langs[done + i], b""] += total
                 for length in range(1, LONGEST + 1):
                     at, keys = words.phrases(length)
                     held = _in_sieve(sieve.value, keys)
-                    at, keys = at[held], keys[held]
-                    _, first, often = np.unique(keys, return_index=True, return_counts=True)
-                    rows.append(words.text[at[first]])
-                    spelled += [words.spell(place, length) for place in at[first].tolist()]
-                    lengths.append(np.full(len(first), length))
-                    counts.append(often)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(2).take(pa.array(np.concatenate(rows) + done)), pa.array(spelled, pa.binary()).cast(pa.string()),
-                     pa.array(np.concatenate(lengths), pa.int32()), pa.array(np.concatenate(counts), pa.int64())],
-                    names=["lang", "phrase", "words", "n"])
+                    _, first, often = np.unique(keys[held], return_index=True, return_counts=True)
+                    first = at[held][first]
+                    for place, text, n in zip(first.tolist(), words.text[first].tolist(), often.tolist()):
+                        found[langs[done + text], words.spell(place, length)] += n
                 done += count
+                if len(found) > SPELLED_AT_ONCE:
+                    yield counted(found)
+                    found = Counter()
+        yield counted(found)
+    return batches_of
+
+
+def _add_phrases(least: int):
+    """The phrases of each partition with their occurrences in all texts, which meet there."""
+    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = defaultdict(Counter)
+        for batch in batches:
+            for lang, _, packed, counts in zip(*batch.columns):
+                own = found[lang.as_py()]
+                for phrase, n in zip(zstandard.decompress(packed.as_py()).split(b"\n"), _unpack(counts.as_py()).tolist()):
+                    own[phrase] += n
+        for lang, counts in found.items():
+            kept = [(phrase, n) for phrase, n in counts.items() if n >= least or not phrase]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(kept)), pa.array([p for p, _ in kept], pa.binary()).cast(pa.string()),
+                 pa.array([n for _, n in kept], pa.int64())], names=["lang", "phrase", "n"])
     return batches_of
 
 
 def count_phrases(documents: DataFrame, least: int = LEAST) -> DataFrame:
-    """``lang``, ``phrase``, its number of ``words`` and its occurrences ``n``, for each phrase of
-    1 to LONGEST words with at least ``least`` of them; a null phrase holds the count of all words."""
+    """``lang``, ``phrase`` and its occurrences ``n``, for each phrase of 1 to LONGEST words with at
+    least ``least`` of them; the empty phrase has the count of all words."""
     spark = documents.sparkSession
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.where("text is not null").select("text", F.xxhash64(lang).alias("salt"), lang.alias("lang"))
     # Half of a summary's greatest mass for each partition; a word takes two bytes or more.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (CAPACITY * least // 2))
-    sieve = np.zeros(SIEVE_BITS >> 6, np.uint64)
+    sieve = bit_table.empty()
     for lengths in PASSES:
-        tallied = texts.select("text", "salt").mapInArrow(_tally(lengths, spark.sparkContext.broadcast(sieve)), "key long, n long")
-        sieve = _add_to_sieve(sieve, tallied.repartition(partitions, "key").mapInArrow(_summarise(least), "key long"))
-    spelled = texts.mapInArrow(_spell(spark.sparkContext.broadcast(sieve)), "lang string, phrase string, words int, n long")
-    return (spelled.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | F.col("phrase").isNull()))
+        tallied = texts.select("text", "salt").mapInArrow(
+            _tally(lengths, spark.sparkContext.broadcast(sieve), partitions), "part long, counts binary")
+        sieve = bit_table.add(sieve, tallied.repartition(partitions, "part").mapInArrow(_summarise(least), "key long"))
+    return (texts.mapInArrow(_spell(spark.sparkContext.broadcast(sieve), partitions),
+                             "lang string, part int, phrases binary, counts binary")
+            .repartition(partitions, "part").mapInArrow(_add_phrases(least), "lang string, phrase string, n long"))
 
 
 def _words_of(phrase: str, begin, length) -> F.Column:
@@ -230,8 +271,9 @@ def mine_phrases(documents: DataFrame, least: int = LEAST, top: int = 2000) -> D
     are left out.  ``n`` counts all words of the language.  Ties go to the more frequent phrase,
     then to the smaller text."""
     counted = count_phrases(documents, least).checkpoint()
-    known = counted.where("phrase is not null").select("lang", F.col("phrase").alias("part"), F.col("n").alias("part_n"))
-    phrases = counted.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
+    known = counted.where("phrase <> ''").select("lang", F.col("phrase").alias("part"), F.col("n").alias("part_n"))
+    phrases = (counted.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), F.col("n").alias("a"))
+               .where("words > 1"))
 
     place, length = F.col("place"), F.col("length")
     inside = (phrases.where("words > 2")
@@ -252,7 +294,7 @@ def mine_phrases(documents: DataFrame, least: int = LEAST, top: int = 2000) -> D
               .groupBy("lang", "phrase", "a").agg(F.min("weakest").alias("weakest")))
 
     best = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    totals = counted.where("phrase is null").select("lang", "n")
+    totals = counted.where("phrase = ''").select("lang", "n")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"))
