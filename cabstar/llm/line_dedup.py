@@ -1,10 +1,9 @@
 """Removing passages that an earlier document already holds, by winnowing.
 
-Every LEAST_WORDS words in a row have a hash.  Such hashes are kept as marks where a line or
-a sentence begins, at capitals and at words whose first letters hash to a fixed sixth; repeated
-passages that begin there are found from LEAST_WORDS words on.  Where none of WINDOW_WORDS
-neighbouring words is a capital or such a word, the smallest of their hashes is kept, so texts
-that share LEAST_WORDS + WINDOW_WORDS - 1 words share a mark, wherever the passage was pasted.
+Every LEAST_WORDS words in a row have a hash.  Of WINDOW_WORDS neighbouring hashes the smallest
+is kept as a mark, and so is one at each line's start.  Texts that share LEAST_WORDS +
+WINDOW_WORDS - 1 words in a row thus share a mark, wherever the passage was pasted; of shorter
+passages, those of whole lines and some others are found from LEAST_WORDS words on.
 As a mark covers a passage of full length,
 the first text that holds its hash holds all of that passage, and no other text need be
 compared.  Marked passages that touch are joined, extended word by word at both ends against
@@ -12,7 +11,8 @@ their first texts, and deleted from every text but those.  If the first text hol
 of a longer passage that later texts share, under WINDOW_WORDS words may stay at an end.
 
 First is the smallest doc_id.  Null ids come before all others, rows that share an id and
-a text are one document, and within a text the first passage stays.  Null texts stay null,
+a text are one document, and within a text the first passage stays: what is deleted begins
+LEAST_WORDS words after it or later, also where few words repeat over and over.  Null texts stay null,
 and texts under LEAST_WORDS words stay as they are.  A copy of a whole text becomes empty.
 White space between words makes no difference.  All other columns are kept.
 """
@@ -23,16 +23,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cabstar.llm import bit_table
 from cabstar.llm.text_bytes import BYTE_VALUES, groups, run_hashes, word_starts
 
-LEAST_WORDS = 40
-WINDOW_WORDS = 11
-#: One in so many words has a mark by its first letters alone.
-WORDS_A_MARK = 6
+LEAST_WORDS = 32
+WINDOW_WORDS = 9
 #: Bytes of each word's hash that are kept to extend passages.
 HASH_BYTES = 3
 
@@ -64,19 +64,12 @@ def find_marks(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndar
     ends = np.repeat(first[1:], np.diff(first))
     at = np.flatnonzero(np.arange(len(hashes)) + LEAST_WORDS <= ends)
     grams = run_hashes(hashes, at, at + LEAST_WORDS)
-    data = np.concatenate([data, np.full(3, 32, np.uint8)])
-    word = start[at]
-    one, two, three = (data[word + i].astype(np.uint32) for i in range(3))
-    chosen = (one >= 65) & (one <= 90) | (one == 0xC3) & (two >= 0x80) & (two <= 0x9E)
-    chosen |= ((one * 40503 + two * 30011 + three * 20011) >> 4) % WORDS_A_MARK == 0
-    before, last = data[word - 1], data[word - 2]
-    begins = chosen | (before == 10) | (last == 46) | (last == 33) | (last == 63) | np.isin(at, first)
     # The last words of each text start no passage, so that no window reaches into two texts.
     edge = WINDOW_WORDS - 1
     order = np.full(len(hashes) + 2 * edge, np.uint64(2**64 - 1))
-    order[at + edge] = grams >> np.uint64(1) | np.where(chosen, np.uint64(0), np.uint64(2**63))
+    order[at + edge] = grams >> np.uint64(1)
     least = _slide(np.maximum, _slide(np.minimum, order))
-    kept = begins | (least[at] == order[at + edge])
+    kept = (least[at] == order[at + edge]) | (data[start[at] - 1] == 10) | np.isin(at, first)
     return at[kept], grams[kept].view(np.int64), first
 
 
@@ -93,18 +86,20 @@ def _mark_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += count
 
 
-def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The short hashes of the words of each text that is long enough to hold a passage."""
-    for batch in batches:
-        done = 0
-        for count, data, starts in groups(batch.column(1)):
-            _, hashes, first = _words(data, starts)
-            short = _short(hashes).tobytes()
-            long = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
-            held = [short[HASH_BYTES * a:HASH_BYTES * b] for a, b in zip(first[long].tolist(), first[long + 1].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(long + done)), pa.array(held, pa.binary())], names=["first_row", "words"])
-            done += count
+def _hash_words(wanted: Broadcast):
+    """The short hashes of the words of each text in the bit table ``wanted``."""
+    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.flatnonzero(bit_table.holds(wanted.value, np.asarray(batch.column(0)).view(np.uint64)))
+            batch, done = batch.take(pa.array(rows)), 0
+            for count, data, starts in groups(batch.column(1)):
+                _, hashes, first = _words(data, starts)
+                short = _short(hashes).tobytes()
+                held = [short[HASH_BYTES * a:HASH_BYTES * b] for a, b in zip(first.tolist(), first[1:].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(done, count), pa.array(held, pa.binary())], names=["first_row", "words"])
+                done += count
+    return batches_of
 
 
 def _same(own: np.ndarray, source: np.ndarray) -> int:
@@ -145,13 +140,17 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     holders = Window.partitionBy("key").orderBy("place", "row", "at").rowsBetween(Window.unboundedPreceding, 0)
     repeated = (marks.select("row", "at", F.first("row").over(holders).alias("first_row"),
                              F.first("at").over(holders).alias("first_at"))
-                .where("row <> first_row or at > first_at"))
+                .where((F.col("row") != F.col("first_row")) | (F.col("at") >= F.col("first_at") + LEAST_WORDS)))
     # Of marks whose passages touch, only the first and the last are needed.
     beside = Window.partitionBy("row").orderBy("at", "first_row", "first_at")
     ends = (repeated.withColumn("opens", F.coalesce(F.col("at") - F.lag("at").over(beside) > LEAST_WORDS, F.lit(True)))
             .withColumn("closes", F.coalesce(F.lead("at").over(beside) - F.col("at") > LEAST_WORDS, F.lit(True)))
-            .where("opens or closes"))
-    sources = texts.select("row", "text").mapInArrow(_hash_words, "first_row long, words binary").dropDuplicates(["first_row"])
+            .where("opens or closes").checkpoint())
+    # Words are only fetched from texts that a passage is compared with.
+    wanted = bit_table.add(bit_table.empty(), ends.select(F.col("first_row").alias("key")))
+    sources = (texts.select("row", "text")
+               .mapInArrow(_hash_words(documents.sparkSession.sparkContext.broadcast(wanted)), "first_row long, words binary")
+               .dropDuplicates(["first_row"]))
     reach = F.least("first_at", F.lit(WINDOW_WORDS - 1))
     before = F.substring("words", HASH_BYTES * (F.col("first_at") - reach) + 1, HASH_BYTES * reach)
     after = F.substring("words", HASH_BYTES * (F.col("first_at") + LEAST_WORDS) + 1, F.lit(HASH_BYTES * (WINDOW_WORDS - 1)))
