@@ -6,7 +6,6 @@ Each takes ``(spark, data_dir)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstar.functions.contract import load_contract
 from cabstar.plans import messages as M

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabstar.functions.contract import REASON_MALFORMED_PAGE, Contract, judge_frame
 from cabstar.operators.partitioning import spread
 
-# The reference extraction stops each run after this many records.
+# An extraction stops each run after this many records.
 EXTRACT_CAP = 100000
 
 # A JSON string; its possessive loops need no stack for long strings.
