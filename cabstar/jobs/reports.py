@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.functions.contract import load_contract
-from cabstar.plans import reports
+from cabstar.plans import reports, taxis
 from cabstar.sources.files import (COMMUNITY_AREAS, CONTRACT_FIELDS, TRIPS_LANDED,
                                    read_input)
 
@@ -147,3 +147,13 @@ def document_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed each time a landed trip was corrected."""
     return reports.trip_correction_log(_trips(spark, data_dir))
+
+
+def overlapping_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that overlap others of the same taxi."""
+    return taxis.overlapping_taxi_trips(_trips(spark, data_dir))
+
+
+def empty_taxi_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty drives between areas, from a dropoff to the next pickup."""
+    return taxis.empty_taxi_moves(_trips(spark, data_dir))

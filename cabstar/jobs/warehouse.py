@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.plans import warehouse
-from cabstar.plans.models import DIMENSION_BY_NAME, DOCUMENT_COLUMNS, FACT_COLUMNS
+from cabstar.plans.models import DIMENSION_BY_NAME, DOCUMENT_COLUMNS, FACT_COLUMNS, build_canonical_companies
 from cabstar.plans.backfill import replay_daily_loads
 from cabstar.plans.star import company_side_report, month_statement
 from cabstar.plans.star import revenue_by_payment_type as revenue_report
@@ -42,6 +42,13 @@ def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_job(spark, data_dir, "dim_company")
 
 
+def company_canonical_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company dimension keyed on the normalised name, with every written form."""
+    path = warehouse.table(new_run_folder(spark, "companies"), "dim_company_canonical")
+    tables.replace_table(build_canonical_companies(_trips(spark, data_dir)), path)
+    return tables.read_table(spark, path)
+
+
 def dim_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment-type dimension, full build."""
     return _dimension_job(spark, data_dir, "dim_payment_types")

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstar.functions.columns import surrogate_key
+from cabstar.functions.text import canonical_name
 from cabstar.operators.dimensional import (BROADCAST_BUDGET_BYTES, DimensionSpec,
                                            build_dimensions, lookup_keys, lookup_roles,
                                            lookup_side_bytes)
@@ -164,3 +166,24 @@ FROM (SELECT pickup_community_area AS a, trip_start_timestamp AS ts FROM trips_l
       UNION ALL SELECT dropoff_community_area, trip_start_timestamp FROM trips_landed)
 GROUP BY a
 """
+
+
+def build_canonical_companies(trips: DataFrame) -> DataFrame:
+    """Company dimension with one member per normalised name, whatever forms it was written in.
+
+    Names are normalised once each, after the trips have been reduced to distinct ones."""
+    names = (trips.groupBy("company").agg(F.max("trip_start_timestamp").alias("last_trip_ts"))
+             .withColumn("canonical", canonical_name(F.col("company"))))
+    members = names.groupBy("canonical").agg(F.sort_array(F.collect_list("company")).alias("written_forms"),
+                                             F.max("last_trip_ts").alias("last_trip_ts"))
+    return members.select(surrogate_key(F.col("canonical")).alias("company_sk"), "canonical", "written_forms",
+                          F.lit(DESCRIPTION).alias("description"), "last_trip_ts")
+
+
+CANONICAL_COMPANIES_SQL = f"""
+SELECT md5(canonical) AS company_sk, canonical, list(company ORDER BY company) AS written_forms,
+       '{DESCRIPTION}' AS description, max(last_trip_ts) AS last_trip_ts
+FROM (SELECT company, lower(trim(nfc_normalize(company), ' ')) AS canonical, max(trip_start_timestamp) AS last_trip_ts
+      FROM trips_landed GROUP BY company)
+GROUP BY canonical
+"""

@@ -23,6 +23,7 @@ from cabstar.functions.columns import (area_int, cents, epoch_day, trip_date, tr
 from cabstar.functions.contract import Contract
 from cabstar.functions.text import canonical_name
 from cabstar.operators.dimensional import fits_broadcast, latest_per_key
+from cabstar.operators.histories import with_neighbour
 from cabstar.plans.models import build_documents
 
 # The payment types the data tests accept, compared exactly.
@@ -471,17 +472,19 @@ FROM d JOIN m USING (load_day) GROUP BY d.load_day, m.mark_before
 def taxi_idle_gaps(trips: DataFrame) -> DataFrame:
     """For each taxi and distinct trip start, the previous start and the gap.
 
-    Starts are made distinct per taxi first, so a taxi's window holds at most
-    one row per distinct start time, however many copies were landed.
+    Starts are made distinct per taxi first, so the windows hold at most one
+    row per distinct start time, however many copies were landed.  Each day of
+    a taxi is a window of its own.
     """
+    time = trip_time("trip_start_timestamp")
     starts = (trips.where(F.col("trip_start_timestamp") != "")
               .select("taxi_id", "trip_start_timestamp").distinct()
-              .withColumn("t", trip_time("trip_start_timestamp")))
-    w = Window.partitionBy("taxi_id").orderBy("t", "trip_start_timestamp")
-    prev = F.lag("trip_start_timestamp").over(w)
+              .withColumns({"t": time, "day": F.coalesce(time.cast("date"), F.lit("0001-01-01").cast("date"))}))
+    gaps = with_neighbour(starts, "taxi_id", "day", ["t", "trip_start_timestamp"], ["t", "trip_start_timestamp"], "prev")
     # A difference of times without zone, which no clock change of the session's zone shifts.
-    gap = (F.col("t") - F.lag("t").over(w)).cast("interval minute").cast("bigint")
-    return starts.select("taxi_id", "trip_start_timestamp", prev.alias("prev_start"), gap.alias("gap_minutes"))
+    gap = (F.col("t") - F.col("prev.t")).cast("interval minute").cast("bigint")
+    return gaps.select("taxi_id", "trip_start_timestamp", F.col("prev.trip_start_timestamp").alias("prev_start"),
+                       gap.alias("gap_minutes"))
 
 
 TAXI_IDLE_GAPS_SQL = """

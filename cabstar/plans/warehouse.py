@@ -150,7 +150,9 @@ def write_fact(trips: DataFrame, root: str, inserted_at: dt.datetime | None = No
     if append:
         stats = append_fact(fact, root)
     else:
-        stats = tables.replace_table(with_fact_partition(fact), table(root, FACT), mark_col=TS,
+        # Gathered by month first, so that the number of files follows the data, not tasks times months.
+        monthly = with_fact_partition(fact).hint("rebalance", F.col(FACT_PARTITION))
+        stats = tables.replace_table(monthly, table(root, FACT), mark_col=TS,
                                      partition_by=[FACT_PARTITION])
     return int(stats["rows"])
 

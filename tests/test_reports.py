@@ -15,6 +15,7 @@ from cabstar.plans import pages as PG
 from cabstar.plans import models as MD
 from cabstar.plans import reports as RS
 from cabstar.plans import star as ST
+from cabstar.plans import taxis as TX
 from cabstar.plans import warehouse as WH
 from sql_compare import assert_same_rows, duck
 
@@ -46,6 +47,8 @@ CASES = [
     (R.area_dimension_named, RS.AREA_DIMENSION_NAMED_SQL),
     (R.late_arrival_report, RS.LATE_ARRIVAL_REPORT_SQL),
     (R.taxi_idle_gaps, RS.TAXI_IDLE_GAPS_SQL),
+    (R.overlapping_taxi_trips, TX.OVERLAPPING_TAXI_TRIPS_SQL),
+    (R.empty_taxi_moves, TX.EMPTY_TAXI_MOVES_SQL),
     (R.document_field_counts, RS.DOCUMENT_FIELD_COUNTS_SQL),
     (R.latest_trip_versions, RS.LATEST_TRIP_VERSIONS_SQL),
     (R.sentinel_profile, RS.SENTINEL_PROFILE_SQL),
@@ -80,6 +83,7 @@ ODD_NAMES = {"revenue_by_payment_type", "dim_taxi", "dim_company", "dim_payment_
              "dim_census_tracts", "dim_community_area", "catch_up_daily_loads", "run_data_tests",
              "trips_by_company_day", "duplicate_trip_report", "company_name_variants",
              "area_dimension_named", "late_arrival_report", "taxi_idle_gaps",
+             "overlapping_taxi_trips", "empty_taxi_moves",
              "document_field_counts", "latest_trip_versions", "sentinel_profile",
              "unknown_field_report", "pages_to_refetch", "stream_landing_reconciliation",
              "partition_offset_gaps", "taxi_shift_sessions", "stream_trips_per_window"}
