@@ -9,16 +9,19 @@ back from what was written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstar.plans import warehouse
+from cabstar.plans import demand, retention, warehouse
 from cabstar.plans.models import DIMENSION_BY_NAME, DOCUMENT_COLUMNS, FACT_COLUMNS, build_canonical_companies
 from cabstar.plans.backfill import replay_daily_loads
+from cabstar.plans.daily_revenue import maintain_by_day
 from cabstar.plans.star import company_side_report, month_statement
 from cabstar.plans.star import revenue_by_payment_type as revenue_report
 from cabstar.session import new_run_folder
 from cabstar.sources import tables
-from cabstar.sources.files import COMMUNITY_AREAS, TRIPS_LANDED, read_input
+from cabstar.sources.files import COMMUNITY_AREAS, TRIP_ATTACHMENTS, TRIPS_LANDED, read_input
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +148,37 @@ def catch_up_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "load_day date, rows_offered bigint, rows_appended bigint, mark_after string")
 
 
+def maintain_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per company and day, kept current through all daily loads."""
+    return maintain_by_day(_trips(spark, data_dir), new_run_folder(spark, "maintain_daily_revenue"))
+
+
+def expire_old_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every table, then delete from all of them the trips that started before April 2024;
+    what each table lost and kept."""
+    root = new_run_folder(spark, "expire_old_trips")
+    retention.build_all(_trips(spark, data_dir), read_input(spark, data_dir, TRIP_ATTACHMENTS), root)
+    return spark.createDataFrame(retention.expire_trips(spark, root, "2024-04-01"),
+                                 "table_name string, rows_removed bigint, rows_kept bigint")
+
+
+def forecast_area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per area and hour forecast for the week from 25 May 2024, beside those that came.
+
+    The model is stored for later forecasts, and so is the squared error of this one next to that
+    of repeating the week before."""
+    root, first = new_run_folder(spark, "forecast_area_demand"), dt.date(2024, 5, 25)
+    tables.replace_table(demand.hourly_demand(_trips(spark, data_dir)), f"{root}/hourly_demand")
+    pickups = tables.read_table(spark, f"{root}/hourly_demand")
+    areas = read_input(spark, data_dir, COMMUNITY_AREAS)
+    tables.replace_table(demand.train(pickups, areas, first), f"{root}/demand_model")
+    forecasts = demand.forecast(tables.read_table(spark, f"{root}/demand_model"), first)
+    tables.replace_table(demand.with_actuals(forecasts, pickups), f"{root}/demand_forecast")
+    compared = tables.read_table(spark, f"{root}/demand_forecast")
+    tables.replace_table(demand.squared_errors(compared, pickups), f"{root}/forecast_errors")
+    return compared
+
+
 # What the backfill reports, in SQL: a day appends its rows past the greatest
 # start appended before it, and the mark after a day is the greatest start
 # offered so far (any row above the mark is appended, so the two agree).
