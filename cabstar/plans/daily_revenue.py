@@ -1,12 +1,15 @@
 """A revenue summary per company and day, kept current load by load.
 
-Every load leaves a ledger of shares: what each new or corrected trip adds to its company and
-day, and what its earlier version takes back.  The summary is stored by trip date, and a load
-writes only the dates that its ledger names.
+A load is the rows extracted on one UTC day, so a trip's version in a later load is the newer one.
+Each load leaves what it changed: per company and trip date, the trips and revenue that its
+versions add, less what the same trips' earlier versions had added.  The summary is the sum of
+these changes; groups without changed trips are neither read nor written by a load.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,81 +17,62 @@ from cabstar.functions.columns import cents, epoch_day, trip_date
 from cabstar.operators.dimensional import latest_per_key
 from cabstar.sources import tables
 
-LEDGER_SCHEMA = ("trip_id string, extracted_ts double, company string, trip_date date, "
-                 "trips bigint, revenue_cents bigint, load string")
-SUMMARY_SCHEMA = "company string, trips bigint, revenue_cents bigint, trip_date date"
-
-
-def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    if not tables.path_exists(spark, ledger):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-
-
-def _new_shares(landed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Ledger rows of a load: the shares of its newer versions, and those that they replace."""
-    version = F.struct("extracted_ts", "company", "trip_date", "revenue_cents")
-    newest = (latest_per_key(landed, ["trip_id"], ["extracted_ts"])
-              .select("trip_id", "extracted_ts", "company", trip_date().alias("trip_date"), cents().alias("revenue_cents"))
-              .select("trip_id", version.alias("new"), F.lit(None).cast("struct<extracted_ts:double,company:string,"
-                                                                        "trip_date:date,revenue_cents:bigint>").alias("old")))
-    ids = newest.select(F.col("trip_id").alias("__id"))
-    known = (ledger.where("trips = 1").join(ids, F.col("trip_id").eqNullSafe(F.col("__id")), "left_semi")
-             .select("trip_id", F.lit(None).cast(newest.schema["new"].dataType).alias("new"), version.alias("old")))
-    changed = (newest.unionByName(known).groupBy("trip_id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
-               .where(F.col("old").isNull() | (F.col("new.extracted_ts") > F.col("old.extracted_ts"))))
-
-    def share(side: str, sign: int):
-        return F.struct(F.col(f"{side}.extracted_ts").alias("extracted_ts"), F.col(f"{side}.company").alias("company"),
-                        F.col(f"{side}.trip_date").alias("trip_date"), F.lit(sign).cast("bigint").alias("trips"),
-                        (F.col(f"{side}.revenue_cents") * sign).alias("revenue_cents"))
-
-    both = F.when(F.col("old").isNull(), F.array(share("new", 1))).otherwise(F.array(share("new", 1), share("old", -1)))
-    return changed.select("trip_id", F.inline(both))
-
-
-def apply_load(landed: DataFrame, load: str, root: str) -> None:
-    """Bring the summary under ``root`` up to date with the rows of one load.
-
-    A trip counts once, by the version extracted last; among equal times within a load, the
-    greatest by the other columns.  Rows of one extraction time belong to one load.  A load that is
-    repeated under its name changes nothing, and finishes one that was stopped: only versions that
-    the ledger lacks are added, and the dates that the load names are summed up from the ledger."""
-    spark, ledger = landed.sparkSession, f"{root}/revenue_shares"
-    new = _new_shares(landed, _read_ledger(spark, ledger)).withColumn("load", F.lit(load))
-    new.write.mode("append").parquet(ledger)
-    shares = _read_ledger(spark, ledger)
-    dates = [r[0] for r in shares.where((F.col("load") == load) & F.col("trip_date").isNotNull())
-             .select("trip_date").distinct().collect()]
-    if not dates:
-        return
-    # Groups that lost all their trips stay in the files with a count of 0, so that a date without
-    # any trip left is written over too; readers don't see them.
-    (shares.where(F.col("trip_date").isin(dates)).groupBy("company", "trip_date")
-     .agg(F.sum("trips").alias("trips"), F.sum("revenue_cents").alias("revenue_cents"))
-     .hint("rebalance", F.col("trip_date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trip_date")
-     .parquet(f"{root}/daily_revenue"))
-
-
-def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Trips and revenue per company and trip date, as of the last load."""
-    path = f"{root}/daily_revenue"
-    if not tables.path_exists(spark, path):
-        return spark.createDataFrame([], SUMMARY_SCHEMA).select("company", "trip_date", "trips", "revenue_cents")
-    return (spark.read.schema(SUMMARY_SCHEMA).parquet(path).where("trips > 0")
-            .select("company", "trip_date", "trips", "revenue_cents"))
+LOAD = "load_day"
+VERSIONS_SCHEMA = f"trip_id string, extracted_ts double, company string, trip_date date, revenue_cents bigint, {LOAD} date"
+CHANGES_SCHEMA = f"company string, trip_date date, trips bigint, revenue_cents bigint, {LOAD} date"
+
+
+def _write_loads(rows: DataFrame, path: str) -> None:
+    """Write rows by load; loads stored before are replaced, others stay as they are."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD).parquet(path))
+
+
+def store_versions(landed: DataFrame, root: str) -> None:
+    """Store each trip's last version within each load: the row extracted last, among equal times
+    the greatest by the other columns."""
+    newest = latest_per_key(landed.withColumn(LOAD, epoch_day("extracted_ts")), [LOAD, "trip_id"], ["extracted_ts"])
+    _write_loads(newest.select("trip_id", "extracted_ts", "company", trip_date().alias("trip_date"),
+                               cents().alias("revenue_cents"), LOAD).hint("rebalance", F.col(LOAD)), f"{root}/trip_versions")
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(VERSIONS_SCHEMA).parquet(f"{root}/trip_versions")
+
+
+def apply_load(versions: DataFrame, load: dt.date, root: str) -> None:
+    """Write what one load changes in the summary, given the versions of this and all earlier loads.
+
+    The changes depend on these versions alone, so a repeated load writes the same ones again."""
+    new = versions.where(F.col(LOAD) == F.lit(load))
+    ids = new.select(F.col("trip_id").alias("__id"))
+    earlier = (versions.where(F.col(LOAD) < F.lit(load))
+               .join(ids, F.col("trip_id").eqNullSafe(F.col("__id")), "left_semi")
+               .groupBy("trip_id").agg(F.max_by(F.struct("company", "trip_date", "revenue_cents"), "extracted_ts").alias("v"))
+               .select("v.*"))
+    shares = (new.select("company", "trip_date", F.lit(1).alias("trips"), "revenue_cents")
+              .unionByName(earlier.select("company", "trip_date", F.lit(-1).alias("trips"),
+                                          (-F.col("revenue_cents")).alias("revenue_cents"))))
+    changes = (shares.where("trip_date IS NOT NULL").groupBy("company", "trip_date")
+               .agg(F.sum("trips").alias("trips"), F.sum("revenue_cents").alias("revenue_cents"))
+               .where("trips <> 0 OR revenue_cents <> 0"))
+    _write_loads(changes.withColumn(LOAD, F.lit(load)), f"{root}/revenue_changes")
+
+
+def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue per company and trip date after the loads applied so far."""
+    return (spark.read.schema(CHANGES_SCHEMA).parquet(f"{root}/revenue_changes").groupBy("company", "trip_date")
+            .agg(F.sum("trips").alias("trips"), F.sum("revenue_cents").alias("revenue_cents")).where("trips > 0"))
 
 
 def maintain_by_day(trips: DataFrame, root: str) -> DataFrame:
-    """Apply landed rows in daily loads, by the UTC date of their extraction, and return the summary."""
-    spark, staged = trips.sparkSession, f"{root}/_staging/landed_by_load_day"
-    daily = trips.withColumn("load_day", epoch_day("extracted_ts")).hint("rebalance", F.col("load_day"))
-    tables.replace_table(daily, staged, partition_by=["load_day"])
-    rows = tables.read_table(spark, staged)
-    for day in sorted(r[0] for r in rows.select("load_day").distinct().collect()):
-        apply_load(rows.where(F.col("load_day") == F.lit(day)).drop("load_day"), day.isoformat(), root)
-    return read_daily_revenue(spark, root)
+    """Apply landed rows load by load, in order, then write the summary and return it."""
+    spark = trips.sparkSession
+    store_versions(trips, root)
+    versions = read_versions(spark, root)
+    for load in sorted(r[0] for r in versions.select(LOAD).distinct().collect()):
+        apply_load(versions, load, root)
+    tables.replace_table(daily_revenue(spark, root), f"{root}/daily_revenue")
+    return tables.read_table(spark, f"{root}/daily_revenue")
 
 
 MAINTAIN_DAILY_REVENUE_SQL = """
