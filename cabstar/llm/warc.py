@@ -13,6 +13,7 @@ null urls as empty ones.  page_id must be unique and not null.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import struct
 from collections.abc import Iterator
@@ -47,9 +48,9 @@ def plan_records(pages: DataFrame, least_revisit_bytes: int = 100) -> DataFrame:
             .join(repeats, "page_id", "left"))
 
 
-def _record(page_id: int, url: str, payload: bytes, refers_to: int | None) -> bytes:
+def _record(page_id: int, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
     kind = "response" if refers_to is None else "revisit"
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
             f"WARC-Target-URI: {' '.join(url.split())}",
             f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
             f"Payload-Length: {len(payload)}"]
@@ -90,14 +91,18 @@ class _Bundle:
         return [*self.parts, struct.pack("<II", SKIPPABLE, len(table)), table]
 
 
-def write_archives(records: DataFrame, folder: str) -> list[str]:
-    """Write planned records to bundles in ``folder``; returns the files' names."""
+def write_archives(records: DataFrame, folder: str, at: dt.datetime | None = None) -> list[str]:
+    """Write planned records to bundles in ``folder``; returns the files' names.
+
+    All records carry one date: ``at``, with its time zone, or the time of this call."""
+    date = (at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = _Bundle()
         for batch in batches:
             for row in zip(*batch.columns):
                 page_id, url, payload, refers_to = (value.as_py() for value in row)
-                bundle.add(page_id, _record(page_id, url, payload, refers_to))
+                bundle.add(page_id, _record(page_id, url, payload, refers_to, date))
                 if bundle.size >= BUNDLE_BYTES:
                     yield _named(write_new(folder, ".warc.zst", bundle.finish()))
                     bundle = _Bundle()

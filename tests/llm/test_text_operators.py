@@ -4,6 +4,7 @@ All texts, chat turns and credentials here are made up for the tests."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -296,12 +297,20 @@ def test_connected_groups(spark):
 def test_archives_read_back(spark, tmp_path):
     pages = [(3, "http://a", "x" * 200), (1, None, "x" * 200), (2, "http://b", None), (4, "http://c", "tiny"), (5, "u", "tiny")]
     paths = warc.write_archives(warc.plan_records(
-        spark.createDataFrame(pages, "page_id long, url string, html string")), f"file:{tmp_path}")
+        spark.createDataFrame(pages, "page_id long, url string, html string")), f"file:{tmp_path}",
+        dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc))
     got = {r.page_id: r for r in warc.read_archives(spark, paths).collect()}
     assert {i: r.refers_to for i, r in got.items()} == {1: None, 2: None, 3: 1, 4: None, 5: None}
     assert got[3].payload_bytes == 200 and bytes(got[1].payload) == b"x" * 200
     holder = next(p for p in paths if _holds(p, 4))
-    assert warc.read_record(holder, 4)[1] == b"tiny"
+    fields, payload = warc.read_record(holder, 4)
+    assert payload == b"tiny" and fields["WARC-Date"] == "2024-05-01T12:00:00Z"
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    paths = warc.write_archives(warc.plan_records(pages), f"file:{tmp_path}")
+    assert warc.read_archives(spark, paths).count() == 0
 
 
 def _holds(path: str, page_id: int) -> bool:
