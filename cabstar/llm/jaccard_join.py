@@ -32,10 +32,11 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from cabstar.llm.text_bytes import groups, run_hashes, word_hashes
 
 NGRAM_WORDS = 5
-LEAST_SIMILARITY = 0.8
+#: Every changed word changes NGRAM_WORDS n-grams, so this finds copies with up to 8 % of their words changed.
+LEAST_SIMILARITY = 0.5
 RUNS, DEPTH = 8, 4
 #: How many n-grams a class samples for each split, on average.
-SAMPLED = 1 / LEAST_SIMILARITY
+SAMPLED = (1 + LEAST_SIMILARITY) / (2 * LEAST_SIMILARITY)
 SMALL_BUCKET = 128
 BLOCK_CLASSES = 512
 COLUMNS_AT_ONCE = 4096

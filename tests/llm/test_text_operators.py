@@ -260,7 +260,7 @@ def test_similarity_join_against_all_pairs(spark):
     links = {i: 0 for i, _ in texts}
     for a, (i, _) in enumerate(texts):
         for b, (j, _) in enumerate(texts[:a]):
-            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            if sets[a] and len(sets[a] & sets[b]) >= 0.5 * len(sets[a] | sets[b]):
                 links[i] += 1
                 links[j] += 1
     links |= {900: 1, 901: 1}
@@ -288,6 +288,19 @@ def test_large_group_of_near_copies(spark):
     assert sum(r.n_links for r in got) >= 0.95 * 300 * 299
 
 
+def test_copies_with_several_changed_words_stay_in_their_group(spark):
+    base, pick = words(47, 150), random.Random(48)
+    texts = [(0, " ".join(base))]
+    for i in range(1, 61):
+        copy = list(base)
+        for place in pick.sample(range(150), 6):
+            copy[place] = f"edit{i}"
+        texts.append((i, " ".join(copy)))
+    got = jaccard_join.join_similar(table(spark, texts + [(999, " ".join(words(49, 150)))])).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: 0 for i in range(61)} | {999: 999}
+    assert {r.doc_id: r.n_links for r in got}[0] == 60
+
+
 def test_connected_groups(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(100, 50), (50, 70), (8, 8)]
     got = {tuple(r) for r in jaccard_join.components(spark.createDataFrame(edges, "a long, b long")).collect()}
