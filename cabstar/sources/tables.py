@@ -33,6 +33,8 @@ MARKS = "_marks"
 # partitioned write of no rows leaves no data file) still reads with its
 # columns, and files written before a column was added read NULL for it.
 SCHEMA_FILE = "_cabstar_schema.json"
+# Most bytes are ids in hex digits, which Zstandard halves and Snappy leaves as they are.
+COMPRESSION = "zstd"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -130,7 +132,7 @@ def _write(df: DataFrame, path: str, mode: str, mark_col: str | None,
     for name, column in (metrics or {}).items():
         observed_metrics.append(column.alias(name))
     observed = df.observe(obs, *observed_metrics)
-    writer = observed.write.mode(mode)
+    writer = observed.write.mode(mode).option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

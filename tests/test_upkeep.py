@@ -94,6 +94,17 @@ def test_daily_revenue_follows_corrections(spark, schema, tmp_path):
         assert got == expected
 
 
+def test_revenue_load_needs_its_own_versions_only(spark, schema, tmp_path):
+    start, root = "2024-03-01T08:00:00.000", str(tmp_path / "revenue")
+    rows = [{"trip_id": "t", "company": c, "trip_start_timestamp": start, "trip_total": total, "extracted_ts": load * DAY}
+            for load, (c, total) in enumerate([("P", 5.0), ("Q", 7.0), ("Q", 8.0)])]
+    daily_revenue.store_versions(landed(spark, schema, rows), root)
+    for load in (dt.date(1970, 1, 1), dt.date(1970, 1, 2), dt.date(1970, 1, 3)):
+        own = daily_revenue.read_versions(spark, root).where(F.col(daily_revenue.LOAD) == F.lit(load))
+        daily_revenue.apply_load(own, load, root)
+    assert [(r.company, r.trips, r.revenue_cents) for r in daily_revenue.daily_revenue(spark, root).collect()] == [("Q", 1, 800)]
+
+
 def test_forecast_beats_repeating_the_week_before(spark, data_root):
     folder, first = f"{data_root}/sf0.01", dt.date(2024, 5, 25)
     trips = spark.read.parquet(f"{folder}/trips_landed.parquet")
