@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions.columns import surrogate_key
@@ -26,17 +26,26 @@ def build_all(trips: DataFrame, attachments: DataFrame, root: str) -> None:
         lambda: tables.replace_table(A.offloaded_payloads(attachments), f"{root}/{STORE}")])
 
 
-def expired_trips(landed: DataFrame, before: str) -> DataFrame:
-    """Ids of the trips whose latest start, over all their rows, is a time before ``before``."""
-    latest = landed.groupBy("trip_id").agg(F.max(TS).alias("latest"))
-    return latest.where((F.col("latest") != "") & (F.col("latest") < before)).select("trip_id")
+def aged_trips(landed: DataFrame, before: str) -> DataFrame:
+    """The trips with a row that doesn't start at ``before`` or later, and whether they have ``expired``:
+    their latest start, over all their rows, is a time before ``before``."""
+    latest = landed.groupBy("trip_id").agg(F.max(TS).alias("latest"), F.every(_recent(before)).alias("recent"))
+    expired = F.col("trip_id").isNotNull() & (F.col("latest") != "") & (F.col("latest") < before)
+    return latest.where("NOT recent").select("trip_id", F.coalesce(expired, F.lit(False)).alias("expired"))
 
 
-def _without(rows: DataFrame, expired: DataFrame, before: str) -> DataFrame:
-    """Rows of other trips.  One that starts at ``before`` or later can't have expired and isn't joined."""
-    recent = F.coalesce(F.col(TS) >= before, F.lit(False))
-    older = rows.where(~recent).join(expired, "trip_id", "left_anti")
-    return rows.where(recent).unionByName(older)
+def _recent(before: str) -> Column:
+    return F.coalesce(F.col(TS) >= before, F.lit(False))
+
+
+def _kept(rows: DataFrame, staying: DataFrame, before: str, gather_by: str | None = None) -> DataFrame:
+    """Rows that start at ``before`` or later, and older ones of the trips that stay.
+
+    Those are few, so they are looked up instead of the many expired trips, and wide rows aren't
+    shuffled.  With ``gather_by``, the older rows left are gathered by that column."""
+    ids = staying.select(F.col("trip_id").alias("__id"))
+    older = rows.where(~_recent(before)).join(ids, F.col("trip_id").eqNullSafe(F.col("__id")), "left_semi")
+    return rows.where(_recent(before)).unionByName(older.hint("rebalance", F.col(gather_by)) if gather_by else older)
 
 
 def expire_trips(spark: SparkSession, root: str, before: str) -> list[tuple[str, int, int]]:
@@ -45,12 +54,16 @@ def expire_trips(spark: SparkSession, root: str, before: str) -> list[tuple[str,
     Each table gets a new version without them; the folders of older versions are left to the
     storage's own cleaning.  High-water marks don't move back, so that a later refresh doesn't bring
     anything back.  The landing table, which tells who has expired, comes last: a run that was
-    stopped is finished by the next.  Rows without a trip id stay."""
+    stopped is finished by the next.  Rows without a trip id stay.  The fact and the documents hold
+    landed trips alone."""
     landed = tables.read_table(spark, f"{root}/{LANDED}")
-    staged = f"{root}/_staging/expired_trips"
-    tables.replace_table(expired_trips(landed, before), staged)
-    expired = tables.read_table(spark, staged)
-    kept = _without(landed, expired, before)
+    tables.replace_table(aged_trips(landed, before), f"{root}/_staging/aged_trips")
+    aged = tables.read_table(spark, f"{root}/_staging/aged_trips")
+    expired = aged.where("expired").select("trip_id")
+    # A table of its own, so that its small size is known when joins are planned.
+    tables.replace_table(aged.where("NOT expired").select("trip_id"), f"{root}/_staging/staying_trips")
+    staying = tables.read_table(spark, f"{root}/_staging/staying_trips")
+    kept = _kept(landed, staying, before)
     members = f"{root}/_staging/members_in_use"
     tables.replace_table(unroll_roles(kept, DIMENSIONS).select("dim", surrogate_key(F.col("key_text")).alias("sk"))
                          .distinct(), members)
@@ -63,7 +76,7 @@ def expire_trips(spark: SparkSession, root: str, before: str) -> list[tuple[str,
         return name, had - left, left
 
     def without_expired(rows: DataFrame) -> DataFrame:
-        return _without(rows, expired, before)
+        return _kept(rows, staying, before)
 
     def shrink_dimension(spec) -> tuple[str, int, int]:
         used = in_use.where(F.col("dim") == spec.name).select(F.col("sk").alias(spec.sk))
@@ -75,7 +88,7 @@ def expire_trips(spark: SparkSession, root: str, before: str) -> list[tuple[str,
         return [files, shrink(STORE, lambda rows: rows.join(refs, "payload_ref", "left_semi"))]
 
     def shrink_fact() -> tuple[str, int, int]:
-        return shrink(warehouse.FACT, lambda rows: without_expired(rows).hint("rebalance", F.col(warehouse.FACT_PARTITION)),
+        return shrink(warehouse.FACT, lambda rows: _kept(rows, staying, before, gather_by=warehouse.FACT_PARTITION),
                       mark_col=TS, partition_by=[warehouse.FACT_PARTITION])
 
     *star, files = run_concurrently(

@@ -105,6 +105,19 @@ def test_revenue_load_needs_its_own_versions_only(spark, schema, tmp_path):
     assert [(r.company, r.trips, r.revenue_cents) for r in daily_revenue.daily_revenue(spark, root).collect()] == [("Q", 1, 800)]
 
 
+def test_expiry_looks_up_only_the_older_trips_that_stay(spark, schema, tmp_path):
+    old, new = "2024-03-01T10:00:00.000", "2024-04-02T00:00:00.000"
+    starts = [("gone", old), ("moved", old), ("moved", new), ("undated", ""), ("recent", new), (None, old)]
+    trips = landed(spark, schema, [{"trip_id": i, "trip_start_timestamp": at} for i, at in starts])
+    files = spark.createDataFrame([(1, "gone", "note", "x")], "attachment_id bigint, trip_id string, kind string, payload string")
+    root = str(tmp_path / "all")
+    retention.build_all(trips, files, root)
+    retention.expire_trips(spark, root, "2024-04-01")
+    ids = {r[0] for r in tables.read_table(spark, f"{root}/_staging/staying_trips").collect()}
+    assert ids == {"moved", "undated", None}
+    assert {r.trip_id for r in tables.read_table(spark, f"{root}/fact_taxi_rides").collect()} == {"moved", "undated", "recent", None}
+
+
 def test_forecast_beats_repeating_the_week_before(spark, data_root):
     folder, first = f"{data_root}/sf0.01", dt.date(2024, 5, 25)
     trips = spark.read.parquet(f"{folder}/trips_landed.parquet")
