@@ -77,3 +77,12 @@ def test_sql_sees_the_landing_table_and_models(spark, small, tmp_path):
                             GROUP BY d.payment_type;""")
     direct = landed.groupBy("payment_type").count()
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in direct.collect())
+
+
+def test_csv_export_of_one_partition_has_short_files(spark, tmp_path):
+    """Each file is read by one task, so a large partition goes to several."""
+    rows, path = spark.range(250_000).coalesce(1), str(tmp_path / "rows.csv")
+    exports.export_csv(rows, path)
+    assert len(list((tmp_path / "rows.csv").glob("part-*.csv"))) == 3
+    back = exports.read_csv(spark, path, rows.schema)
+    assert back.count() == back.distinct().count() == 250_000
