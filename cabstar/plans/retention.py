@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions.columns import surrogate_key
-from cabstar.operators.dimensional import unroll_roles
+from cabstar.operators.dimensional import BROADCAST_BUDGET_BYTES, lookup_size, lookup_size_metric, unroll_roles
 from cabstar.plans import attachments as A
 from cabstar.plans import warehouse
 from cabstar.plans.models import DIMENSIONS
@@ -38,14 +38,20 @@ def _recent(before: str) -> Column:
     return F.coalesce(F.col(TS) >= before, F.lit(False))
 
 
-def _kept(rows: DataFrame, staying: DataFrame, before: str, gather_by: str | None = None) -> DataFrame:
+def _kept(rows: DataFrame, staying: DataFrame, before: str, few: bool, gather_by: str | None = None) -> DataFrame:
     """Rows that start at ``before`` or later, and older ones of the trips that stay.
 
-    Those are few, so they are looked up instead of the many expired trips, and wide rows aren't
-    shuffled.  With ``gather_by``, the older rows left are gathered by that column."""
+    When those trips are ``few``, they are sent to every task and the rows are read once.  Otherwise
+    only older rows are shuffled to them, not the wide recent ones.  With ``gather_by``, the older
+    rows left are gathered by that column."""
     ids = staying.select(F.col("trip_id").alias("__id"))
-    older = rows.where(~_recent(before)).join(ids, F.col("trip_id").eqNullSafe(F.col("__id")), "left_semi")
-    return rows.where(_recent(before)).unionByName(older.hint("rebalance", F.col(gather_by)) if gather_by else older)
+    recent, same_trip = F.col(TS) >= before, F.col("trip_id").eqNullSafe(F.col("__id"))
+    if few and not gather_by:
+        found = F.broadcast(ids.withColumn("__stays", F.lit(True)))
+        return rows.join(found, same_trip, "left").where(recent | F.col("__stays")).drop("__id", "__stays")
+    # Plain comparisons reach the scan: where files lie by time, each half skips those of the other.
+    older = rows.where((F.col(TS) < before) | F.col(TS).isNull()).join(ids, same_trip, "left_semi")
+    return rows.where(recent).unionByName(older.hint("rebalance", F.col(gather_by)) if gather_by else older)
 
 
 def expire_trips(spark: SparkSession, root: str, before: str) -> list[tuple[str, int, int]]:
@@ -61,9 +67,11 @@ def expire_trips(spark: SparkSession, root: str, before: str) -> list[tuple[str,
     aged = tables.read_table(spark, f"{root}/_staging/aged_trips")
     expired = aged.where("expired").select("trip_id")
     # A table of its own, so that its small size is known when joins are planned.
-    tables.replace_table(aged.where("NOT expired").select("trip_id"), f"{root}/_staging/staying_trips")
+    stats = tables.replace_table(aged.where("NOT expired").select("trip_id"), f"{root}/_staging/staying_trips",
+                                 metrics={"key_bytes": lookup_size_metric("trip_id")})
     staying = tables.read_table(spark, f"{root}/_staging/staying_trips")
-    kept = _kept(landed, staying, before)
+    few = lookup_size(stats["rows"], stats["key_bytes"]) <= BROADCAST_BUDGET_BYTES
+    kept = _kept(landed, staying, before, few)
     members = f"{root}/_staging/members_in_use"
     tables.replace_table(unroll_roles(kept, DIMENSIONS).select("dim", surrogate_key(F.col("key_text")).alias("sk"))
                          .distinct(), members)
@@ -76,7 +84,7 @@ def expire_trips(spark: SparkSession, root: str, before: str) -> list[tuple[str,
         return name, had - left, left
 
     def without_expired(rows: DataFrame) -> DataFrame:
-        return _kept(rows, staying, before)
+        return _kept(rows, staying, before, few)
 
     def shrink_dimension(spec) -> tuple[str, int, int]:
         used = in_use.where(F.col("dim") == spec.name).select(F.col("sk").alias(spec.sk))
@@ -88,7 +96,7 @@ def expire_trips(spark: SparkSession, root: str, before: str) -> list[tuple[str,
         return [files, shrink(STORE, lambda rows: rows.join(refs, "payload_ref", "left_semi"))]
 
     def shrink_fact() -> tuple[str, int, int]:
-        return shrink(warehouse.FACT, lambda rows: _kept(rows, staying, before, gather_by=warehouse.FACT_PARTITION),
+        return shrink(warehouse.FACT, lambda rows: _kept(rows, staying, before, few, gather_by=warehouse.FACT_PARTITION),
                       mark_col=TS, partition_by=[warehouse.FACT_PARTITION])
 
     *star, files = run_concurrently(

@@ -118,6 +118,33 @@ def test_expiry_looks_up_only_the_older_trips_that_stay(spark, schema, tmp_path)
     assert {r.trip_id for r in tables.read_table(spark, f"{root}/fact_taxi_rides").collect()} == {"moved", "undated", "recent", None}
 
 
+@pytest.mark.parametrize("budget", [retention.BROADCAST_BUDGET_BYTES, 0])
+def test_expiry_keeps_the_same_rows_however_staying_trips_are_looked_up(spark, schema, tmp_path, monkeypatch, budget):
+    """With repeated rows, and rows without a trip id or a start."""
+    monkeypatch.setattr(retention, "BROADCAST_BUDGET_BYTES", budget)
+    old, new = "2024-03-31T23:59:59.999", "2024-04-01T00:00:00.000"
+    starts = [("gone", old), ("gone", old), ("gone", None), ("moved", old), ("moved", old), ("moved", new), ("unknown", None),
+              ("undated", ""), ("recent", new), ("recent", new), (None, old), (None, None), (None, new)]
+    trips = landed(spark, schema, [{"trip_id": i, "trip_start_timestamp": at} for i, at in starts])
+    files = spark.createDataFrame([(1, "gone", "note", "x")], "attachment_id bigint, trip_id string, kind string, payload string")
+    root = str(tmp_path / "all")
+    retention.build_all(trips, files, root)
+    removed = {name: (gone, left) for name, gone, left in retention.expire_trips(spark, root, "2024-04-01")}
+    for table in ("trips_landed", "fact_taxi_rides", "trip_documents"):
+        rows = tables.read_table(spark, f"{root}/{table}").select("trip_id", "trip_start_timestamp").collect()
+        assert sorted(map(str, map(tuple, rows))) == sorted(str(s) for s in starts if s[0] != "gone")
+        assert removed[table] == (3, 10)
+    again = retention.expire_trips(spark, root, "2024-05-01")
+    assert {name: left for name, _, left in again}["trips_landed"] == 5  # no id, or no start
+
+
+def test_expiry_reads_a_table_once(spark, schema, tmp_path):
+    landed(spark, schema, [{"trip_id": "t"}]).write.parquet(str(tmp_path / "trips"))
+    trips = spark.read.parquet(str(tmp_path / "trips"))
+    kept = retention._kept(trips, spark.createDataFrame([("t",)], "trip_id string"), "2024-04-01", few=True)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+
 def test_forecast_beats_repeating_the_week_before(spark, data_root):
     folder, first = f"{data_root}/sf0.01", dt.date(2024, 5, 25)
     trips = spark.read.parquet(f"{folder}/trips_landed.parquet")
