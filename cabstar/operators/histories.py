Shuffle each taxi's starts once for the company history

Symptom: taxi_company_history shuffles several times its input on every load, and works out the same periods again for each side of its joins and for the upsert.
Evidence: 306 MB shuffle written and 504 MB read for 0.04 GB of input, 37 sort-merge joins, 1,399 CPU seconds a GB.
Fix: Rows are dealt by taxi and day, which serves both the latest company at each start and the search for the start before. The stored starts keep what that search found, and new periods are written once before the upsert reads them. The neighbour search sends one row per day across days instead of joining every row to a summary of its day.
Effect: at 1 GB of input CPU 1350 -> 872 s, shuffle 6.60 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.12 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 714 -> 406 MB; at 6 GB of input CPU 5030 -> 2595 s, shuffle 50.31 -> 14.92 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 9.48 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 839 -> 548 MB; with hot keys, at 1 GB of input CPU 1402 -> 987 s, shuffle 7.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.19 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 716 -> 408 MB.

@@ -10,6 +10,8 @@ aren't NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,16 +23,22 @@ def _with_parts(rows: DataFrame, key: str, part: str, summaries: list[Column], t
 
 
 def with_neighbour(rows: DataFrame, key: str, part: str, order: list[str], wanted: list[str], name: str,
-                   ahead: bool = False) -> DataFrame:
+                   ahead: bool = False, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``name``: the ``wanted`` columns of the key's row just before (or ``ahead``: after), as a struct.
 
-    It is NULL for the key's first (or last) row."""
-    row, place = F.struct(*wanted), F.struct(*order)
-    step, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
-    beside = step("__edge").over(Window.partitionBy(key).orderBy(part)).alias("__beside")
-    joined = _with_parts(rows, key, part, [edge(row, place).alias("__edge")], [beside])
-    within = step(row).over(Window.partitionBy(key, part).orderBy(*order))
-    return joined.withColumn(name, F.coalesce(within, "__beside")).drop("__beside")
+    It is NULL for the key's first (or last) row.  Rows are read twice once their parts are sorted;
+    ``stage`` can write them there and return what it wrote, so that they are sorted only once."""
+    row, within = F.struct(*wanted), Window.partitionBy(key, part).orderBy(*order)
+    step, edge = (F.lead, F.first) if ahead else (F.lag, F.last)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = (rows.where(F.col(key).isNotNull() & F.col(part).isNotNull())
+             .withColumns({name: step(row).over(within), "__edge": edge(row).over(whole)}))
+    if stage:
+        found = stage(found)
+    # One row of each part has no neighbour there.  Only these are shuffled again, to look across parts.
+    alone = F.col(name).isNull()
+    beside = step("__edge").over(Window.partitionBy(key).orderBy(part))
+    return found.where(~alone).unionByName(found.where(alone).withColumn(name, beside)).drop("__edge")
 
 
 def with_sums_before(rows: DataFrame, key: str, part: str, order: list[str], sums: dict[str, str]) -> DataFrame:

@@ -6,6 +6,8 @@ trips, so its history is worked through day by day, in many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,15 +88,20 @@ FROM m WHERE from_area <> 0 AND to_area <> 0 AND wait BETWEEN 0 AND 60 GROUP BY
 
 
 def _company_at_starts(rows: DataFrame) -> DataFrame:
-    """Each taxi's company at each of its starts: that of the row extracted last."""
-    return (rows.groupBy("taxi_id", START).agg(F.max(F.struct("extracted_ts", "company")).alias("last"))
-            .select("taxi_id", START, "last.*"))
+    """Each taxi's company at each of its starts: that of the row extracted last.
+
+    Rows are dealt by taxi and day, as the search for neighbours needs them, and so shuffled once."""
+    return (rows.withColumn("day", _day(START)).repartition("taxi_id", "day")
+            .groupBy("taxi_id", "day", START).agg(F.max(F.struct("extracted_ts", "company")).alias("last"))
+            .select("taxi_id", "day", START, "last.*"))
+
 
+def _company_periods(starts: DataFrame, taxis: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Unbroken runs of a taxi's starts for one company, each until the next one begins; of ``taxis`` only.
 
-def _company_periods(starts: DataFrame) -> DataFrame:
-    """Unbroken runs of a taxi's starts for one company, each until the next one begins."""
+    ``stage`` stores all starts."""
     place = ("taxi_id", "day", [START])
-    changes = (with_neighbour(starts.withColumn("day", _day(START)), *place, ["company"], "previous")
+    changes = (with_neighbour(starts, *place, ["company"], "previous", stage=stage).join(taxis, "taxi_id", "left_semi")
                .where(~F.col("company").eqNullSafe(F.col("previous.company"))).drop("previous"))
     periods = with_neighbour(changes, *place, [START], "next", ahead=True)
     return periods.select("taxi_id", F.md5("company").alias("company_sk"), "company", F.col(START).alias("valid_from"),
@@ -102,17 +109,25 @@ def _company_periods(starts: DataFrame) -> DataFrame:
 
 
 def update_company_history(landed: DataFrame, root: str) -> DataFrame:
-    """Take newly landed rows into the history of which company each taxi drove for, and return it.
+    """Take newly landed rows into the history of which company each taxi drove for and when, and return it.
 
     Rows may be of any age: late ones split, shift or merge earlier periods.  Only the taxis that
-    they name are worked out anew, from the stored companies at their starts.  Rows taken in
-    before change nothing."""
-    spark, stored, history = landed.sparkSession, f"{root}/_staging/company_at_starts", f"{root}/taxi_company_history"
-    new = _company_at_starts(landed.where((F.col(START) != "") & (F.col("company") != "")))
-    known = new.unionByName(tables.read_table(spark, stored)) if tables.table_exists(spark, stored) else new
-    tables.replace_table(_company_at_starts(known), stored)
-    touched = tables.read_table(spark, stored).join(new.select("taxi_id").distinct(), "taxi_id", "left_semi")
-    incremental_upsert(_company_periods(touched), history, "taxi_id", "valid_from")
+    they name get new periods, from the stored companies at their starts.  Rows taken in before
+    change nothing."""
+    spark, staging, history = landed.sparkSession, f"{root}/_staging", f"{root}/taxi_company_history"
+
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        tables.replace_table(rows, f"{staging}/{name}")
+        return tables.read_table(spark, f"{staging}/{name}")
+
+    new = landed.where((F.col(START) != "") & (F.col("company") != "")).select("taxi_id", START, "extracted_ts", "company")
+    known, stored = new, f"{staging}/company_at_starts"
+    if tables.table_exists(spark, stored):
+        known = new.unionByName(tables.read_table(spark, stored).select(new.columns))
+    periods = _company_periods(_company_at_starts(known), new.select("taxi_id").distinct(),
+                               lambda starts: staged(starts, "company_at_starts"))
+    # The upsert reads the new periods twice.
+    incremental_upsert(staged(periods, "new_periods"), history, "taxi_id", "valid_from")
     return tables.read_table(spark, history)
 
 

@@ -34,6 +34,19 @@ def test_neighbours_cross_days(spark, events, ahead):
     assert got == expected
 
 
+@pytest.mark.parametrize("staged", [False, True])
+def test_neighbours_leave_out_rows_without_key(spark, tmp_path, staged):
+    def stage(rows):
+        rows.write.parquet(str(tmp_path / "rows"))
+        return spark.read.parquet(str(tmp_path / "rows"))
+
+    df = spark.createDataFrame([("a", 1, 10, None), (None, 1, 11, 5), ("a", None, 12, 6), ("a", 2, 20, 7)],
+                               "k string, day int, at int, v int")
+    found = with_neighbour(df, "k", "day", ["at"], ["v"], "n", stage=stage if staged else None)
+    assert found.columns == ["k", "day", "at", "v", "n"]
+    assert {r.at: r.n and tuple(r.n) for r in found.collect()} == {10: None, 20: (None,)}
+
+
 def test_sums_before_cross_days(spark, events):
     df = spark.createDataFrame(events, "k string, day int, at int, v int")
     for r in with_sums_before(df, "k", "day", ["at"], {"v": "before"}).collect():
@@ -65,6 +78,19 @@ def test_late_rows_correct_the_company_history(spark, folder, request, tmp_path)
     assert_same_rows(history.toPandas(), duck(folder, taxis.TAXI_COMPANY_HISTORY_SQL))
 
 
+def test_starts_are_shuffled_once_to_find_the_company_before(spark):
+    stages = []
+
+    def stage(rows):
+        stages.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    rows = spark.createDataFrame([("a", "2024-03-01T10", 1.0, "P")], f"taxi_id string, {taxis.START} string, extracted_ts double, company string")
+    periods = taxis._company_periods(taxis._company_at_starts(rows), rows.select("taxi_id"), stage)
+    assert [s.count("Exchange") for s in stages] == [1]
+    assert [(r.company, r.valid_from, r.valid_to) for r in periods.collect()] == [("P", "2024-03-01T10", None)]
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_every_company_text_belongs_to_one_member(spark, folder, request):
     folder = request.getfixturevalue(folder)
