Look up each field of a raw record once when judging it

Symptom: stream_refresh_star spends most of its time judging records: on one machine that took 15.7 s for 200,000 records, of which parsing is 0.7 s.
Evidence: Every check searched the parsed record for its field again, all within one expression. The code generated for it had a method of 23,647 bytes, and the JVM compiles none of more than 8,000. 1,429 CPU seconds a GB. The messages themselves are read only once (423,802 rows in all, with the star read back).
Fix: The text and the typed value of each field are columns of their own, worked out once per record and used by all checks. One expression finds JSON nulls for all fields. The longest method is now 5,988 bytes.
Effect: at 1 GB of input CPU 1081 -> 655 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 71 -> 36 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 5321 -> 1801 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 18.28 -> 18.39 GB, longest task 162 -> 54 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1074 -> 568 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 73 -> 24 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -139,33 +139,35 @@ def is_json_object(raw: Column) -> Column:
     return _members(_parse(raw)).isNotNull()
 
 
-def _judge_members(members: Column, contract: Contract) -> tuple[Column, Column]:
-    """Judge a record from one parse of it: a map of member name to the
-    member's text (numbers keep their text, objects become compact JSON, JSON
-    null is a present key with a NULL value)."""
-    present = {f.name: F.map_contains_key(members, f.name) for f in contract.fields}
-    text = {f.name: F.try_element_at(members, F.lit(f.name)) for f in contract.fields}
-    missing = F.lit(False)
+def _reason(members: Column, text: dict[str, Column], value: dict[str, Column], contract: Contract) -> Column:
+    """Why a record is rejected, from its map of members, and the text and typed value of each field."""
+    missing, not_number = F.lit(False), F.lit(False)
+    # One expression for all fields, which keeps the generated code short.
+    explicit_null = F.exists(F.array(*[F.lit(n) for n in contract.names]), lambda name: (
+        F.try_element_at(members, name).isNull() & F.map_contains_key(members, name)))
     for f in contract.fields:
         if f.required:
-            missing = missing | ~present[f.name]
-    explicit_null = F.lit(False)
-    for f in contract.fields:
-        explicit_null = explicit_null | (present[f.name] & text[f.name].isNull())
-    not_number = F.lit(False)
-    for f in contract.fields:
+            missing = missing | ~F.map_contains_key(members, f.name)
         if f.numeric:
-            t = text[f.name]
-            bad = t.isNotNull() & (~t.rlike(NUMERIC_TEXT) | t.try_cast(f.spark_type).isNull())
+            bad = text[f.name].isNotNull() & (value[f.name].isNull() | ~text[f.name].rlike(NUMERIC_TEXT))
             not_number = not_number | bad
+    return (F.when(members.isNull(), F.lit(REASON_MALFORMED))
+            .when(missing, F.lit(REASON_MISSING))
+            .when(explicit_null, F.lit(REASON_NULL))
+            .when(not_number, F.lit(REASON_NOT_FLOAT)))
+
+
+def _texts(members: Column, contract: Contract) -> dict[str, Column]:
+    """The text of each field: numbers keep theirs, objects become compact JSON, JSON null is NULL."""
+    return {f.name: F.try_element_at(members, F.lit(f.name)) for f in contract.fields}
+
+
+def _values(text: dict[str, Column], contract: Contract) -> dict[str, Column]:
+    return {f.name: coerce_value(text[f.name], f) for f in contract.fields}
 
-    reason = (F.when(members.isNull(), F.lit(REASON_MALFORMED))
-              .when(missing, F.lit(REASON_MISSING))
-              .when(explicit_null, F.lit(REASON_NULL))
-              .when(not_number, F.lit(REASON_NOT_FLOAT)))
-    values = [fill_default(coerce_value(text[f.name], f), f).alias(f.name)
-              for f in contract.fields]
-    return reason, F.struct(*values)
+
+def _record(value: dict[str, Column], contract: Contract) -> Column:
+    return F.struct(*[fill_default(value[f.name], f).alias(f.name) for f in contract.fields])
 
 
 def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
@@ -175,22 +177,39 @@ def judge(raw: Column, contract: Contract) -> tuple[Column, Column]:
     contract fields with defaults applied, meaningful only when valid.  Prefer
     :func:`judge_frame` on DataFrames: it parses each text exactly once.
     """
-    return _judge_members(_members(_parse(raw)), contract)
+    members = _members(_parse(raw))
+    text = _texts(members, contract)
+    value = _values(text, contract)
+    return _reason(members, text, value, contract), _record(value, contract)
 
 
 def judge_frame(df: DataFrame, raw_col: str, contract: Contract) -> DataFrame:
     """``df`` with ``reason`` and ``record`` columns added (see :func:`judge`).
 
     Each text is parsed once, into a map of its members; every check reads
-    that map.  The parse is produced by a generator (``inline`` of a
-    one-element array) rather than a projection: the optimizer may not push a
+    that map.  The parse and the map are produced by generators (``inline`` of a
+    one-element array) rather than projections: the optimizer may not push a
     later filter on ``reason`` below a generator it depends on, which would
     otherwise copy the parse into every reference.
+
+    The text and the typed value of each field are columns of their own.  Within
+    one expression every check would look them up again, and the code generated
+    for it would be too long for the JVM to compile.
     """
-    once = F.array(F.struct(_parse(F.col(raw_col)).alias("__parsed")))
-    parsed = df.select("*", F.inline(once))
-    reason, record = _judge_members(_members(F.col("__parsed")), contract)
-    return parsed.withColumns({"reason": reason, "record": record}).drop("__parsed")
+    def once(column: Column, name: str) -> Column:
+        return F.inline(F.array(F.struct(column.alias(name))))
+
+    parsed = (df.select("*", once(_parse(F.col(raw_col)), "__parsed"))
+              .select("*", once(_members(F.col("__parsed")), "__members")))
+
+    def columns(prefix: str) -> dict[str, Column]:
+        return {f.name: F.col(f"`{prefix}{f.name}`") for f in contract.fields}
+
+    members, text, value = F.col("__members"), columns("__text_"), columns("__value_")
+    typed = (parsed.withColumns({f"__text_{n}": c for n, c in _texts(members, contract).items()})
+             .withColumns({f"__value_{n}": c for n, c in _values(text, contract).items()}))
+    judged = typed.withColumns({"reason": _reason(members, text, value, contract), "record": _record(value, contract)})
+    return judged.drop("__parsed", "__members", *[f"__{kind}_{n}" for kind in ("text", "value") for n in contract.names])
 
 
 def split_records(df: DataFrame, raw_col: str, contract: Contract,

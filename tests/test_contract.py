@@ -130,6 +130,24 @@ def test_every_message_judged_like_python(spark, contract, folder, request):
                     assert r.record[f.name] == want
 
 
+@pytest.mark.parametrize("members,reason,fare", [
+    ('"fare": 1, "fare": null', None, 1.0), ('"fare": null, "fare": 1', "null_field", None),
+    ('"fare": 1, "fare": "x"', None, 1.0), ('"other": null', None, 0.0)])
+def test_first_of_repeated_members_counts(spark, contract, members, reason, fare):
+    """The records are made up for the test."""
+    row, found = judge_one(spark, contract, f'{{"trip_id": "t", "taxi_id": "x", {members}}}')
+    assert (found, row and row["fare"]) == (reason, fare)
+
+
+def test_code_for_judging_is_short_enough_to_be_compiled(spark, small, contract):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    messages = spark.read.parquet(f"{small}/trip_messages.parquet")
+    code = split_records(messages, "value", contract)[0]._jdf.queryExecution().explainString(mode)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_valid_plus_rejected_is_input(spark, small, contract):
     msgs = spark.read.parquet(f"{small}/trip_messages.parquet").where(F.col("value").isNotNull())
     valid, rejects = split_records(msgs, "value", contract, keep=["msg_key"])
